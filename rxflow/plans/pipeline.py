@@ -1,0 +1,106 @@
+"""The prescriber report job end to end: staged files in, cleaned tables and reports out.
+
+Steps and why they are shaped this way:
+
+1. Choose the data files from the staging listing; a folder with files but no data file is an
+   error.
+2. Parse the staged CSV lines once and store the parsed lines in the run's work folder. The
+   accepted rows and the quarantine are then cheap filters over stored data, and each
+   delivered file is read once.
+3. Stack the Parquet deliveries and the accepted CSV rows into the raw fact and store it too;
+   the cleaning reads this copy, which cuts the lineage back to the deliveries.
+4. Clean the dimension and the fact and publish both; the reports and the audit read the
+   published copies, so nothing upstream is computed twice.
+5. Publish the city report, the top-prescribers report, the stage audit and the quarantine.
+
+Every output is published as a new committed version (see ``rxflow.sinks``): a rerun replaces
+earlier outputs atomically and a stopped run leaves nothing a reader would take as complete.
+Work tables written by the run are removed once the run has published everything.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxflow import sinks
+from rxflow.operators import cleaning
+from rxflow.plans import quality, reports
+from rxflow.schemas import RAW_FACT_NAMES
+from rxflow.sources import csv_lines as lines_parser
+from rxflow.sources import staging
+
+def output_counts(spark: SparkSession, written: dict[str, str], label: str) -> DataFrame:
+    """One row per written output: its name under ``label`` and the rows read back from it."""
+    parts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+        for name, path in written.items()
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def write_reports(
+    spark: SparkSession, clean_city: DataFrame, clean_fact: DataFrame, root: str, run_id: str | None = None
+) -> DataFrame:
+    """Publish the full city report and top-prescribers report; returns rows read back."""
+    run_id = run_id or sinks.new_run_id()
+    written = {
+        "city_report": sinks.publish(reports.city_report(clean_city, clean_fact), root, "city_report", run_id),
+        "top_prescribers": sinks.publish(reports.top_prescribers(clean_fact), root, "top_prescribers", run_id),
+    }
+    return output_counts(spark, written, "report")
+
+
+def run_prescriber_reports(
+    spark: SparkSession,
+    listing: DataFrame,
+    parquet_fact: DataFrame,
+    csv_lines: DataFrame,
+    city: DataFrame,
+    root: str,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Run the whole job into ``root``; returns one row per output with its row count."""
+    run_id = run_id or sinks.new_run_id()
+    work = f"{root.rstrip('/')}/_work/{sinks.VERSION_PREFIX}{run_id}"
+
+    staging.require_data_in_every_folder(listing)
+    csv_files = staging.choose_data_files(listing).where(F.col("format") == "csv").select("file_name").distinct()
+    staged_lines = csv_lines.join(csv_files, "file_name", "left_semi")
+    lines_parser.parse_fact_lines(staged_lines).write.mode("errorifexists").parquet(f"{work}/parsed_lines")
+    parsed = spark.read.parquet(f"{work}/parsed_lines")
+
+    accepted = parsed.where(F.col("status") == lines_parser.STATUS_ACCEPTED).select(*RAW_FACT_NAMES)
+    raw_fact = parquet_fact.select(*RAW_FACT_NAMES).unionByName(accepted)
+    raw_fact.write.mode("errorifexists").parquet(f"{work}/raw_fact")
+    raw_fact = spark.read.parquet(f"{work}/raw_fact")
+
+    written: dict[str, str] = {}
+    written["clean_city"] = sinks.publish(cleaning.clean_city(city), root, "clean_city", run_id)
+    written["clean_fact"] = sinks.publish(cleaning.clean_fact(raw_fact), root, "clean_fact", run_id)
+    clean_city = spark.read.parquet(written["clean_city"])
+    clean_fact = spark.read.parquet(written["clean_fact"])
+
+    written["city_report"] = sinks.publish(reports.city_report(clean_city, clean_fact), root, "city_report", run_id)
+    written["top_prescribers"] = sinks.publish(reports.top_prescribers(clean_fact), root, "top_prescribers", run_id)
+    stages = [
+        ("raw_city", city),
+        ("raw_fact", raw_fact),
+        ("clean_city", clean_city),
+        ("clean_fact", clean_fact),
+        ("city_report", spark.read.parquet(written["city_report"])),
+        ("top_prescribers", spark.read.parquet(written["top_prescribers"])),
+    ]
+    written["stage_audit"] = sinks.publish(quality.stage_audit(stages), root, "stage_audit", run_id)
+    quarantine = parsed.where(
+        F.col("status").isin(lines_parser.STATUS_MALFORMED, lines_parser.STATUS_BAD_VALUE)
+    ).select("file_name", "line_no", "line", F.col("status").alias("reason"))
+    written["quarantine"] = sinks.publish(quarantine, root, "quarantine", run_id)
+
+    # Six counts over published outputs; taken before the run removes its own work tables.
+    rows = output_counts(spark, written, "output").collect()
+    sinks.remove_own_folder(spark, work)
+    return spark.createDataFrame(rows, "output string, row_count bigint")

@@ -1,0 +1,207 @@
+"""Streaming ingestion, file discovery and continuously maintained reports.
+
+Sources are folders into which new files land (Parquet files of CSV lines, or of staging
+listing rows). Spark's file source records which files each micro-batch took in its
+checkpoint, so a restarted query resumes where the stopped one ended. Its ``maxFileAge`` is
+lifted: by default the source ignores files whose modification time is more than a week older
+than the newest file seen, which would drop late deliveries that keep their original time.
+
+Sinks are of two kinds:
+
+* row outputs (accepted rows, quarantined lines, data files, cleaned rows) go to Spark's file
+  sink, whose commit log makes every micro-batch visible exactly once, even when a batch is
+  replayed after a stop;
+* running aggregates (missing-value profile, city report) run in complete mode and each
+  micro-batch publishes the current result as a new committed version (``rxflow.sinks``), so
+  readers always see one whole, consistent snapshot.
+
+Every ``start_*`` function returns the started ``StreamingQuery`` objects; ``trigger`` is
+passed to ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}`` to process what
+has arrived and stop, or ``{"processingTime": "1 minute"}`` to keep running).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rxflow import sinks
+from rxflow.functions import parse_years, round_half_up_int, zip_count
+from rxflow.operators import cleaning
+from rxflow.operators.aggregates import missing_profile_aggregates, profile_rows
+from rxflow.plans.reports import top_prescribers
+from rxflow.schemas import CITY_REPORT_NAMES, CSV_LINES_SCHEMA, RAW_FACT_NAMES, STAGING_FILES_SCHEMA
+from rxflow.sources import csv_lines, staging
+
+# Files older than this, relative to the newest file seen, would be skipped by the source.
+NEVER_TOO_OLD = "36500d"
+
+
+def landing_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the rows of Parquet files arriving in ``folder``, late files included."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", NEVER_TOO_OLD)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of delivered CSV lines (file_name, line_no, line)."""
+    return landing_stream(spark, folder, CSV_LINES_SCHEMA, max_files_per_trigger)
+
+
+def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    return (
+        df.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_fact_ingest(
+    spark: SparkSession,
+    landing: str,
+    accepted_path: str,
+    quarantine_path: str,
+    checkpoint_root: str,
+    trigger: dict,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Parse arriving CSV lines; append accepted rows and quarantined lines to two tables.
+
+    Each table has its own query and checkpoint, so each resumes independently after a stop;
+    the file sinks make every line land exactly once in exactly one of the two.
+    """
+    parsed = csv_lines.parse_fact_lines(line_stream(spark, landing, max_files_per_trigger))
+    return [
+        _file_sink(csv_lines.accepted_rows(parsed), accepted_path, f"{checkpoint_root}/accepted", trigger),
+        _file_sink(csv_lines.quarantined_lines(parsed), quarantine_path, f"{checkpoint_root}/quarantine", trigger),
+    ]
+
+
+def start_file_discovery(
+    spark: SparkSession, landing: str, files_path: str, checkpoint: str, trigger: dict
+) -> StreamingQuery:
+    """Record each data file of arriving staging listings once, whatever its modification time.
+
+    A file listed again later is dropped by path; the set of seen paths is kept in the query's
+    state store, so it survives restarts. It grows with the number of files, not with data.
+    """
+    listing = landing_stream(spark, landing, STAGING_FILES_SCHEMA)
+    files = staging.choose_data_files(listing).dropDuplicates(["path"])
+    return _file_sink(files, files_path, checkpoint, trigger)
+
+
+def start_missing_profile(
+    spark: SparkSession, landing: str, output_root: str, checkpoint: str, trigger: dict
+) -> StreamingQuery:
+    """Running missing-value counts of the 22 raw columns over accepted streamed rows.
+
+    The counts are one global aggregate kept in the state store; each micro-batch publishes
+    the 22-row profile as a new version of ``missing_profile`` under ``output_root``.
+    """
+    rows = csv_lines.accepted_rows(csv_lines.parse_fact_lines(line_stream(spark, landing))).select(*RAW_FACT_NAMES)
+    fields = rows.schema.fields
+    totals = rows.agg(*missing_profile_aggregates(rows))
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        profile = profile_rows(batch, fields).select("column_name", "missing_count", "row_count")
+        sinks.publish(profile, output_root, "missing_profile", sinks.new_run_id())
+
+    return (
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(publish_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def kept_rows(accepted: DataFrame) -> DataFrame:
+    """Cleaned fact rows before imputation: complete rows, renamed, years parsed."""
+    renamed = cleaning.rename_fact_columns(cleaning.drop_incomplete_rows(accepted))
+    return renamed.withColumn("year_exp", parse_years(F.col("year_exp")))
+
+
+def claim_key_aggregates(rows: DataFrame) -> DataFrame:
+    """Per (presc_id, presc_state, presc_city): known claim sum and count, rows lacking one.
+
+    These few numbers per prescriber and city are all the city report needs, imputation
+    included, so a stream can keep them in its state store instead of keeping rows.
+    """
+    return rows.groupBy("presc_id", "presc_state", "presc_city").agg(
+        F.sum(F.col("trx_cnt").cast("bigint")).alias("known_sum"),
+        F.count("trx_cnt").alias("known_rows"),
+        F.count_if(F.col("trx_cnt").isNull()).alias("missing_rows"),
+    )
+
+
+def city_report_from_aggregates(clean_city: DataFrame, aggregates: DataFrame) -> DataFrame:
+    """The city report computed from ``claim_key_aggregates``.
+
+    A row lacking a claim count takes its prescriber's rounded mean over all known counts (in
+    every state and city), so a key contributes its known sum plus its missing rows times that
+    mean; a key with neither contributes NULL, which the sum skips.
+    """
+    means = aggregates.groupBy("presc_id").agg(
+        round_half_up_int(F.try_divide(F.sum("known_sum").cast("double"), F.sum("known_rows"))).alias("mean_trx")
+    )
+    keyed = aggregates.join(means, "presc_id", "left")
+    imputed = F.when(F.col("missing_rows") > 0, F.col("missing_rows") * F.col("mean_trx").cast("bigint"))
+    known = F.when(F.col("known_rows") > 0, F.col("known_sum"))
+    contribution = F.when(known.isNull(), imputed).when(imputed.isNull(), known).otherwise(known + imputed)
+    activity = keyed.groupBy("presc_state", "presc_city").agg(
+        F.sum(contribution).alias("trx_counts"), F.count_distinct("presc_id").alias("presc_counts")
+    )
+    cities = clean_city.withColumn("zip_counts", zip_count(F.col("zips")))
+    joined = cities.join(
+        activity,
+        (cities["state_id"] == activity["presc_state"]) & (cities["city"] == activity["presc_city"]),
+        "inner",
+    )
+    return joined.select(*CITY_REPORT_NAMES)
+
+
+def start_city_report(
+    spark: SparkSession, landing: str, clean_city: DataFrame, output_root: str, checkpoint: str, trigger: dict
+) -> StreamingQuery:
+    """City report kept current as CSV lines arrive.
+
+    The stream keeps ``claim_key_aggregates`` in its state store (one entry per prescriber and
+    city, not per row); each micro-batch turns the complete aggregate table into the report and
+    publishes it as a new version of ``city_report``. Later rows of a prescriber change its
+    mean, and the next published version reflects them.
+    """
+    rows = kept_rows(csv_lines.accepted_rows(csv_lines.parse_fact_lines(line_stream(spark, landing))))
+    aggregates = claim_key_aggregates(rows)
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.publish(city_report_from_aggregates(clean_city, batch), output_root, "city_report", sinks.new_run_id())
+
+    return (
+        aggregates.writeStream.outputMode("complete")
+        .foreachBatch(publish_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_clean_rows(spark: SparkSession, landing: str, rows_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Append cleaned (not yet imputed) fact rows of arriving CSV lines to a table."""
+    rows = kept_rows(csv_lines.accepted_rows(csv_lines.parse_fact_lines(line_stream(spark, landing))))
+    return _file_sink(rows, rows_path, checkpoint, trigger)
+
+
+def top_prescribers_from_rows(rows: DataFrame, k: int = 5, lo: int = 20, hi: int = 50) -> DataFrame:
+    """Top-prescribers report over the cleaned rows appended so far.
+
+    Imputation uses every row that has arrived, so a row that entered the top ``k`` with an
+    imputed count can leave it when later rows change its prescriber's mean.
+    """
+    imputed = cleaning.impute_group_mean(rows, "trx_cnt", "presc_id")
+    return top_prescribers(imputed, k, lo, hi)
