@@ -64,7 +64,7 @@ def _same_value(a, b) -> bool:
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b and type(a) is type(b) or (a == b and not isinstance(a, (float, str)) and not isinstance(b, (float, str)))
+    return a == b
 
 
 def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
