@@ -9,8 +9,8 @@ from rxflow.sources import csv_lines, read_table, staging
 
 
 def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the delivered CSV fact files."""
-    return read_table(spark, data_dir, "fact_csv_lines")
+    """Lines of the delivered CSV fact files, spread over the task slots for parsing."""
+    return csv_lines.spread_lines(read_table(spark, data_dir, "fact_csv_lines"))
 
 
 def staging_listing(spark: SparkSession, data_dir: str) -> DataFrame:
