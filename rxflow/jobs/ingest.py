@@ -21,6 +21,8 @@ def staging_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL for the line rules, written for DuckDB (RE2 expressions, 1-based lists).
 _SQL_FIELD = '"(?:[^"]|"")*"|[^,"]*'
 _SQL_LINE = f"(?:{_SQL_FIELD})(?:,(?:{_SQL_FIELD})){{{len(RAW_FACT_COLUMNS) - 1}}}"
+_INT_SQL = "[+-]?[0-9]+"
+_DOUBLE_SQL = "(?:[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)"
 
 
 def _sql_text(i: int) -> str:
@@ -32,10 +34,9 @@ def _sql_typed(i: int, name: str, kind: str) -> str:
     t = f"t{i}"
     if kind in ("int", "bigint"):
         target = "INTEGER" if kind == "int" else "BIGINT"
-        return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {target}) END AS {name}"
+        return f"CASE WHEN regexp_full_match({t}, '{_INT_SQL}') THEN TRY_CAST({t} AS {target}) END AS {name}"
     if kind == "double":
-        pattern = "(?:[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)"
-        return f"CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST({t} AS DOUBLE) END AS {name}"
+        return f"CASE WHEN regexp_full_match({t}, '{_DOUBLE_SQL}') THEN TRY_CAST({t} AS DOUBLE) END AS {name}"
     return f"{t} AS {name}"
 
 
@@ -43,8 +44,10 @@ _SQL_BAD = " OR ".join(
     f"(t{i} IS NOT NULL AND {name} IS NULL)" for i, (name, kind) in enumerate(RAW_FACT_COLUMNS) if kind != "string"
 )
 
-PARSED_LINES_SQL = f"""
-WITH unmarked AS (
+# Common table expressions ending in ``texts``: each line with status0 (blank, header,
+# malformed, or NULL for a well-formed line) and its unquoted field texts t0 .. t21.
+LINE_TEXTS_CTES = f"""
+unmarked AS (
     SELECT file_name, line_no, line,
            CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS b
     FROM fact_csv_lines
@@ -67,7 +70,11 @@ fields AS (
 texts AS (
     SELECT file_name, line_no, line, status0, {", ".join(_sql_text(i) for i in range(len(RAW_FACT_COLUMNS)))}
     FROM fields
-),
+)
+"""
+
+PARSED_LINES_SQL = f"""
+WITH {LINE_TEXTS_CTES},
 typed AS (
     SELECT *, {", ".join(_sql_typed(i, n, k) for i, (n, k) in enumerate(RAW_FACT_COLUMNS))}
     FROM texts
@@ -78,6 +85,24 @@ SELECT file_name, line_no, line,
 FROM typed
 """
 
+
+def _sql_inferred(i: int, name: str) -> str:
+    t = f"t{i}"
+    fits = "bool_and({t} IS NULL OR (regexp_full_match({t}, '{p}') AND TRY_CAST({t} AS {k}) IS NOT NULL))"
+    return f"""SELECT {i + 1} AS position, '{name}' AS column_name,
+       CASE WHEN count({t}) = 0 THEN 'string'
+            WHEN {fits.format(t=t, p=_INT_SQL, k="INTEGER")} THEN 'int'
+            WHEN {fits.format(t=t, p=_INT_SQL, k="BIGINT")} THEN 'bigint'
+            WHEN bool_and({t} IS NULL OR regexp_full_match({t}, '{_DOUBLE_SQL}')) THEN 'double'
+            ELSE 'string' END AS inferred_type
+FROM texts WHERE status0 IS NULL"""
+
+
+INFER_CSV_SCHEMA_SQL = f"""
+WITH {LINE_TEXTS_CTES}
+{" UNION ALL ".join(_sql_inferred(i, n) for i, n in enumerate(RAW_FACT_NAMES))}
+"""
+
 INGEST_FACT_CSV_SQL = f"""
 SELECT file_name, line_no, {", ".join(RAW_FACT_NAMES)}
 FROM ({PARSED_LINES_SQL}) AS parsed WHERE status = 'accepted'
