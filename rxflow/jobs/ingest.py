@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxflow.schemas import RAW_FACT_COLUMNS, RAW_FACT_HEADER, RAW_FACT_NAMES
-from rxflow.sources import csv_lines, read_table, staging
+from rxflow.sources import csv_lines, read_table, spread_small_input, staging
 
 
 def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the delivered CSV fact files, spread over the task slots for parsing."""
-    return csv_lines.spread_lines(read_table(spark, data_dir, "fact_csv_lines"))
+    return spread_small_input(read_table(spark, data_dir, "fact_csv_lines"))
 
 
 def staging_listing(spark: SparkSession, data_dir: str) -> DataFrame:

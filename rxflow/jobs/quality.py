@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rxflow.jobs.cleaning import CLEAN_CITY_SQL, CLEAN_FACT_SQL, clean_city, clean_fact, raw_city, raw_fact
-from rxflow.jobs.reports import CITY_REPORT_SQL, TOP_PRESCRIBERS_SQL, city_report, top_prescribers
+from rxflow.jobs.reports import CITY_REPORT_SQL, TOP_PRESCRIBERS_SQL
 from rxflow.operators.aggregates import missing_profile_wide
-from rxflow.plans import quality
+from rxflow.plans import quality, reports
 from rxflow.schemas import CLEAN_FACT_NAMES, RAW_FACT_COLUMNS
 from rxflow.sources import read_parquet_as_stored, read_table, table_path
 
@@ -217,14 +218,20 @@ UNION ALL {_stage_sql("top_prescribers", "top_prescribers", _TOP_PRESCRIBERS_KIN
 
 
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, row count and missing values per column of every stage of the job."""
+    """Type, row count and missing values per column of every stage of the job.
+
+    The cleaned fact feeds three of the stages, so it is persisted (memory, spilling to disk)
+    and computed once; a lost executor's blocks are recomputed from lineage.
+    """
+    cities = clean_city(spark, data_dir)
+    clean = clean_fact(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return quality.stage_audit(
         [
             ("raw_city", raw_city(spark, data_dir)),
             ("raw_fact", raw_fact(spark, data_dir)),
-            ("clean_city", clean_city(spark, data_dir)),
-            ("clean_fact", clean_fact(spark, data_dir)),
-            ("city_report", city_report(spark, data_dir)),
-            ("top_prescribers", top_prescribers(spark, data_dir)),
+            ("clean_city", cities),
+            ("clean_fact", clean),
+            ("city_report", reports.city_report(cities, clean)),
+            ("top_prescribers", reports.top_prescribers(clean)),
         ]
     )

@@ -7,8 +7,9 @@ Steps and why they are shaped this way:
 2. Parse the staged CSV lines once and store the parsed lines in the run's work folder. The
    accepted rows and the quarantine are then cheap filters over stored data, and each
    delivered file is read once.
-3. Stack the Parquet deliveries and the accepted CSV rows into the raw fact and store it too;
-   the cleaning reads this copy, which cuts the lineage back to the deliveries.
+3. Stack the Parquet deliveries and the stored accepted CSV rows into the raw fact. Both parts
+   are stored data, so recomputation after a lost executor never re-parses text, and the
+   Parquet deliveries are not copied (at full scale that copy would rewrite the whole fact).
 4. Clean the dimension and the fact and publish both; the reports and the audit read the
    published copies, so nothing upstream is computed twice.
 5. Publish the city report, the top-prescribers report, the stage audit and the quarantine.
@@ -75,8 +76,6 @@ def run_prescriber_reports(
 
     accepted = parsed.where(F.col("status") == lines_parser.STATUS_ACCEPTED).select(*RAW_FACT_NAMES)
     raw_fact = parquet_fact.select(*RAW_FACT_NAMES).unionByName(accepted)
-    raw_fact.write.mode("errorifexists").parquet(f"{work}/raw_fact")
-    raw_fact = spark.read.parquet(f"{work}/raw_fact")
 
     written: dict[str, str] = {}
     written["clean_city"] = sinks.publish(cleaning.clean_city(city), root, "clean_city", run_id)

@@ -47,19 +47,6 @@ STATUS_HEADER = "header"
 STATUS_BLANK = "blank"
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a batch of lines over all task slots when the scan yields fewer partitions.
-
-    Parsing is CPU-bound. A large delivery already arrives in many file splits and is left as
-    it is (no shuffle); a small one that fits in a single split would otherwise be parsed by a
-    single task, so it is redistributed round-robin first.
-    """
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < slots:
-        return lines.repartition(slots)
-    return lines
-
-
 def strip_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
     return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}|\\r\\z", "")
