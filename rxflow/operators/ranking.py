@@ -1,10 +1,15 @@
 """Dense ranking and top-k per group.
 
-A dense rank depends only on the distinct values inside a group, not on how many rows share
-them. The operators therefore rank the distinct (group, value) pairs - a table whose size is
-bounded by the value domain, built with a map-side combined aggregate - and attach the rank to
-the rows with a join. No step moves all rows of a large group into one task, which a window
-over the rows themselves would do for a state holding a third of the data.
+Two plans, chosen by what is being ranked:
+
+* ``dense_rank_desc`` ranks raw rows. A dense rank depends only on the distinct values inside a
+  group, not on how many rows share them, so it ranks the distinct (group, value) pairs - a
+  table bounded by the value domain, built with a map-side combined aggregate - and attaches
+  the rank to the rows with a join. No step moves all rows of a large group into one task,
+  which a window over the rows themselves would do for a state holding a third of the data.
+* ``dense_rank_window`` ranks an aggregate that already has one row per (group, item), such as
+  claims per state and drug. A group then holds at most one row per item, so a window is safe;
+  with ``k`` Spark limits each group before and after the shuffle.
 """
 
 from __future__ import annotations
@@ -54,3 +59,16 @@ def dense_rank_desc(
     table = broadcast_if_small(renamed, max_broadcast_rows)
     condition = null_safe_keys(df, table, [(c, f"__rank_{c}") for c in keys])
     return df.join(table, condition, "inner").drop(*[f"__rank_{c}" for c in keys])
+
+
+def dense_rank_window(
+    df: DataFrame, partition: list[str], order: str, rank_col: str, k: int | None = None
+) -> DataFrame:
+    """Rows of an aggregate with the dense rank of ``order`` (descending, NULL last) per group.
+
+    With ``k`` only ranks up to ``k`` are kept (ties can give more rows); the comparison with a
+    literal lets Spark plan a group limit on both sides of the shuffle.
+    """
+    spec = Window.partitionBy(*partition).orderBy(F.col(order).desc_nulls_last())
+    ranked = df.withColumn(rank_col, F.dense_rank().over(spec))
+    return ranked if k is None else ranked.where(F.col(rank_col) <= k)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rxflow.functions import zip_count
 from rxflow.operators.aggregates import activity_measures, claims_sum
 from rxflow.operators.cleaning import experience_filter
-from rxflow.operators.ranking import dense_rank_desc
+from rxflow.operators.ranking import dense_rank_desc, dense_rank_window
 from rxflow.schemas import CITY_REPORT_NAMES, TOP_PRESCRIBERS_NAMES
 
 
@@ -115,7 +115,7 @@ def top_prescribers_by_total(clean: DataFrame, k: int = 5, lo: int = 20, hi: int
         .groupBy("presc_state", "presc_id")
         .agg(claims_sum().alias("total_trx"), F.count(F.lit(1)).alias("rows"))
     )
-    return dense_rank_desc(totals, ["presc_state"], "total_trx", "claim_rank", k).select(
+    return dense_rank_window(totals, ["presc_state"], "total_trx", "claim_rank", k).select(
         "presc_state", "presc_id", "total_trx", "rows", "claim_rank"
     )
 
@@ -123,7 +123,7 @@ def top_prescribers_by_total(clean: DataFrame, k: int = 5, lo: int = 20, hi: int
 def top_drugs_per_state(clean: DataFrame, k: int = 5) -> DataFrame:
     """Each state's drugs with the ``k`` highest distinct total claim counts."""
     totals = clean.groupBy("presc_state", "drug_name").agg(claims_sum().alias("trx_counts"))
-    return dense_rank_desc(totals, ["presc_state"], "trx_counts", "drug_rank", k).select(
+    return dense_rank_window(totals, ["presc_state"], "trx_counts", "drug_rank", k).select(
         "presc_state", "drug_name", "trx_counts", "drug_rank"
     )
 
@@ -131,7 +131,7 @@ def top_drugs_per_state(clean: DataFrame, k: int = 5) -> DataFrame:
 def top_cities_per_state(report: DataFrame, k: int = 5) -> DataFrame:
     """City-report rows among each state's ``k`` highest distinct claim totals."""
     rows = report.select("city", "state_name", "county_name", "population", "trx_counts", "presc_counts")
-    return dense_rank_desc(rows, ["state_name"], "trx_counts", "city_rank", k).select(
+    return dense_rank_window(rows, ["state_name"], "trx_counts", "city_rank", k).select(
         "city", "state_name", "county_name", "population", "trx_counts", "presc_counts", "city_rank"
     )
 
