@@ -22,7 +22,9 @@ CLAIM_FEATURES_CATEGORICAL = ["drug_name", "specialty_description"]
 def claim_model_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
     """Linear model of the claim count on fills, supply, drug and specialty (one-hot encoded).
 
-    Unseen drugs or specialties at prediction time fall into an extra 'unknown' category.
+    Unseen drugs or specialties at prediction time fall into an extra 'unknown' category. The
+    solver is L-BFGS: with one column per drug the normal equations would sum a dense Gram
+    matrix of (drugs x drugs) in every task, which measured slower for the same error.
     """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in CLAIM_FEATURES_CATEGORICAL
@@ -37,7 +39,9 @@ def claim_model_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
         outputCol="features",
         handleInvalid="skip",
     )
-    model = LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
+    model = LinearRegression(
+        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg, solver="l-bfgs"
+    )
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
