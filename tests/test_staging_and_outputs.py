@@ -104,3 +104,10 @@ def test_whole_job_twice_gives_same_counts(spark, tmp_path):
     assert first == want
     assert len(sinks.committed_versions(spark, root, "city_report")) == 2
     assert not os.listdir(os.path.join(root, "_work"))
+
+
+def test_shuffle_partitions_follow_input_size():
+    from rxflow.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0, 8) == 16
+    assert shuffle_partitions_for(100 * 1024**4, 8) == 409600
