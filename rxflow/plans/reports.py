@@ -189,16 +189,18 @@ def experience_band_report(clean: DataFrame, width: int = 10) -> DataFrame:
     )
 
 
-def approx_city_prescribers(clean: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_city_prescribers(clean: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Rows and an estimate of distinct prescribers per (presc_state, presc_city).
 
-    HyperLogLog++ keeps a fixed-size sketch per group, merged map-side, so the cost does not
-    grow with the number of distinct prescribers. At the default 1% relative standard
-    deviation nearly every group lands within a few percent of the exact count.
+    Uses Apache DataSketches HLL sketches (``hll_sketch_agg``), merged map-side, so memory per
+    group is fixed (2^12 registers, about 2.5 KB) whatever the number of prescribers. A sketch
+    keeps small sets as exact lists of hashed ids before it switches to registers, so small
+    groups are counted exactly; large ones have a relative standard error near 1.6%. Sketches
+    are mergeable, so the same aggregate also rolls up across deliveries or states.
     """
     return clean.groupBy("presc_state", "presc_city").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("presc_id", rsd=relative_sd).cast("bigint").alias("approx_prescribers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("presc_id", lg_config_k)).alias("approx_prescribers"),
     )
 
 

@@ -28,7 +28,7 @@ def test_approx_city_prescribers_within_bounds(clean):
     good = 0
     for r in joined:
         error = abs(r["approx_prescribers"] - r["exact"])
-        assert error <= 0.25 * r["exact"] + 1
+        assert error <= 0.25 * r["exact"]
         good += error <= (1 if r["exact"] < 10 else 0.1 * r["exact"])
     assert good >= 0.99 * len(joined)
 
