@@ -204,11 +204,12 @@ def approx_city_prescribers(clean: DataFrame, lg_config_k: int = 12) -> DataFram
     )
 
 
-def approx_claim_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_claim_quantiles(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per state: rows with a claim count, and approximate median and 90th percentile.
 
     ``percentile_approx`` returns values of the column itself; its rank error is at most
-    1/accuracy of the group size.
+    1/accuracy of the group size (0.1% by default), and its summary per group and task grows
+    with the accuracy, not with the rows.
     """
     quantiles = F.percentile_approx("trx_cnt", [0.5, 0.9], accuracy)
     return (
