@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rxflow import sinks
 from rxflow.operators import cleaning
 from rxflow.plans import quality, reports
-from rxflow.schemas import RAW_FACT_NAMES
+from rxflow.schemas import RAW_FACT_NAMES, RAW_FACT_SCHEMA
 from rxflow.sources import csv_lines as lines_parser
 from rxflow.sources import staging
 
@@ -103,3 +103,42 @@ def run_prescriber_reports(
     rows = output_counts(spark, written, "output").collect()
     sinks.remove_own_folder(spark, work)
     return spark.createDataFrame(rows, "output string, row_count bigint")
+
+
+def run_from_folders(
+    spark: SparkSession, fact_folder: str, city_folder: str, root: str, run_id: str | None = None
+) -> DataFrame:
+    """Run the whole job on staging folders as delivered.
+
+    Both folders are listed (file metadata only). The fact is every Parquet data file under
+    ``fact_folder`` (read with the declared raw schema) plus the lines of every CSV data file
+    there; the city dimension is every data file under ``city_folder``: Parquet with its own
+    schema, CSV with a header and text columns, population cast to a whole number. Then the job
+    runs as ``run_prescriber_reports``.
+    """
+    listing = staging.list_folder(spark, fact_folder).unionByName(staging.list_folder(spark, city_folder))
+    fact_files = staging.choose_data_files(staging.list_folder(spark, fact_folder)).collect()
+    city_files = staging.choose_data_files(staging.list_folder(spark, city_folder)).collect()
+
+    parquet_paths = [f["path"] for f in fact_files if f["format"] == "parquet"]
+    csv_paths = [f["path"] for f in fact_files if f["format"] == "csv"]
+    if parquet_paths:
+        parquet_fact = spark.read.schema(RAW_FACT_SCHEMA).parquet(*parquet_paths)
+    else:
+        parquet_fact = spark.createDataFrame([], RAW_FACT_SCHEMA)
+    csv_lines = staging.read_csv_lines(spark, csv_paths)
+
+    parts = []
+    for kind in ("parquet", "csv"):
+        paths = [f["path"] for f in city_files if f["format"] == kind]
+        if not paths:
+            continue
+        frame = spark.read.parquet(*paths) if kind == "parquet" else spark.read.option("header", True).csv(paths)
+        parts.append(frame)
+    if not parts:
+        raise ValueError(f"no city dimension data file under {city_folder}")
+    city = parts[0]
+    for part in parts[1:]:
+        city = city.unionByName(part, allowMissingColumns=True)
+    city = city.withColumn("population", F.col("population").try_cast("bigint"))
+    return run_prescriber_reports(spark, listing, parquet_fact, csv_lines, city, root, run_id)

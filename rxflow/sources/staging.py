@@ -8,10 +8,12 @@ data. Every data file of every folder counts, not only the last one listed.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.schemas import RAW_FACT_NAMES, RAW_FACT_SCHEMA
+from rxflow.schemas import CSV_LINES_SCHEMA, RAW_FACT_NAMES, RAW_FACT_SCHEMA, STAGING_FILES_SCHEMA
 from rxflow.sources.csv_lines import accepted_rows, parse_fact_lines
 
 # Name suffixes of data files and the format each one selects; matching is case-sensitive.
@@ -97,3 +99,52 @@ def load_staging_fact(parquet_fact: DataFrame, csv_lines: DataFrame, listing: Da
         .withColumn("source_format", F.lit("parquet"))
         .unionByName(from_csv.withColumn("source_format", F.lit("csv")))
     )
+
+
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Staging listing of every file under ``root``: path, folder, file_name, size, time.
+
+    Only file metadata is listed (on the driver, as Spark's own file index does); hidden files
+    and markers are listed too, so ``choose_data_files`` and the folder check see them.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(base).toString().rstrip("/")
+    rows = []
+    files = fs.listFiles(base, True)
+    while files.hasNext():
+        status = files.next()
+        full = status.getPath().toString()
+        relative = full[len(prefix) + 1 :] if full.startswith(prefix + "/") else status.getPath().getName()
+        folder = relative.rsplit("/", 1)[0] if "/" in relative else ""
+        rows.append(
+            (
+                full,
+                folder,
+                status.getPath().getName(),
+                int(status.getLen()),
+                datetime.fromtimestamp(status.getModificationTime() / 1000, tz=timezone.utc),
+            )
+        )
+    return spark.createDataFrame(rows, STAGING_FILES_SCHEMA)
+
+
+def read_csv_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of delivered CSV files as (file_name, line_no, line), line numbers from 1.
+
+    Each delivery is read as one text value and split at line feeds, which keeps every line's
+    number exact; a carriage return stays on its line for the parser to drop. A final line feed
+    ends the last line rather than starting an empty one. A delivery therefore has to fit in
+    one task's memory, which deliveries of some thousands of lines do with room to spare.
+    """
+    if not paths:
+        return spark.createDataFrame([], CSV_LINES_SCHEMA)
+    files = spark.read.text(paths, wholetext=True)
+    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
+        F.col("value")
+    )
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
+    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from rxflow import sinks
-from rxflow.jobs import outputs
+from rxflow.jobs import ingest, outputs
 from rxflow.plans import pipeline
 from rxflow.schemas import STAGING_FILES_SCHEMA
 from rxflow.sources import read_table, staging
@@ -111,3 +111,36 @@ def test_shuffle_partitions_follow_input_size():
 
     assert shuffle_partitions_for(0, 8) == 16
     assert shuffle_partitions_for(100 * 1024**4, 8) == 409600
+
+
+def test_whole_job_on_delivered_folders(spark, tmp_path):
+    """Staging folders as delivered: Parquet and CSV fact files with markers and side copies."""
+    folder = data_dir("sf0.001")
+    fact_dir = tmp_path / "staging" / "fact" / "delivery=000"
+    city_dir = tmp_path / "staging" / "dimension_city"
+    read_table(spark, folder, "presc_fact").write.parquet(str(fact_dir))
+    read_table(spark, folder, "city_dim").write.parquet(str(city_dir))
+    lines = read_table(spark, folder, "fact_csv_lines").orderBy("file_name", "line_no").collect()
+    texts = {}
+    for row in lines:
+        texts.setdefault(row["file_name"], []).append(row["line"])
+    for name, body in texts.items():
+        (fact_dir / name).write_text("\n".join(body) + "\n", encoding="utf-8", newline="")
+    (fact_dir / "notes.txt").write_text("not data\n")
+    (fact_dir / "copy.csv.bak").write_text("not data either\n")
+    root = str(tmp_path / "out")
+    got = sorted(tuple(r) for r in pipeline.run_from_folders(spark, str(tmp_path / "staging" / "fact"), str(city_dir), root).collect())
+    want = sorted(duck_over(folder).execute(outputs.RUN_PRESCRIBER_REPORTS_SQL).fetchall())
+    assert got == want
+    quarantined = sorted(tuple(r) for r in sinks.read_output(spark, root, "quarantine").select("file_name", "line_no").collect())
+    expected = sorted(
+        (f, n) for f, n, *_ in duck_over(folder).execute(ingest.QUARANTINE_FACT_CSV_SQL).fetchall()
+    )
+    assert quarantined == expected
+
+
+def test_csv_lines_read_back_with_numbers(spark, tmp_path):
+    path = tmp_path / "d.csv"
+    path.write_text("h\r\na,b\r\n\r\nlast", encoding="utf-8", newline="")
+    rows = sorted(tuple(r) for r in staging.read_csv_lines(spark, [str(path)]).collect())
+    assert rows == [("d.csv", 1, "h\r"), ("d.csv", 2, "a,b\r"), ("d.csv", 3, "\r"), ("d.csv", 4, "last")]
