@@ -135,6 +135,19 @@ FROM ({PARSED_LINES_SQL}) AS parsed GROUP BY file_name
 """
 
 
+QUARANTINE_BY_FILE_SQL = f"""
+SELECT file_name, status AS reason, count(*) AS lines, min(line_no) AS first_line_no,
+       max(line_no) AS last_line_no
+FROM ({PARSED_LINES_SQL}) AS parsed WHERE status IN ('malformed', 'bad_value')
+GROUP BY file_name, status
+"""
+
+
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per delivered file and reason, to send bad deliveries back."""
+    return csv_lines.quarantine_by_file(csv_lines.parse_fact_lines(fact_lines(spark, data_dir)))
+
+
 def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered CSV file: lines, headers, blanks, loaded rows and rejected lines."""
     return csv_lines.file_summary(csv_lines.parse_fact_lines(fact_lines(spark, data_dir)))

@@ -187,3 +187,16 @@ def infer_types(lines: DataFrame) -> DataFrame:
             )
         )
     return wide.select(F.inline(F.array(*entries)))
+
+
+def quarantine_by_file(parsed: DataFrame) -> DataFrame:
+    """Rejected lines per delivered file and reason, with the first and last such line."""
+    return (
+        quarantined_lines(parsed)
+        .groupBy("file_name", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+        )
+    )

@@ -59,3 +59,12 @@ def test_imputation_uses_no_window_over_prescribers(spark):
 def test_top_prescribers_broadcasts_the_checked_rank_table(spark):
     plan = plan_of(reports.top_prescribers(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize(
+    "query", [ingest.ingest_fact_csv, ingest.quarantine_fact_csv, ingest.quarantine_by_file], ids=lambda q: q.__name__
+)
+def test_csv_parse_is_not_copied_into_a_filter(spark, query):
+    plan = plan_of(query(spark, data_dir("sf0.001")))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("regexp_extract_all" in line for line in filters)
