@@ -112,16 +112,3 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     path, fs = hadoop_path(spark, folder)
     if fs.exists(path):
         fs.delete(path, True)
-
-
-def stored_copy(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared work folder and read back.
-
-    Later uses read the stored copy instead of recomputing ``df``, and the lineage is cut
-    there: a lost executor is recovered from the files. Parquet is used rather than an RDD
-    checkpoint because it is columnar and compressed, so later scans prune columns.
-    """
-    spark = df.sparkSession
-    folder = f"{work_root(spark)}/rxflow-stored/{name}/{VERSION_PREFIX}{new_run_id()}"
-    df.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
