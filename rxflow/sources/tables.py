@@ -38,7 +38,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     first; the shuffle is as small as the table. Aggregations do not need it: their map-side
     partial aggregation is cheap and the shuffle after it is already parallel.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot report partitions.
+        return df
+    return df.repartition(slots) if partitions < slots else df
