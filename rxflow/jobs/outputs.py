@@ -13,7 +13,7 @@ from rxflow.jobs.cleaning import CLEAN_CITY_SQL, CLEAN_FACT_SQL, clean_city, cle
 from rxflow.jobs.ingest import LOAD_STAGING_FACT_SQL, QUARANTINE_FACT_CSV_SQL, fact_lines, staging_listing
 from rxflow.jobs.quality import STAGE_AUDIT_SQL
 from rxflow.jobs.reports import CITY_REPORT_SQL, TOP_PRESCRIBERS_SQL
-from rxflow.plans import pipeline
+from rxflow.plans import report_job
 from rxflow.schemas import RAW_FACT_NAMES
 
 
@@ -31,7 +31,7 @@ SELECT 'top_prescribers' AS report, count(*) AS row_count FROM ({TOP_PRESCRIBERS
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full city and top-prescribers reports; rows read back per report."""
-    return pipeline.write_reports(
+    return report_job.write_reports(
         spark, clean_city(spark, data_dir), clean_fact(spark, data_dir), output_root(spark, "reports")
     )
 
@@ -56,7 +56,7 @@ UNION ALL SELECT 'quarantine', count(*) FROM ({QUARANTINE_FACT_CSV_SQL}) AS f
 
 def run_prescriber_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job over the staged deliveries of a data folder; rows written per output."""
-    return pipeline.run_prescriber_reports(
+    return report_job.run_prescriber_reports(
         spark,
         listing=staging_listing(spark, data_dir),
         parquet_fact=raw_fact(spark, data_dir),

@@ -9,7 +9,7 @@ import pytest
 
 from rxflow import sinks
 from rxflow.jobs import ingest, outputs
-from rxflow.plans import pipeline
+from rxflow.plans import report_job
 from rxflow.schemas import STAGING_FILES_SCHEMA
 from rxflow.sources import read_table, staging
 from tests.conftest import data_dir, duck_over
@@ -79,12 +79,12 @@ def test_write_reports_keeps_null_and_empty_string(spark, tmp_path):
     from rxflow.jobs.cleaning import clean_city, clean_fact
 
     root = str(tmp_path / "reports")
-    counts = dict(pipeline.write_reports(spark, clean_city(spark, folder), clean_fact(spark, folder), root).collect())
+    counts = dict(report_job.write_reports(spark, clean_city(spark, folder), clean_fact(spark, folder), root).collect())
     con = duck_over(folder)
     want = dict(con.execute(outputs.WRITE_REPORTS_SQL).fetchall())
     assert counts == want
     top = sinks.read_output(spark, root, "top_prescribers")
-    assert top.where("presc_fullname = ''").count() == pipeline.reports.top_prescribers(clean_fact(spark, folder)).where("presc_fullname = ''").count()
+    assert top.where("presc_fullname = ''").count() == report_job.reports.top_prescribers(clean_fact(spark, folder)).where("presc_fullname = ''").count()
 
 
 def test_whole_job_twice_gives_same_counts(spark, tmp_path):
@@ -97,8 +97,8 @@ def test_whole_job_twice_gives_same_counts(spark, tmp_path):
         city=read_table(spark, folder, "city_dim"),
         root=root,
     )
-    first = sorted(tuple(r) for r in pipeline.run_prescriber_reports(spark, **args).collect())
-    second = sorted(tuple(r) for r in pipeline.run_prescriber_reports(spark, **args).collect())
+    first = sorted(tuple(r) for r in report_job.run_prescriber_reports(spark, **args).collect())
+    second = sorted(tuple(r) for r in report_job.run_prescriber_reports(spark, **args).collect())
     assert first == second
     want = sorted(duck_over(folder).execute(outputs.RUN_PRESCRIBER_REPORTS_SQL).fetchall())
     assert first == want
@@ -129,7 +129,7 @@ def test_whole_job_on_delivered_folders(spark, tmp_path):
     (fact_dir / "notes.txt").write_text("not data\n")
     (fact_dir / "copy.csv.bak").write_text("not data either\n")
     root = str(tmp_path / "out")
-    got = sorted(tuple(r) for r in pipeline.run_from_folders(spark, str(tmp_path / "staging" / "fact"), str(city_dir), root).collect())
+    got = sorted(tuple(r) for r in report_job.run_from_folders(spark, str(tmp_path / "staging" / "fact"), str(city_dir), root).collect())
     want = sorted(duck_over(folder).execute(outputs.RUN_PRESCRIBER_REPORTS_SQL).fetchall())
     assert got == want
     quarantined = sorted(tuple(r) for r in sinks.read_output(spark, root, "quarantine").select("file_name", "line_no").collect())

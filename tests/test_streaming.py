@@ -13,7 +13,7 @@ from rxflow.jobs.ingest import fact_lines, staging_listing
 from rxflow.operators import cleaning
 from rxflow.plans import reports
 from rxflow.sources import csv_lines, staging
-from rxflow.streaming import pipelines
+from rxflow.streaming import streams
 from tests.conftest import data_dir
 
 ONCE = {"availableNow": True}
@@ -41,7 +41,7 @@ def test_ingest_survives_restart_and_late_files(spark, tmp_path):
     landing, base = str(tmp_path / "landing"), str(tmp_path)
     os.makedirs(landing)
     halves = lines.randomSplit([0.5, 0.5], seed=1)
-    start = lambda: pipelines.start_fact_ingest(spark, landing, f"{base}/ok", f"{base}/bad", f"{base}/ck", ONCE)
+    start = lambda: streams.start_fact_ingest(spark, landing, f"{base}/ok", f"{base}/bad", f"{base}/ck", ONCE)
     land(halves[0], landing, 0)
     run(start())
     run(start())  # a restart with nothing new adds nothing
@@ -59,7 +59,7 @@ def test_file_discovery_reports_each_file_once(spark, tmp_path):
     listing = staging_listing(spark, data_dir("sf0.001"))
     landing, base = str(tmp_path / "landing"), str(tmp_path)
     os.makedirs(landing)
-    start = lambda: pipelines.start_file_discovery(spark, landing, f"{base}/files", f"{base}/ck", ONCE)
+    start = lambda: streams.start_file_discovery(spark, landing, f"{base}/files", f"{base}/ck", ONCE)
     land(listing, landing, 0)
     run(start())
     land(listing.where(F.col("file_name").endswith(".csv")), landing, 1, old=True)  # listed again
@@ -76,9 +76,9 @@ def test_city_report_and_profile_streams_match_batch(spark, tmp_path):
     os.makedirs(landing)
     cities = cleaning_jobs.clean_city(spark, folder)
     start = lambda: [
-        pipelines.start_city_report(spark, landing, cities, f"{base}/out", f"{base}/ck_city", ONCE),
-        pipelines.start_missing_profile(spark, landing, f"{base}/out", f"{base}/ck_profile", ONCE),
-        pipelines.start_clean_rows(spark, landing, f"{base}/rows", f"{base}/ck_rows", ONCE),
+        streams.start_city_report(spark, landing, cities, f"{base}/out", f"{base}/ck_city", ONCE),
+        streams.start_missing_profile(spark, landing, f"{base}/out", f"{base}/ck_profile", ONCE),
+        streams.start_clean_rows(spark, landing, f"{base}/rows", f"{base}/ck_rows", ONCE),
     ]
     parts = lines.randomSplit([0.3, 0.3, 0.4], seed=2)
     for i, part in enumerate(parts):
@@ -93,6 +93,6 @@ def test_city_report_and_profile_streams_match_batch(spark, tmp_path):
     profile = {r["column_name"]: r for r in sinks.read_output(spark, f"{base}/out", "missing_profile").collect()}
     assert profile["npi"]["row_count"] == fact.count()
     assert profile["drug_name"]["missing_count"] == fact.where("drug_name IS NULL").count()
-    top = pipelines.top_prescribers_from_rows(spark.read.parquet(f"{base}/rows"))
+    top = streams.top_prescribers_from_rows(spark.read.parquet(f"{base}/rows"))
     assert top.exceptAll(reports.top_prescribers(clean)).count() == 0
     assert reports.top_prescribers(clean).exceptAll(top).count() == 0
