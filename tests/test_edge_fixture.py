@@ -136,3 +136,23 @@ def test_missing_column_fails(spark):
     partial = spark.createDataFrame([(1, "X")], "npi bigint, drug_name string")
     with pytest.raises(Exception):
         cleaning.clean_fact(partial).collect()
+
+
+def test_city_report_normalized_matches_case_and_outer_spaces(spark):
+    # Made-up places: a trailing space, lower case and an accent that must still differ.
+    rows = []
+    for npi, city, state, claims in [(1, "ALBA ", "TX", 10), (2, "alba", "tx", 20), (3, "CANON", "TX", 5), (4, "CAÑON", "TX", 7)]:
+        values = dict.fromkeys(RAW_FACT_NAMES)
+        values.update(npi=npi, nppes_provider_city=city, nppes_provider_state=state, drug_name="D",
+                      total_claim_count=claims, total_day_supply=1, total_drug_cost=1.0, year_exp="= 30.0")
+        rows.append(tuple(values[c] for c in RAW_FACT_NAMES))
+    fact = spark.createDataFrame(rows, RAW_FACT_SCHEMA)
+    dims = [("Alba", "TX ", "Texas", "Bay", 10, "1 2", 1), ("Cañon", "TX", "Texas", "Fremont", 20, "3", 2)]
+    city = spark.createDataFrame(
+        [(c, c, s, sn, "00000", cn, 0.0, 0.0, pop, 0.0, "UTC", z, i) for c, s, sn, cn, pop, z, i in dims], CITY_DIM_SCHEMA
+    )
+    clean = cleaning.clean_fact(fact)
+    got = sorted(tuple(r) for r in reports.city_report_normalized(cleaning.clean_city(city), clean).collect())
+    assert got == [("ALBA", "TEXAS", "BAY", 10, 2, 30, 2), ("CAÑON", "TEXAS", "FREMONT", 20, 1, 7, 1)]
+    exact = sorted(tuple(r) for r in reports.city_report(cleaning.clean_city(city), clean).collect())
+    assert exact == [("CAÑON", "TEXAS", "FREMONT", 20, 1, 7, 1)]  # only the exact key matches
