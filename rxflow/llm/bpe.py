@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Byte b is written as the letter U+0100 + b: no white space, no control characters.
 FIRST_LETTER = 0x100
 #: Encoded pre-tokens that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> list[bytes]:

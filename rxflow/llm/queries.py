@@ -7,13 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.llm import bpe, hilbert, licenses, quality, secrets, simhash
+from rxflow.llm import bpe, decontaminate, hilbert, katz, licenses, outliers, pii, quality, secrets, simhash
 from rxflow.llm.corpus import fold, new_folder, read_table, stored, texts
 
 #: Documents scoring less are rejected.
 QUALITY_THRESHOLD = 0.7
 #: Of so many folds of documents, one is kept out when the quality model learns.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
+#: The same for the language model.
+MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
 
 
 def joined_spans(spans: Column, kind: str) -> Column:
@@ -44,16 +46,24 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out`` and ``score`` of each document, learned from the labels of the other folds."""
+def quality_statistics(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out`` (from learning) and ``vector`` of each document, stored."""
     held_out = fold("doc_id", QUALITY_FOLDS) == QUALITY_HELD_OUT
-    rows = stored(
-        texts(documents).select("doc_id", held_out.alias("held_out"), quality.statistics(F.col("text")).alias("vector")),
-        "quality-statistics",
-    )
+    vector = quality.statistics(F.col("text"))
+    return stored(texts(documents).select("doc_id", held_out.alias("held_out"), vector.alias("vector")), "statistics")
+
+
+def quality_model(rows: DataFrame, labels: DataFrame) -> quality.Discriminant | None:
+    """Model learned from the labelled rows that are not held out."""
     labelled = rows.where("not held_out").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    model = quality.fit(labelled, "vector", "label")
-    return rows.select("doc_id", "held_out", quality.score(F.col("vector"), model).alias("score"))
+    return quality.fit(labelled, "vector", "label")
+
+
+def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out`` and ``score`` of each document, learned from the labels of the other folds."""
+    rows = quality_statistics(documents)
+    score = quality.score(F.col("vector"), quality_model(rows, labels))
+    return rows.select("doc_id", "held_out", score.alias("score"))
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +134,36 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("found.labels", ",").alias("labels"),
         "found.score",
     )
+
+
+def robust_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, whether it breaks a rule, and whether it is kept."""
+    text = F.coalesce("text", F.lit("")).alias("text")
+    documents = read_table(spark, folder, "documents").select("doc_id", text, "lang", "source")
+    return outliers.judged(documents, ["lang", "source"])
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    found = pii.find_personal_data(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda x: x["kind"].isin(list(pii.BASE_KINDS)))
+    return found.select(
+        "doc_id",
+        *(count_of("spans", "kind", kind) for kind in pii.BASE_KINDS),
+        F.sha2(joined_spans(base, "kind"), 256).alias("base_sha256"),
+        joined_spans(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontaminate.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = fold("doc_id", MODEL_FOLDS) == MODEL_HELD_OUT
+    scored = katz.score_documents(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

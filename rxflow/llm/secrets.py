@@ -145,6 +145,36 @@ def scan_documents(
     )
 
 
+def may_hold_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Whether some rule's hint occurs in a text; if none does, no rule finds anything."""
+
+    @F.arrow_udf("boolean")
+    def hinted(values: pa.Array) -> pa.Array:
+        found = pa.array([False] * len(values))
+        for rule in rules:
+            found = pc.or_(found, pc.match_substring_regex(values, rule.hint))
+        return found
+
+    return hinted(text)
+
+
+def redacted_documents(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``documents`` with every secret in ``text`` replaced, found through the ledger in folder ``ledger``.
+
+    Only the few rows whose text may hold a secret are joined with the findings; the rest stay
+    where they are. Rows and columns are kept as they are otherwise, and null texts stay null.
+    """
+    found = scan_documents(documents, ledger, rules).where(F.size("findings") > 0)
+    found = found.groupBy("blob_id").agg(F.first("findings").alias("_findings")).withColumnRenamed("blob_id", "_blob_id")
+    text = F.coalesce("text", F.lit(""))
+    suspect = documents.where(may_hold_secrets(text, rules))
+    clean = documents.where(~may_hold_secrets(text, rules))
+    joined = suspect.join(found, F.sha2("text", 256) == F.col("_blob_id"), "left")
+    without = F.coalesce("_findings", F.array().cast(FINDINGS))
+    changed = joined.withColumn("text", redact(F.col("text"), without)).select(*documents.columns)
+    return clean.unionByName(changed)
+
+
 def redact(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
     """The text with every found span replaced by ``mark``; overlapping spans get one mark.
 
