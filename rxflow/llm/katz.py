@@ -30,7 +30,7 @@ FREQUENT = 1 << 20
 #: Counts up to this are discounted; higher ones are taken as they are.
 DISCOUNTED = 5
 #: Tokens for each partition of the pair tables, and for each chunk of documents.
-PARTITION_TOKENS, CHUNK_TOKENS = 4_000_000, 1_000_000
+PARTITION_TOKENS, CHUNK_TOKENS = 2_000_000, 700_000
 #: Stands after the last word and before the first; no word holds white space.
 END = "\n"
 
@@ -302,7 +302,7 @@ def summed_scores(rows: DataFrame, table: DataFrame, model: Model, parts: int) -
                 (part, chunk, packed_keys(every[own]), packed(docs[own]), None, None)
                 for part, own in by_partition(every, parts)
             ]
-            found.append((chunk % parts, chunk, None, None, ids, np.concatenate(sums).tolist()))
+            found.append((chunk % parts, chunk, None, None, ids, np.array(sums).T.ravel()))
             kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(kind), pa.list_(pa.float64())]
             names = ["part", "chunk", "keys", "docs", "ids", "sums"]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
@@ -327,44 +327,49 @@ def summed_scores(rows: DataFrame, table: DataFrame, model: Model, parts: int) -
             yield taken(ids, keys, sums)
 
     def answer(counts: pa.Table, asked: pa.Table) -> pa.Table:
-        """Sums over what each chunk asked of this partition, four for each document."""
+        """Sums over what each chunk asked of this partition, for each document that asked."""
         own = shared.value
         known = [unpacked_keys(k) for k in counts["keys"].to_pylist()]
         keys = np.concatenate([*known, np.array([], np.uint64)])
         numbers = np.concatenate([*(unpacked(c, np.int64) for c in counts["counts"].to_pylist()), np.array([], np.int64)])
         order = np.argsort(keys, kind="stable")
         keys, numbers = keys[order], np.r_[numbers[order], 0]
-        chunks, ids, sums = asked["chunk"], asked["ids"], []
+        owners, sums = [], []
         for wanted, docs, ready in zip(asked["keys"], asked["docs"], asked["sums"]):
-            if ready.is_valid:
-                sums.append(ready.as_py())
+            if ready.is_valid:  # the chunk's own row passes through
+                owners.append(None)
+                sums.append(ready.values)
                 continue
             wanted, docs = unpacked_keys(wanted.as_py()), unpacked(docs.as_py(), np.uint32)
             place = np.searchsorted(keys, wanted)
             hit = keys[np.minimum(place, len(keys) - 1)] == wanted if len(keys) else np.zeros(len(wanted), bool)
             seen = np.where(hit, numbers[np.where(hit, place, 0)], 0)
             rare = wanted >= RARE_BIT
-            size = int(docs.max()) + 1
-            total = np.zeros((size, 4))
-            total[:, 1] = np.bincount(docs[rare], seen[rare] > 0, size)
-            total[:, 2] = np.bincount(docs[rare], np.log10(seen[rare] + 1.0), size)
-            total[:, 3] = np.bincount(docs[rare], own.of_rare(seen[rare]), size)
-            total[:, 3] += np.bincount(docs[~rare], own.of_pairs(wanted[~rare], seen[~rare]), size)
+            owner, docs = np.unique(docs, return_inverse=True)
+            total = np.zeros((4, len(owner)))
+            total[1] = np.bincount(docs[rare], seen[rare] > 0, len(owner))
+            total[2] = np.bincount(docs[rare], np.log10(seen[rare] + 1.0), len(owner))
+            total[3] = np.bincount(docs[rare], own.of_rare(seen[rare]), len(owner))
+            total[3] += np.bincount(docs[~rare], own.of_pairs(wanted[~rare], seen[~rare]), len(owner))
+            owners.append(packed(owner))
             sums.append(total.ravel())
-        return pa.table({"chunk": chunks, "ids": ids, "sums": pa.array(sums, pa.list_(pa.float64()))})
+        columns = [asked["chunk"], asked["ids"], pa.array(owners, pa.binary()), pa.array(sums, pa.list_(pa.float64()))]
+        return pa.table(columns, ["chunk", "ids", "docs", "sums"])
 
     def collected(group: pa.Table) -> pa.Table:
         """The rows of one chunk, with all their sums."""
         ids = next(i for i in group["ids"] if i.is_valid)
-        total = np.zeros((len(ids), 4))
-        for part in group["sums"]:
-            own = part.values.to_numpy().reshape(-1, 4)
-            total[: len(own)] += own
-        columns = [ids.values, *(pa.array(total[:, i].round().astype(np.int64)) for i in (0, 1)), *(pa.array(total[:, i]) for i in (2, 3))]
+        total = np.zeros((4, len(ids)))
+        for docs, sums in zip(group["docs"], group["sums"]):
+            own = unpacked(docs.as_py(), np.uint32) if docs.is_valid else slice(None)
+            total[:, own] += sums.values.to_numpy().reshape(4, -1)
+        counts = [pa.array(row.round().astype(np.int64)) for row in total[:2]]
+        columns = [ids.values, *counts, *map(pa.array, total[2:])]
         return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base", "score"])
 
+    answered = f"chunk long, ids array<{id_type}>, docs binary, sums array<double>"
     asked = rows.select("doc_id", "text").mapInArrow(send, sent).groupBy("part")
-    answers = table.groupBy("part").cogroup(asked).applyInArrow(answer, f"chunk long, ids array<{id_type}>, sums array<double>")
+    answers = table.groupBy("part").cogroup(asked).applyInArrow(answer, answered)
     return answers.groupBy("chunk").applyInArrow(
         collected, f"doc_id {id_type}, n_tokens long, n_known long, base double, score double"
     )
