@@ -60,6 +60,13 @@ def serialise_model(pieces: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
+def slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The batches in pieces of a few rows, so that a worker holds the tokens of no more at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encode(text: Column, pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text, as array<int>; a null or empty text has none.
 
@@ -90,7 +97,7 @@ def encode(text: Column, pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> C
                 packed[token] = pack(token)
             return b"".join(map(packed.__getitem__, tokens))
 
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for value in batch:
                 rows.append(encoded(value.as_py()))
@@ -110,8 +117,9 @@ def decode(ids: Column, pieces: list[bytes]) -> Column:
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array(pieces, pa.binary())
-        for batch in batches:
-            found = pa.ListArray.from_arrays(batch.offsets, table.take(batch.values))
+        for batch in slices(batches):
+            offsets = pc.subtract(batch.offsets, batch.offsets[0])
+            found = pa.ListArray.from_arrays(offsets, table.take(batch.flatten()))
             yield pc.coalesce(pc.binary_join(found, b""), pa.scalar(b"", pa.binary()))
 
     return bytes_of(F.coalesce(ids, F.array().cast("array<int>")))
