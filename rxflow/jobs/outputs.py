@@ -30,10 +30,12 @@ SELECT 'top_prescribers' AS report, count(*) AS row_count FROM ({TOP_PRESCRIBERS
 
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the full city and top-prescribers reports; rows read back per report."""
-    return report_job.write_reports(
-        spark, clean_city(spark, data_dir), clean_fact(spark, data_dir), output_root(spark, "reports")
-    )
+    """Write the full city and top-prescribers reports; rows read back per report.
+
+    Both read one stored copy of the cleaned fact, so the fact is cleaned once.
+    """
+    clean = sinks.stored(clean_fact(spark, data_dir), "clean-fact")
+    return report_job.write_reports(spark, clean_city(spark, data_dir), clean, output_root(spark, "reports"))
 
 
 # The job's fact is the loaded staging fact; the SQL below substitutes it for presc_fact.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from rxflow import sinks
 from rxflow.jobs.cleaning import CLEAN_CITY_SQL, CLEAN_FACT_SQL, clean_city, clean_fact, raw_city, raw_fact
 from rxflow.jobs.reports import CITY_REPORT_SQL, TOP_PRESCRIBERS_SQL
 from rxflow.operators.aggregates import missing_profile_wide
@@ -220,25 +220,18 @@ UNION ALL {_stage_sql("top_prescribers", "top_prescribers", _TOP_PRESCRIBERS_KIN
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count and missing values per column of every stage of the job.
 
-    The cleaned fact feeds three of the stages, so it is persisted (memory, spilling to disk)
-    and computed once; a lost executor's blocks are recomputed from lineage. The audit has one
-    row per stage column, so it is computed here, the persisted fact is released, and the rows
-    are returned as a small DataFrame.
+    The cleaned fact feeds three of the stages, so it is stored once in the shared work folder
+    and profiled from there.
     """
     cities = clean_city(spark, data_dir)
-    clean = clean_fact(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        audit = quality.stage_audit(
-            [
-                ("raw_city", raw_city(spark, data_dir)),
-                ("raw_fact", raw_fact(spark, data_dir)),
-                ("clean_city", cities),
-                ("clean_fact", clean),
-                ("city_report", reports.city_report(cities, clean)),
-                ("top_prescribers", reports.top_prescribers(clean)),
-            ]
-        )
-        rows = audit.collect()
-        return spark.createDataFrame(rows, audit.schema)
-    finally:
-        clean.unpersist()
+    clean = sinks.stored(clean_fact(spark, data_dir), "clean-fact")
+    return quality.stage_audit(
+        [
+            ("raw_city", raw_city(spark, data_dir)),
+            ("raw_fact", raw_fact(spark, data_dir)),
+            ("clean_city", cities),
+            ("clean_fact", clean),
+            ("city_report", reports.city_report(cities, clean)),
+            ("top_prescribers", reports.top_prescribers(clean)),
+        ]
+    )

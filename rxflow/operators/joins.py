@@ -1,36 +1,8 @@
-"""Join helpers that keep the join strategy safe at any data size."""
+"""Join helpers."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from rxflow.sinks import work_root
-
-# Largest number of rows a derived table may have and still be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    Meant for tables derived from a large input, such as per-group thresholds, whose size
-    depends on the data. The table is computed once and checkpointed to the session's shared
-    checkpoint folder (persisted only while the checkpoint is written, so the input is read
-    once), then counted from the stored copy. The join reads the stored copy: its lineage is
-    cut, so a lost executor costs a re-read, not a recomputation. Above the bound the table is
-    returned unmarked and Spark plans a shuffle join, with adaptive execution splitting skewed
-    keys.
-    """
-    work_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored = kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
-    rows = stored.count()
-    return F.broadcast(stored) if rows <= max_rows else stored
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:

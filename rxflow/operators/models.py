@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxflow.operators.cleaning import drop_incomplete_rows
+from rxflow.sinks import stored
 
 CLAIM_FEATURES_NUMERIC = ["total_30_day_fill_count", "total_day_supply"]
 CLAIM_FEATURES_CATEGORICAL = ["drug_name", "specialty_description"]
 
 
-def claim_model_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
+def claim_model_pipeline(max_iter: int = 1000, reg: float = 0.01) -> Pipeline:
     """Linear model of the claim count on fills, supply, drug and specialty (one-hot encoded).
 
     Unseen drugs or specialties at prediction time fall into an extra 'unknown' category. The
@@ -37,7 +40,7 @@ def claim_model_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=CLAIM_FEATURES_NUMERIC + [f"{c}__vec" for c in CLAIM_FEATURES_CATEGORICAL],
         outputCol="features",
-        handleInvalid="skip",
+        handleInvalid="error",
     )
     model = LinearRegression(
         featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg, solver="l-bfgs"
@@ -46,13 +49,13 @@ def claim_model_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
 
 
 def claim_model_input(raw: DataFrame) -> DataFrame:
-    """Complete raw rows with the model's inputs; NaN features count as missing (0 fills)."""
+    """Complete raw rows with the model's inputs; a missing or NaN feature counts as 0."""
     return drop_incomplete_rows(raw).select(
         "npi",
         "drug_name",
         "specialty_description",
-        F.nanvl(F.col("total_30_day_fill_count"), F.lit(0.0)).alias("total_30_day_fill_count"),
-        F.col("total_day_supply").cast("double").alias("total_day_supply"),
+        F.coalesce(F.nanvl("total_30_day_fill_count", F.lit(0.0)), F.lit(0.0)).alias("total_30_day_fill_count"),
+        F.coalesce(F.col("total_day_supply").cast("double"), F.lit(0.0)).alias("total_day_supply"),
         F.col("total_claim_count").alias("raw_trx_cnt"),
         F.col("total_day_supply").alias("day_supply"),
     )
@@ -61,7 +64,15 @@ def claim_model_input(raw: DataFrame) -> DataFrame:
 def fit_claim_model(rows: DataFrame):
     """Train the claim-count model on rows whose count is known."""
     known = rows.where(F.col("raw_trx_cnt").isNotNull()).withColumn("label", F.col("raw_trx_cnt").cast("double"))
-    return claim_model_pipeline().fit(known)
+    fitted = claim_model_pipeline().fit(known)
+    require_settled(fitted.stages[-1].summary.totalIterations, fitted.stages[-1].getMaxIter(), "claim model")
+    return fitted
+
+
+def require_settled(iterations: int, limit: int, what: str) -> None:
+    """Raise if a model stopped at its limit of iterations rather than because it had settled."""
+    if iterations >= limit:
+        raise RuntimeError(f"{what} has not settled after {limit} iterations")
 
 
 def predict_claim_counts(model, rows: DataFrame) -> DataFrame:
@@ -84,41 +95,49 @@ def claim_count_model_impute(raw: DataFrame) -> DataFrame:
     return predict_claim_counts(fit_claim_model(rows), rows)
 
 
-def prescriber_profiles(clean: DataFrame, buckets: int = 32) -> DataFrame:
-    """Per prescriber: rows, total claims and the share of claims in each drug bucket.
+def prescriber_profiles(clean: DataFrame) -> DataFrame:
+    """Per prescriber: rows, total claims and a vector with the share of claims of every drug.
 
-    Drugs are hashed into ``buckets`` fixed groups and the shares are summed per bucket with a
-    plain grouped aggregation, so the profile has a fixed width whatever the number of drugs.
+    The shares are the mean of the drugs as unit vectors, weighted by claims; Spark combines them
+    in each task before the shuffle. A prescriber without known claims has zero shares.
     """
-    bucket = F.pmod(F.xxhash64("drug_name"), F.lit(buckets))
     claims = F.coalesce(F.col("trx_cnt"), F.lit(0)).cast("double")
-    shares = [F.sum(F.when(bucket == b, claims).otherwise(0.0)).alias(f"drug_bucket_{b}") for b in range(buckets)]
-    grouped = clean.groupBy("presc_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(claims).alias("total_trx"), *shares
+    rows = clean.select("presc_id", "drug_name", claims.alias("claims"))
+    drugs = Pipeline(
+        stages=[
+            StringIndexer(inputCol="drug_name", outputCol="drug", handleInvalid="keep"),
+            OneHotEncoder(inputCol="drug", outputCol="drug_vector", dropLast=False),
+        ]
     )
-    total = F.greatest(F.col("total_trx"), F.lit(1.0))
-    return grouped.select(
+    rows = drugs.fit(rows).transform(rows)
+    totals = rows.groupBy("presc_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("claims").alias("total_trx"))
+    known = rows.where("claims > 0").groupBy("presc_id")
+    shares = known.agg(Summarizer.mean(F.col("drug_vector"), F.col("claims")).alias("drug_shares"))
+    size = rows.schema["drug_vector"].metadata["ml_attr"]["num_attrs"]
+    nothing = array_to_vector(F.array_repeat(F.lit(0.0), size))
+    return totals.join(shares, "presc_id", "left").select(
         "presc_id",
         "rows",
         F.col("total_trx").cast("bigint").alias("total_trx"),
         F.log1p("total_trx").alias("log_trx"),
         F.log1p("rows").alias("log_rows"),
-        *[(F.col(f"drug_bucket_{b}") / total).alias(f"drug_share_{b}") for b in range(buckets)],
+        F.coalesce("drug_shares", nothing).alias("drug_shares"),
     )
 
 
-def prescriber_peer_groups(clean: DataFrame, k: int = 8, buckets: int = 32, seed: int = 11) -> DataFrame:
+def prescriber_peer_groups(clean: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 1000) -> DataFrame:
     """Assign each prescriber to one of ``k`` peer groups by drug mix and claim volume.
 
-    K-means runs until no centre moves (tolerance 0) or 100 iterations: the groups are refined
-    until they stop changing. Output: presc_id, peer_group, rows, total_trx.
+    K-means runs until no centre moves; if ``max_iter`` rounds do not suffice, that is an error.
+    Output: presc_id, peer_group, rows, total_trx.
     """
-    profiles = prescriber_profiles(clean, buckets)
-    inputs = ["log_trx", "log_rows", *[f"drug_share_{b}" for b in range(buckets)]]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="features", predictionCol="peer_group", k=k, seed=seed, maxIter=100, tol=0.0)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
+    profiles = stored(prescriber_profiles(clean), "profiles")
+    assembler = VectorAssembler(inputCols=["log_trx", "log_rows"], outputCol="volume")
+    scaler = StandardScaler(inputCol="volume", outputCol="scaled_volume", withMean=True, withStd=True)
+    features = VectorAssembler(inputCols=["scaled_volume", "drug_shares"], outputCol="features")
+    kmeans = KMeans(featuresCol="features", predictionCol="peer_group", k=k, seed=seed, maxIter=max_iter, tol=0.0)
+    model = Pipeline(stages=[assembler, scaler, features, kmeans]).fit(profiles)
+    require_settled(model.stages[-1].summary.numIter, max_iter, "peer grouping")
     return model.transform(profiles).select(
         "presc_id", F.col("peer_group").cast("int").alias("peer_group"), "rows", "total_trx"
     )

@@ -1,15 +1,11 @@
 """Dense ranking and top-k per group.
 
-Two plans, chosen by what is being ranked:
+Two plans, chosen by what is asked:
 
-* ``dense_rank_desc`` ranks raw rows. A dense rank depends only on the distinct values inside a
-  group, not on how many rows share them, so it ranks the distinct (group, value) pairs - a
-  table bounded by the value domain, built with a map-side combined aggregate - and attaches
-  the rank to the rows with a join. No step moves all rows of a large group into one task,
-  which a window over the rows themselves would do for a state holding a third of the data.
-* ``dense_rank_window`` ranks an aggregate that already has one row per (group, item), such as
-  claims per state and drug. A group then holds at most one row per item, so a window is safe;
-  with ``k`` Spark limits each group before and after the shuffle.
+* ``dense_rank_window`` keeps the first ``k`` ranks. Spark limits each group in every task before
+  the shuffle, so no group of raw rows is gathered whole.
+* ``dense_rank_desc`` ranks every row. A dense rank depends only on the distinct values of a
+  group, so it ranks those, stores the small rank table and joins it to the rows.
 """
 
 from __future__ import annotations
@@ -17,46 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, null_safe_keys
+from rxflow.operators.joins import null_safe_keys
+from rxflow.sinks import stored
 
 
-def value_ranks(
-    df: DataFrame, partition: list[str], order: str, rank_col: str, k: int | None = None
-) -> DataFrame:
-    """Distinct (partition..., order) values with their dense rank, highest value first.
-
-    NULL values rank after every known value and share one rank. With ``k`` only ranks up to
-    ``k`` are kept; Spark then plans the window with a group limit.
-    """
-    values = df.select(*partition, order).distinct()
+def value_ranks(df: DataFrame, partition: list[str], order: str, rank_col: str) -> DataFrame:
+    """Distinct (partition..., order) values with their dense rank, highest value first, NULL last."""
     spec = Window.partitionBy(*partition).orderBy(F.col(order).desc_nulls_last())
-    ranked = values.withColumn(rank_col, F.dense_rank().over(spec))
-    if k is not None:
-        ranked = ranked.where(F.col(rank_col) <= k)
-    return ranked
+    return df.select(*partition, order).distinct().withColumn(rank_col, F.dense_rank().over(spec))
 
 
-def dense_rank_desc(
-    df: DataFrame,
-    partition: list[str],
-    order: str,
-    rank_col: str,
-    k: int | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def dense_rank_desc(df: DataFrame, partition: list[str], order: str, rank_col: str) -> DataFrame:
     """Every row of ``df`` with the dense rank of ``order`` (descending) within ``partition``.
 
-    Equal values share a rank, ranks have no gaps, NULL ranks last. With ``k`` only rows whose
-    rank is at most ``k`` are returned, so ties can give more than ``k`` rows. Partition values
-    are compared exactly and NULL forms its own group, as in a window.
-
-    The rank table is broadcast when it is proven small (always the case with ``k``: at most
-    ``k`` rows per group); otherwise the join shuffles on the group and value.
+    Equal values share a rank, ranks have no gaps, NULL ranks last. Partition values are compared
+    exactly and NULL forms its own group, as in a window. The rank table is stored first, so Spark
+    chooses the join by its real size.
     """
-    ranked = value_ranks(df, partition, order, rank_col, k)
     keys = [*partition, order]
-    renamed = ranked.select(*[F.col(c).alias(f"__rank_{c}") for c in keys], rank_col)
-    table = broadcast_if_small(renamed, max_broadcast_rows)
+    ranked = value_ranks(df, partition, order, rank_col)
+    table = stored(ranked.select(*[F.col(c).alias(f"__rank_{c}") for c in keys], rank_col), "ranks")
     condition = null_safe_keys(df, table, [(c, f"__rank_{c}") for c in keys])
     return df.join(table, condition, "inner").drop(*[f"__rank_{c}" for c in keys])
 
@@ -64,7 +40,7 @@ def dense_rank_desc(
 def dense_rank_window(
     df: DataFrame, partition: list[str], order: str, rank_col: str, k: int | None = None
 ) -> DataFrame:
-    """Rows of an aggregate with the dense rank of ``order`` (descending, NULL last) per group.
+    """Rows with the dense rank of ``order`` (descending, NULL last) per group.
 
     With ``k`` only ranks up to ``k`` are kept (ties can give more rows); the comparison with a
     literal lets Spark plan a group limit on both sides of the shuffle.

@@ -14,9 +14,9 @@ Steps and why they are shaped this way:
    published copies, so nothing upstream is computed twice.
 5. Publish the city report, the top-prescribers report, the stage audit and the quarantine.
 
-Every output is published as a new committed version (see ``rxflow.sinks``): a rerun replaces
-earlier outputs atomically and a stopped run leaves nothing a reader would take as complete.
-Work tables written by the run are removed once the run has published everything.
+Every output location holds one version (see ``rxflow.sinks``): a rerun replaces earlier outputs
+and a stopped run leaves nothing a reader would take as complete. Work tables written by the run
+are removed when it ends, also if it fails.
 """
 
 from __future__ import annotations
@@ -66,8 +66,25 @@ def run_prescriber_reports(
 ) -> DataFrame:
     """Run the whole job into ``root``; returns one row per output with its row count."""
     run_id = run_id or sinks.new_run_id()
-    work = f"{root.rstrip('/')}/_work/{sinks.VERSION_PREFIX}{run_id}"
+    work = f"{root.rstrip('/')}/_work/{run_id}"
 
+    try:
+        return _run_in(spark, listing, parquet_fact, csv_lines, city, root, run_id, work)
+    finally:
+        sinks.remove_own_folder(spark, work)
+
+
+def _run_in(
+    spark: SparkSession,
+    listing: DataFrame,
+    parquet_fact: DataFrame,
+    csv_lines: DataFrame,
+    city: DataFrame,
+    root: str,
+    run_id: str,
+    work: str,
+) -> DataFrame:
+    """The steps of ``run_prescriber_reports``, with their work tables in folder ``work``."""
     staging.require_data_in_every_folder(listing)
     csv_files = staging.choose_data_files(listing).where(F.col("format") == "csv").select("file_name").distinct()
     staged_lines = csv_lines.join(csv_files, "file_name", "left_semi")
@@ -99,9 +116,8 @@ def run_prescriber_reports(
     ).select("file_name", "line_no", "line", F.col("status").alias("reason"))
     written["quarantine"] = sinks.publish(quarantine, root, "quarantine", run_id)
 
-    # Six counts over published outputs; taken before the run removes its own work tables.
+    # Six counts over published outputs; taken before the run's own work tables go.
     rows = output_counts(spark, written, "output").collect()
-    sinks.remove_own_folder(spark, work)
     return spark.createDataFrame(rows, "output string, row_count bigint")
 
 
@@ -116,9 +132,13 @@ def run_from_folders(
     schema, CSV with a header and text columns, population cast to a whole number. Then the job
     runs as ``run_prescriber_reports``.
     """
-    listing = staging.list_folder(spark, fact_folder).unionByName(staging.list_folder(spark, city_folder))
-    fact_files = staging.choose_data_files(staging.list_folder(spark, fact_folder)).collect()
-    city_files = staging.choose_data_files(staging.list_folder(spark, city_folder)).collect()
+    facts, cities = staging.list_folder(spark, fact_folder), staging.list_folder(spark, city_folder)
+    listing = facts.unionByName(cities)
+    staging.require_data_in_every_folder(listing)
+    fact_files = staging.choose_data_files(facts).collect()
+    city_files = staging.choose_data_files(cities).collect()
+    if not fact_files:
+        raise ValueError(f"no fact data file under {fact_folder}")
 
     parquet_paths = [f["path"] for f in fact_files if f["format"] == "parquet"]
     csv_paths = [f["path"] for f in fact_files if f["format"] == "csv"]

@@ -1,6 +1,6 @@
 """The claims reports, as functions of cleaned DataFrames.
 
-Every function here is lazy: it composes Spark operators and returns a DataFrame. Grouped
+Every function here is lazy but ``state_claim_rank``, which stores its small table of ranks. Grouped
 measures are computed before any join, so joins see one row per group, not one per fact row.
 """
 
@@ -95,7 +95,7 @@ def top_prescribers(clean: DataFrame, k: int = 5, lo: int = 20, hi: int = 50) ->
     appear several times. The rank is not output.
     """
     eligible = experience_filter(clean, lo, hi).select(*TOP_PRESCRIBERS_NAMES)
-    return dense_rank_desc(eligible, ["presc_state"], "trx_cnt", "__claim_rank", k).select(
+    return dense_rank_window(eligible, ["presc_state"], "trx_cnt", "__claim_rank", k).select(
         *TOP_PRESCRIBERS_NAMES
     )
 

@@ -21,6 +21,8 @@ SCALE_SETTINGS = {
 }
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# With more partitions the driver would keep too many map-output sizes; partitions grow instead.
+MOST_PARTITIONS = 20_000
 
 
 def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
@@ -28,7 +30,7 @@ def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
 
     Adaptive execution later merges partitions that turn out small, so erring high is cheap.
     """
-    return max(2 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return max(2 * cores, min(MOST_PARTITIONS, -(-input_bytes // TARGET_PARTITION_BYTES)))
 
 
 def apply_scale_settings(spark: SparkSession, input_bytes: int | None = None) -> None:

@@ -1,16 +1,12 @@
-"""Writing outputs so that a rerun replaces them atomically and a stopped run leaves no trace.
+"""Writing outputs so that a rerun replaces them and a stopped run leaves no trace.
 
-Each run writes every output into a new version folder, ``<root>/<output>/run=<run id>``.
-Spark's file committer moves task files into place only when the whole write succeeds and then
-writes the ``_SUCCESS`` marker; a version without that marker is an unfinished (stopped or
-failed) write. Readers take the newest committed version, so:
+Each output location is a plain table that holds exactly one version. A run writes a new version
+to a hidden folder beside it and moves it into place once the write has succeeded:
 
-* a reader never sees a half-written output as complete;
-* a rerun's outputs replace the previous ones the moment its write commits;
-* nothing is deleted: older versions stay for audit and can be removed by retention
-  housekeeping outside the job.
-
-Run ids sort by start time (UTC timestamp, then a random suffix against collisions).
+* a reader of the location never sees a half-written table, nor rows of two runs;
+* a rerun replaces the rows of earlier runs, finished or stopped;
+* versions of earlier runs are moved to a hidden folder, for retention outside the job to remove;
+  those that this process wrote itself, as a stream does with every batch, are removed.
 """
 
 from __future__ import annotations
@@ -21,10 +17,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "run="
-COMMIT_MARKER = "_SUCCESS"
+#: Hidden folders under an output root: versions being written, and versions replaced.
+STAGED, REPLACED = "_staged", "_replaced"
 
 _local_work_roots: dict[int, str] = {}
+#: Locations whose present version this process wrote.
+_written_here: set[str] = set()
 
 
 def new_run_id() -> str:
@@ -62,49 +60,62 @@ def hadoop_path(spark: SparkSession, path: str):
     return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def version_path(root: str, output: str, run_id: str) -> str:
-    """Folder of one version of an output."""
-    return f"{root.rstrip('/')}/{output}/{VERSION_PREFIX}{run_id}"
-
-
 def publish(df: DataFrame, root: str, output: str, run_id: str, file_format: str = "parquet") -> str:
-    """Write ``df`` as version ``run_id`` of ``output`` under ``root``; returns its folder.
+    """Make ``df`` the only version of ``output`` under ``root``; returns its location.
 
-    The write fails rather than touch an existing version. Parquet keeps NULL and the empty
-    string distinct and stores the schema with the data.
+    ``df`` may read the version it replaces. Parquet keeps NULL and the empty string distinct and
+    stores the schema with the data. If a run stops between the two moves, the location is absent
+    until the next run or ``restore`` fills it.
     """
-    target = version_path(root, output, run_id)
-    df.write.mode("errorifexists").format(file_format).save(target)
+    spark, root = df.sparkSession, root.rstrip("/")
+    staged, target = f"{root}/{STAGED}/{run_id}/{output}", f"{root}/{output}"
+    df.write.mode("errorifexists").format(file_format).save(staged)
+    replaced = f"{root}/{REPLACED}/{run_id}/{output}"
+    if move(spark, target, replaced) and target in _written_here:
+        remove_own_folder(spark, replaced)
+    if not move(spark, staged, target):
+        raise OSError(f"could not move {staged} to {target}")
+    _written_here.add(target)
+    spark.catalog.refreshByPath(target)
     return target
 
 
-def committed_versions(spark: SparkSession, root: str, output: str) -> list[str]:
-    """Run ids of the committed versions of ``output``, oldest first."""
-    folder, fs = hadoop_path(spark, f"{root.rstrip('/')}/{output}")
-    if not fs.exists(folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    runs = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
-                runs.append(name[len(VERSION_PREFIX) :])
-    return sorted(runs)
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder, making the folders above its target; False if there is none to move."""
+    old, fs = hadoop_path(spark, source)
+    new, _ = hadoop_path(spark, target)
+    if not fs.exists(old):
+        return False
+    fs.mkdirs(new.getParent())
+    return fs.rename(old, new)
 
 
-def latest_version(spark: SparkSession, root: str, output: str) -> str | None:
-    """Folder of the newest committed version of ``output``, or None when there is none."""
-    runs = committed_versions(spark, root, output)
-    return version_path(root, output, runs[-1]) if runs else None
+def restore(spark: SparkSession, root: str, output: str) -> bool:
+    """Put back the newest replaced version of an output that a stopped run left absent."""
+    root = root.rstrip("/")
+    target, fs = hadoop_path(spark, f"{root}/{output}")
+    kept, _ = hadoop_path(spark, f"{root}/{REPLACED}")
+    if fs.exists(target) or not fs.exists(kept):
+        return False
+    runs = sorted((status.getPath().getName() for status in fs.listStatus(kept)), reverse=True)
+    return any(move(spark, f"{root}/{REPLACED}/{run}/{output}", f"{root}/{output}") for run in runs)
 
 
 def read_output(spark: SparkSession, root: str, output: str, file_format: str = "parquet") -> DataFrame:
-    """The newest committed version of ``output``."""
-    folder = latest_version(spark, root, output)
-    if folder is None:
-        raise FileNotFoundError(f"no committed version of {output!r} under {root}")
-    return spark.read.format(file_format).load(folder)
+    """The present version of ``output``."""
+    restore(spark, root, output)
+    return spark.read.format(file_format).load(f"{root.rstrip('/')}/{output}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read back.
+
+    Several consumers then share one computation, and a lost executor costs a reread. The table
+    stays for as long as lazy results may need it and goes with the work folder.
+    """
+    folder = f"{work_root(df.sparkSession)}/rxflow-stored/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:

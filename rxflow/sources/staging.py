@@ -70,14 +70,16 @@ def load_files(
     """Read data files of one format into a DataFrame.
 
     Parquet is read with the raw fact schema when it holds the fact. CSV is read with a header
-    and, unless ``infer_schema`` asks for a sampling pass, the declared raw fact schema matched
-    to the header by name; a quoted field keeps its commas and an empty field is NULL. Any
+    and, unless ``infer_schema`` asks for a sampling pass, the declared raw fact schema, whose
+    names must equal the header's in order. Lines that do not fit the schema, such as a repeated
+    header, are left out; the quarantine reports them. A quoted field keeps its commas and an empty field is NULL. Any
     other format is an error that names it.
     """
     if file_format == "parquet":
         return spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
     if file_format == "csv":
         reader = spark.read.option("header", header).option("enforceSchema", False)
+        reader = reader.option("mode", "DROPMALFORMED").option("columnPruning", False)
         reader = reader.option("inferSchema", True) if infer_schema else reader.schema(RAW_FACT_SCHEMA)
         return reader.csv(paths)
     raise ValueError(f"unsupported file format {file_format!r}; expected 'csv' or 'parquet'")
@@ -110,14 +112,12 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(base).toString().rstrip("/")
     rows = []
     files = fs.listFiles(base, True)
     while files.hasNext():
         status = files.next()
         full = status.getPath().toString()
-        relative = full[len(prefix) + 1 :] if full.startswith(prefix + "/") else status.getPath().getName()
-        folder = relative.rsplit("/", 1)[0] if "/" in relative else ""
+        folder = full.rsplit("/", 1)[0]
         rows.append(
             (
                 full,

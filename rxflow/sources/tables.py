@@ -28,20 +28,3 @@ def read_parquet_as_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet with the schema stored in the files themselves."""
     return spark.read.parquet(path)
 
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scanned table over all task slots when the scan yields fewer partitions.
-
-    Meant for CPU-bound row work such as parsing text. A large table arrives in many file
-    splits and is returned as it is, with no shuffle. A small one stored as a single file (or a
-    few row groups) would be processed by one or two tasks, so it is redistributed round-robin
-    first; the shuffle is as small as the table. Aggregations do not need it: their map-side
-    partial aggregation is cheap and the shuffle after it is already parallel.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) cannot report partitions.
-        return df
-    return df.repartition(slots) if partitions < slots else df

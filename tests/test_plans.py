@@ -56,9 +56,9 @@ def test_imputation_uses_no_window_over_prescribers(spark):
     assert "Window" not in plan
 
 
-def test_top_prescribers_broadcasts_the_checked_rank_table(spark):
+def test_top_prescribers_limits_each_state_before_the_shuffle(spark):
     plan = plan_of(reports.top_prescribers(spark, data_dir("sf0.001")))
-    assert "BroadcastHashJoin" in plan
+    assert plan.count("WindowGroupLimit") == 2
 
 
 @pytest.mark.parametrize(

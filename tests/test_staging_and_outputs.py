@@ -62,16 +62,33 @@ def test_csv_file_round_trip(spark, tmp_path):
     assert back.where("npi IS NULL").count() == raw.where("npi IS NULL").count()
 
 
-def test_versions_commit_and_replace(spark, tmp_path):
+def test_a_location_holds_one_version(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "out")
-    first = spark.range(3)
-    sinks.publish(first, root, "t", "20200101T000000000000Z-a")
-    # A stopped write: a version folder without its commit marker.
-    os.makedirs(os.path.join(root, "t", "run=20300101T000000000000Z-z", "_temporary"))
+    sinks.publish(spark.range(3), root, "t", "a")
+    # A run that was stopped while it wrote leaves only its hidden folder.
+    os.makedirs(os.path.join(root, sinks.STAGED, "b", "t", "_temporary"))
+    assert spark.read.parquet(f"{root}/t").count() == 3
+    sinks.publish(spark.read.parquet(f"{root}/t").union(spark.range(2).toDF("id")), root, "t", "c")
+    assert spark.read.parquet(f"{root}/t").count() == 5
+    assert not os.path.exists(os.path.join(root, sinks.REPLACED, "c", "t"))  # written by this process
+    monkeypatch.setattr(sinks, "_written_here", set())
+    sinks.publish(spark.range(7), root, "t", "d")
+    assert spark.read.parquet(f"{root}/{sinks.REPLACED}/d/t").count() == 5
+
+
+def test_an_output_lost_between_two_moves_is_restored(spark, tmp_path):
+    root = str(tmp_path / "out")
+    sinks.publish(spark.range(3), root, "t", "a")
+    sinks.move(spark, f"{root}/t", f"{root}/{sinks.REPLACED}/b/t")  # the run stopped here
     assert sinks.read_output(spark, root, "t").count() == 3
-    sinks.publish(spark.range(5), root, "t", "20210101T000000000000Z-b")
-    assert sinks.read_output(spark, root, "t").count() == 5
-    assert sinks.committed_versions(spark, root, "t") == ["20200101T000000000000Z-a", "20210101T000000000000Z-b"]
+
+
+def test_a_fact_folder_without_data_is_an_error(spark, tmp_path):
+    (tmp_path / "fact").mkdir()
+    (tmp_path / "fact" / "notes.txt").write_text("no data")
+    read_table(spark, data_dir("sf0.001"), "city_dim").write.parquet(str(tmp_path / "city"))
+    with pytest.raises(ValueError, match="without a data file"):
+        report_job.run_from_folders(spark, str(tmp_path / "fact"), str(tmp_path / "city"), str(tmp_path / "out"))
 
 
 def test_write_reports_keeps_null_and_empty_string(spark, tmp_path):
@@ -102,7 +119,7 @@ def test_whole_job_twice_gives_same_counts(spark, tmp_path):
     assert first == second
     want = sorted(duck_over(folder).execute(outputs.RUN_PRESCRIBER_REPORTS_SQL).fetchall())
     assert first == want
-    assert len(sinks.committed_versions(spark, root, "city_report")) == 2
+    assert spark.read.parquet(f"{root}/city_report").count() == dict(first)["city_report"]
     assert not os.listdir(os.path.join(root, "_work"))
 
 
@@ -110,7 +127,7 @@ def test_shuffle_partitions_follow_input_size():
     from rxflow.session import shuffle_partitions_for
 
     assert shuffle_partitions_for(0, 8) == 16
-    assert shuffle_partitions_for(100 * 1024**4, 8) == 409600
+    assert shuffle_partitions_for(100 * 1024**4, 8) == 20_000
 
 
 def test_whole_job_on_delivered_folders(spark, tmp_path):
