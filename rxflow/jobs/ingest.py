@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.schemas import RAW_FACT_COLUMNS, RAW_FACT_HEADER, RAW_FACT_NAMES
+from rxflow.schemas import CITY_DIM_COLUMNS, CITY_DIM_NAMES, RAW_FACT_COLUMNS, RAW_FACT_HEADER, RAW_FACT_NAMES
 from rxflow.sources import csv_lines, read_table, staging
 
 
@@ -188,3 +188,31 @@ def load_staging_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = staging_listing(spark, data_dir)
     staging.require_data_in_every_folder(listing)
     return staging.load_staging_fact(read_table(spark, data_dir, "presc_fact"), fact_lines(spark, data_dir), listing)
+
+
+_CITY_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_CITY_TEXT = f"""list_transform(regexp_extract_all(clean || ',', '({_CITY_FIELD}),', 1),
+    lambda x: nullif(CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END, ''))"""
+_CITY_NUMBERS = {"bigint": "^[+-]?[0-9]+$", "double": "^[+-]?[0-9]+(\\.[0-9]*)?$"}
+_CITY_VALUES = {
+    name: f"f[{i}]" if kind == "string" else f"CASE WHEN regexp_matches(f[{i}], '{_CITY_NUMBERS[kind]}') THEN TRY_CAST(f[{i}] AS {kind}) END"
+    for i, (name, kind) in enumerate(CITY_DIM_COLUMNS, 1)
+}
+LOAD_CITY_CSV_SQL = f"""
+WITH cleaned AS (
+    SELECT file_name, line_no, regexp_replace(regexp_replace(line, '^\ufeff', ''), '\\r$', '') AS clean
+    FROM city_csv_lines
+), split AS (
+    SELECT file_name, line_no, {_CITY_TEXT} AS f FROM cleaned
+    WHERE regexp_full_match(clean, '(?:{_CITY_FIELD})(?:,(?:{_CITY_FIELD})){{{len(CITY_DIM_NAMES) - 1}}}')
+      AND replace(clean, '"', '') <> '{",".join(CITY_DIM_NAMES)}'
+)
+SELECT file_name, line_no, {", ".join(f"{value} AS {name}" for name, value in _CITY_VALUES.items())}
+FROM split WHERE {" AND ".join(f"(f[{i}] IS NULL OR {_CITY_VALUES[n]} IS NOT NULL)" for i, (n, k) in enumerate(CITY_DIM_COLUMNS, 1) if k != "string")}
+"""
+
+
+def load_city_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city dimension from its CSV delivery, typed, with file name and line number."""
+    lines = read_table(spark, data_dir, "city_csv_lines")
+    return csv_lines.accepted_rows(csv_lines.parse_lines(lines, CITY_DIM_COLUMNS), CITY_DIM_NAMES)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rxflow import sinks
 from rxflow.operators import cleaning
 from rxflow.plans import quality, reports
-from rxflow.schemas import RAW_FACT_NAMES, RAW_FACT_SCHEMA
+from rxflow.schemas import CITY_DIM_COLUMNS, CITY_DIM_NAMES, CITY_DIM_SCHEMA, RAW_FACT_NAMES, RAW_FACT_SCHEMA
 from rxflow.sources import csv_lines as lines_parser
 from rxflow.sources import staging
 
@@ -128,9 +128,9 @@ def run_from_folders(
 
     Both folders are listed (file metadata only). The fact is every Parquet data file under
     ``fact_folder`` (read with the declared raw schema) plus the lines of every CSV data file
-    there; the city dimension is every data file under ``city_folder``: Parquet with its own
-    schema, CSV with a header and text columns, population cast to a whole number. Then the job
-    runs as ``run_prescriber_reports``.
+    there; the city dimension is every data file under ``city_folder``, Parquet or CSV lines, with
+    its declared types. Rejected city lines go to the output ``city_quarantine``. Then the job runs
+    as ``run_prescriber_reports``.
     """
     facts, cities = staging.list_folder(spark, fact_folder), staging.list_folder(spark, city_folder)
     listing = facts.unionByName(cities)
@@ -148,17 +148,14 @@ def run_from_folders(
         parquet_fact = spark.createDataFrame([], RAW_FACT_SCHEMA)
     csv_lines = staging.read_csv_lines(spark, csv_paths)
 
-    parts = []
-    for kind in ("parquet", "csv"):
-        paths = [f["path"] for f in city_files if f["format"] == kind]
-        if not paths:
-            continue
-        frame = spark.read.parquet(*paths) if kind == "parquet" else spark.read.option("header", True).csv(paths)
-        parts.append(frame)
-    if not parts:
+    if not city_files:
         raise ValueError(f"no city dimension data file under {city_folder}")
-    city = parts[0]
-    for part in parts[1:]:
-        city = city.unionByName(part, allowMissingColumns=True)
-    city = city.withColumn("population", F.col("population").try_cast("bigint"))
+    city_lines = staging.read_csv_lines(spark, [f["path"] for f in city_files if f["format"] == "csv"])
+    parsed_city = lines_parser.parse_lines(city_lines, CITY_DIM_COLUMNS)
+    city = lines_parser.accepted_rows(parsed_city, CITY_DIM_NAMES).select(*CITY_DIM_NAMES)
+    rejected = lines_parser.quarantined_lines(parsed_city)
+    if parquet_city := [f["path"] for f in city_files if f["format"] == "parquet"]:
+        city = city.unionByName(spark.read.schema(CITY_DIM_SCHEMA).parquet(*parquet_city))
+    run_id = run_id or sinks.new_run_id()
+    sinks.publish(rejected, root, "city_quarantine", run_id)
     return run_prescriber_reports(spark, listing, parquet_fact, csv_lines, city, root, run_id)

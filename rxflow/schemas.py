@@ -78,6 +78,7 @@ CITY_DIM_COLUMNS: list[tuple[str, str]] = [
     ("id", "bigint"),
 ]
 CITY_DIM_SCHEMA = struct(CITY_DIM_COLUMNS)
+CITY_DIM_NAMES = [name for name, _ in CITY_DIM_COLUMNS]
 
 CSV_LINES_COLUMNS: list[tuple[str, str]] = [
     ("file_name", "string"),
@@ -99,6 +100,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "presc_fact": RAW_FACT_SCHEMA,
     "city_dim": CITY_DIM_SCHEMA,
     "fact_csv_lines": CSV_LINES_SCHEMA,
+    "city_csv_lines": CSV_LINES_SCHEMA,
     "staging_files": STAGING_FILES_SCHEMA,
 }
 

@@ -22,15 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.schemas import RAW_FACT_COLUMNS, RAW_FACT_HEADER, RAW_FACT_NAMES
+from rxflow.schemas import RAW_FACT_COLUMNS, RAW_FACT_NAMES
 
 FIELD_COUNT = len(RAW_FACT_COLUMNS)
 
 # One CSV field: a quoted field (doubled quotes inside) or a run without commas and quotes.
 # Possessive quantifiers keep Java's matcher from backtracking or recursing per character.
 _FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
-# A whole line of exactly FIELD_COUNT fields.
-WELL_FORMED_LINE = f"^(?:{_FIELD})(?:,(?:{_FIELD})){{{FIELD_COUNT - 1}}}\\z"
 # One field followed by its separating comma; applied to the line with a comma appended.
 FIELD_WITH_COMMA = f"({_FIELD}),"
 
@@ -47,6 +45,14 @@ STATUS_HEADER = "header"
 STATUS_BLANK = "blank"
 
 
+def well_formed_line(fields: int) -> str:
+    """Pattern of a whole line of exactly so many fields."""
+    return f"^(?:{_FIELD})(?:,(?:{_FIELD})){{{fields - 1}}}\\z"
+
+
+WELL_FORMED_LINE = well_formed_line(FIELD_COUNT)
+
+
 def strip_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
     return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}|\\r\\z", "")
@@ -70,17 +76,19 @@ def typed_value(text: Column, kind: str) -> Column:
     return text
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Classify each line and split well-formed ones into field texts ``__t0`` .. ``__t21``.
+def split_fields(lines: DataFrame, names: list[str] = RAW_FACT_NAMES) -> DataFrame:
+    """Classify each line and split well-formed ones into field texts ``__t0``, ``__t1``, ...
 
-    Adds ``status`` (header, blank, malformed, or ``None`` for a well-formed data line).
+    Adds ``status`` (header, blank, malformed, or ``None`` for a well-formed data line). The
+    header is the names in order, all quoted or none.
     """
     cleaned = lines.select(*lines.columns, strip_line(F.col("line")).alias("__clean"))
     clean = F.col("__clean")
+    headers = [",".join(names), ",".join(f'"{name}"' for name in names)]
     status = (
         F.when(clean == F.lit(""), F.lit(STATUS_BLANK))
-        .when(clean == F.lit(RAW_FACT_HEADER), F.lit(STATUS_HEADER))
-        .when(~clean.rlike(WELL_FORMED_LINE), F.lit(STATUS_MALFORMED))
+        .when(clean.isin(headers), F.lit(STATUS_HEADER))
+        .when(~clean.rlike(well_formed_line(len(names))), F.lit(STATUS_MALFORMED))
     )
     classified = cleaned.select(*lines.columns, "__clean", status.alias("status"))
     fields = F.when(
@@ -88,26 +96,29 @@ def split_fields(lines: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.concat(clean, F.lit(",")), F.lit(FIELD_WITH_COMMA), 1),
     )
     split = classified.select(*lines.columns, "status", fields.alias("__fields"))
-    texts = [unquote(F.col("__fields")[i]).alias(f"__t{i}") for i in range(FIELD_COUNT)]
+    texts = [unquote(F.col("__fields")[i]).alias(f"__t{i}") for i in range(len(names))]
     return split.select(*lines.columns, "status", *texts)
 
 
-def parse_fact_lines(lines: DataFrame) -> DataFrame:
-    """Every input line with its ``status`` and, for accepted lines, the 22 typed columns."""
-    split = split_fields(lines)
-    texts = [F.col(f"__t{i}") for i in range(FIELD_COUNT)]
-    values = [typed_value(texts[i], kind).alias(name) for i, (name, kind) in enumerate(RAW_FACT_COLUMNS)]
-    typed = split.select(*lines.columns, "status", *texts, *values)
-    invalid = None
-    for i, (name, kind) in enumerate(RAW_FACT_COLUMNS):
-        if kind == "string":
-            continue
-        test = F.col(f"__t{i}").isNotNull() & F.col(name).isNull()
-        invalid = test if invalid is None else invalid | test
+def parse_lines(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Every input line with its ``status`` and, for accepted lines, the typed ``columns``."""
+    names = [name for name, _ in columns]
+    texts = [F.col(f"__t{i}") for i in range(len(columns))]
+    values = [typed_value(texts[i], kind).alias(name) for i, (name, kind) in enumerate(columns)]
+    typed = split_fields(lines, names).select(*lines.columns, "status", *texts, *values)
+    invalid = F.lit(False)
+    for i, (name, kind) in enumerate(columns):
+        if kind != "string":
+            invalid = invalid | (texts[i].isNotNull() & F.col(name).isNull())
     final_status = F.coalesce(
         F.col("status"), F.when(invalid, F.lit(STATUS_BAD_VALUE)).otherwise(F.lit(STATUS_ACCEPTED))
     )
-    return typed.select(*lines.columns, final_status.alias("status"), *RAW_FACT_NAMES)
+    return typed.select(*lines.columns, final_status.alias("status"), *names)
+
+
+def parse_fact_lines(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` with the columns of the raw fact."""
+    return parse_lines(lines, RAW_FACT_COLUMNS)
 
 
 def rows_with_status(parsed: DataFrame, statuses: list[str], columns: list[Column | str]) -> DataFrame:
@@ -124,9 +135,9 @@ def rows_with_status(parsed: DataFrame, statuses: list[str], columns: list[Colum
     return parsed.select(F.inline(F.when(chosen, F.array(F.struct(*picked)))))
 
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """Accepted lines as raw fact rows, keeping their file name and line number."""
-    return rows_with_status(parsed, [STATUS_ACCEPTED], ["file_name", "line_no", *RAW_FACT_NAMES])
+def accepted_rows(parsed: DataFrame, names: list[str] = RAW_FACT_NAMES) -> DataFrame:
+    """Accepted lines as typed rows, keeping their file name and line number."""
+    return rows_with_status(parsed, [STATUS_ACCEPTED], ["file_name", "line_no", *names])
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.schemas import CSV_LINES_SCHEMA, RAW_FACT_NAMES, RAW_FACT_SCHEMA, STAGING_FILES_SCHEMA
-from rxflow.sources.csv_lines import accepted_rows, parse_fact_lines
+from rxflow.schemas import CSV_LINES_SCHEMA, RAW_FACT_COLUMNS, RAW_FACT_NAMES, STAGING_FILES_SCHEMA
+from rxflow.sources.csv_lines import accepted_rows, parse_fact_lines, parse_lines
 
 # Name suffixes of data files and the format each one selects; matching is case-sensitive.
 DATA_FORMATS = {".csv": "csv", ".parquet": "parquet"}
@@ -64,24 +64,23 @@ def load_files(
     spark: SparkSession,
     paths: str | list[str],
     file_format: str,
-    header: bool = True,
-    infer_schema: bool = False,
+    columns: list[tuple[str, str]] = RAW_FACT_COLUMNS,
 ) -> DataFrame:
-    """Read data files of one format into a DataFrame.
+    """Read data files of one format into a DataFrame with the declared ``columns``.
 
-    Parquet is read with the raw fact schema when it holds the fact. CSV is read with a header
-    and, unless ``infer_schema`` asks for a sampling pass, the declared raw fact schema, whose
-    names must equal the header's in order. Lines that do not fit the schema, such as a repeated
-    header, are left out; the quarantine reports them. A quoted field keeps its commas and an empty field is NULL. Any
-    other format is an error that names it.
+    Parquet is read with the schema in its files. CSV is read by lines: headers and blank lines
+    are skipped, and lines that do not fit the columns are left out, as the quarantine reports
+    them. A quoted field keeps its commas and an empty field is NULL. Any other format is an
+    error that names it.
     """
     if file_format == "parquet":
         return spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
     if file_format == "csv":
-        reader = spark.read.option("header", header).option("enforceSchema", False)
-        reader = reader.option("mode", "DROPMALFORMED").option("columnPruning", False)
-        reader = reader.option("inferSchema", True) if infer_schema else reader.schema(RAW_FACT_SCHEMA)
-        return reader.csv(paths)
+        names = [name for name, _ in columns]
+        text = spark.read.option("lineSep", "\n").text(paths)
+        nowhere = [F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no")]
+        lines = text.select(*nowhere, F.col("value").alias("line"))
+        return accepted_rows(parse_lines(lines, columns), names).select(*names)
     raise ValueError(f"unsupported file format {file_format!r}; expected 'csv' or 'parquet'")
 
 

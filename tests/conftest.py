@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["presc_fact", "city_dim", "fact_csv_lines", "staging_files"]
+TABLES = ["presc_fact", "city_dim", "fact_csv_lines", "city_csv_lines", "staging_files"]
 
 
 def data_root() -> str:

@@ -161,3 +161,23 @@ def test_csv_lines_read_back_with_numbers(spark, tmp_path):
     path.write_text("h\r\na,b\r\n\r\nlast", encoding="utf-8", newline="")
     rows = sorted(tuple(r) for r in staging.read_csv_lines(spark, [str(path)]).collect())
     assert rows == [("d.csv", 1, "h\r"), ("d.csv", 2, "a,b\r"), ("d.csv", 3, "\r"), ("d.csv", 4, "last")]
+
+
+def test_the_command_writes_reports_from_csv_deliveries(spark, tmp_path):
+    from rxflow import submit
+    from rxflow.plans import reports
+    from rxflow.operators import cleaning
+
+    folder = data_dir("sf0.001")
+    read_table(spark, folder, "presc_fact").write.parquet(str(tmp_path / "fact"))
+    lines = read_table(spark, folder, "city_csv_lines").orderBy("line_no").collect()
+    (tmp_path / "city").mkdir()
+    (tmp_path / "city" / "city.csv").write_text("\n".join(row["line"] for row in lines) + "\n", encoding="utf-8", newline="")
+    arguments = [str(tmp_path / "fact"), str(tmp_path / "city"), str(tmp_path / "out")]
+    assert submit.main(arguments) == 0 and submit.main(arguments) == 0  # a rerun replaces the reports
+    cities = cleaning.clean_city(ingest.load_city_csv(spark, folder))
+    want = reports.city_report(cities, cleaning.clean_fact(read_table(spark, folder, "presc_fact")))
+    got = spark.read.parquet(str(tmp_path / "out" / "city_report"))
+    assert got.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(str(tmp_path / "out" / "city_quarantine")).count() > 0
+    assert submit.main([str(tmp_path / "none"), *arguments[1:]]) == 1
