@@ -40,7 +40,7 @@ def test_scores_and_counts_equal_the_plain_definition(spark, corpus, documents):
     for row, plain in zip(sorted(found, key=key), sorted(expected, key=key)):
         assert (row.doc_id, row.n_tokens, row.n_known, row.train_tokens) == (
             plain["doc_id"], plain["n_tokens"], plain["n_known"], size,
-        )
+        )
         assert row.base_score == pytest.approx(plain["base"]) and -math.inf < row.score < 0
 
 
