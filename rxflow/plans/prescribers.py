@@ -25,7 +25,7 @@ def prescriber_directory(raw: DataFrame) -> DataFrame:
         ).alias("place"),
         F.col("specialty_description").alias("spclt"),
         parse_years(F.col("year_exp")).alias("years"),
-    ).agg(F.count(F.lit(1)).alias("votes"))
+    ).agg(F.count(F.lit(1)).alias("votes"))
 
     def agreed(value: str) -> DataFrame:
         counted = votes.where(F.col(value).isNotNull()).groupBy("presc_id", value).agg(F.sum("votes").alias("n"))
