@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rxflow.sinks import work_root
 
+#: A key is frequent if it has at least one part in so many of all rows; so no more can be frequent.
+FREQUENT_KEYS = 1000
+
 #: Characters that separate words: space, tab, newline, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -48,3 +51,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = new_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def frequent_keys(rows: DataFrame, key: str) -> list:
+    """Values of ``key`` that hold at least one part in FREQUENT_KEYS of all rows; nulls aside."""
+    counts = stored(rows.groupBy(key).agg(F.count("*").alias("_rows")), "key-counts")
+    total = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    often = counts.where((F.col("_rows") * FREQUENT_KEYS >= total) & F.col(key).isNotNull())
+    return [row[key] for row in often.select(key).collect()]
+
+
+def join_by_key(rows: DataFrame, table: DataFrame, key: str, frequent: list, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``table``, which has one row at most for each value of ``key``.
+
+    Rows with one of the ``frequent`` keys stay where they are, and those keys' few rows of
+    ``table`` are sent to them. Only the others are shuffled, so no task gets a large group.
+    """
+    if not frequent:
+        return rows.join(table, key, how)
+    often = F.coalesce(F.col(key).isin(frequent), F.lit(False))
+    near = rows.where(often).join(F.broadcast(table.where(often)), key, how)
+    return near.unionByName(rows.where(~often).join(table.where(~often), key, how))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.llm.corpus import SPACES, stored
+from rxflow.llm.corpus import SPACES, frequent_keys, join_by_key, stored
 
 #: Transformed counts, and the least spread each is given, so that a count which is nearly
 #: always zero does not reject every text where it is not.
@@ -111,13 +111,14 @@ def squared_distance() -> Column:
     return sum((z * z for z in solved[1:]), solved[0] * solved[0])
 
 
-def robust_groups(rows: DataFrame, group: str) -> DataFrame:
+def robust_groups(rows: DataFrame, group: str, large: list) -> DataFrame:
     """Centre ``m<i>`` and Cholesky factor ``l<i><j>`` of each group with enough rows.
 
     Starts from medians and median deviations, then repeats the concentration step: keep the
     nearest CORE_SHARE of each group and take their mean and covariance. The determinant falls
     with each step; the loop ends when no group's falls by a hundredth any more. All sums are
-    combined before they are shuffled, so one large group is no burden.
+    combined before they are shuffled, and the rows of the ``large`` groups are joined where they
+    lie, so one large group is no burden.
     """
 
     def spread(i: int, j: int, value: Column) -> Column:
@@ -127,7 +128,7 @@ def robust_groups(rows: DataFrame, group: str) -> DataFrame:
         F.count("*").alias("rows"), *(F.percentile_approx(name, 0.5, 1000).alias(f"m{i}") for i, name in enumerate(_NAMES))
     )
     medians = medians.where(F.col("rows") >= LEAST_ROWS).drop("rows")
-    deviations = rows.join(medians, group).groupBy(group).agg(
+    deviations = join_by_key(rows, medians, group, large).groupBy(group).agg(
         *(F.percentile_approx(F.abs(F.col(name) - F.col(f"m{i}")), 0.5, 1000).alias(f"d{i}") for i, name in enumerate(_NAMES))
     )
     diagonal = {
@@ -138,9 +139,9 @@ def robust_groups(rows: DataFrame, group: str) -> DataFrame:
     estimate = medians.join(deviations, group).withColumns(diagonal).drop(*(f"d{i}" for i in range(_SIZE)))
     estimate = stored(factored(estimate).withColumn("size", F.lit(None).cast("double")), "robust-start")
     while True:
-        near = rows.join(estimate, group).select(group, *_NAMES, squared_distance().alias("_distance"))
+        near = join_by_key(rows, estimate, group, large).select(group, *_NAMES, squared_distance().alias("_distance"))
         cut = near.groupBy(group).agg(F.percentile_approx("_distance", CORE_SHARE, 1000).alias("_cut"))
-        core = near.join(cut, group).where("_distance <= _cut")
+        core = join_by_key(near, cut, group, large).where("_distance <= _cut")
         moments = core.groupBy(group).agg(
             *(F.avg(name).alias(f"m{i}") for i, name in enumerate(_NAMES)),
             *(
@@ -170,7 +171,8 @@ def judged(documents: DataFrame, groups: list[str]) -> DataFrame:
     counts = transformed(text_counts(documents.withColumn("_group", key).drop(*groups)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(counts.withColumn("base_failed", failed), "text-counts")
-    robust = robust_groups(rows.where("not base_failed").select("_group", *_NAMES), "_group")
+    large = frequent_keys(rows, "_group")
+    robust = robust_groups(rows.where("not base_failed").select("_group", *_NAMES), "_group", large)
     inside = F.coalesce(squared_distance() <= FARTHEST, F.lit(True))
-    verdict = rows.join(robust, "_group", "left").withColumn("distance", squared_distance())
+    verdict = join_by_key(rows, robust, "_group", large, "left").withColumn("distance", squared_distance())
     return verdict.withColumn("kept", ~F.col("base_failed") & inside).drop("_group", *_NAMES, *robust.columns)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.llm.corpus import stored, texts
+from rxflow.llm.corpus import frequent_keys, join_by_key, stored, texts
 
 #: Generator polynomial of the binary Golay code of length 23: a perfect code of radius 3.
 GOLAY, LENGTH, RADIUS = 0b101011100011, 23, 3
@@ -212,6 +212,6 @@ def near_duplicates(
     roots = components(links).withColumnRenamed("node", "fingerprint")
     named = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marked.join(named.join(least, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    groups = stored(named.join(least, "root").select("fingerprint", "component_id"), "groups")
+    found = join_by_key(marked, groups, "fingerprint", frequent_keys(marked, "fingerprint"))
+    return found.select("doc_id", "fingerprint", "component_id")

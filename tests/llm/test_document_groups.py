@@ -141,3 +141,15 @@ def test_without_both_classes_nothing_is_rejected(spark):
 @pytest.mark.parametrize("query", [queries.simhash_near_duplicates, queries.hilbert_shards, queries.quality_classifier])
 def test_an_empty_table_gives_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).count() == 0
+
+
+def test_frequent_keys_join_like_others(spark):
+    from rxflow.llm.corpus import frequent_keys, join_by_key
+
+    rows = spark.createDataFrame([("a", i) for i in range(3000)] + [("b", 1), (None, 2), ("c", 3)], "key string, n long")
+    table = spark.createDataFrame([("a", 1), ("b", 2)], "key string, value long")
+    frequent = frequent_keys(rows, "key")
+    assert frequent == ["a"]
+    for how in ("inner", "left"):
+        got, want = join_by_key(rows, table, "key", frequent, how), rows.join(table, "key", how)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
