@@ -75,8 +75,11 @@ def require_settled(iterations: int, limit: int, what: str) -> None:
         raise RuntimeError(f"{what} has not settled after {limit} iterations")
 
 
-def predict_claim_counts(model, rows: DataFrame) -> DataFrame:
-    """Rows with the model's prediction, rounded and at least 0, and the filled claim count."""
+def predict_claim_counts(model, rows: DataFrame, *others: str) -> DataFrame:
+    """Rows with the model's prediction, rounded and at least 0, and the filled claim count.
+
+    Columns named in ``others`` are kept too.
+    """
     predicted = model.transform(rows.withColumn("label", F.lit(None).cast("double")))
     estimate = F.greatest(F.round(F.col("prediction")), F.lit(0.0)).cast("int")
     return predicted.select(
@@ -86,6 +89,7 @@ def predict_claim_counts(model, rows: DataFrame) -> DataFrame:
         "raw_trx_cnt",
         estimate.alias("predicted_trx_cnt"),
         F.coalesce(F.col("raw_trx_cnt"), estimate).alias("trx_cnt"),
+        *others,
     )
 
 
@@ -95,6 +99,37 @@ def claim_count_model_impute(raw: DataFrame) -> DataFrame:
     return predict_claim_counts(fit_claim_model(rows), rows)
 
 
+def claim_model_accuracy(raw: DataFrame) -> DataFrame:
+    """Held-out error of the claim-count model against the prescriber's mean, as one row.
+
+    Of the complete rows with a known count, those whose ``npi`` plus ``total_day_supply`` is
+    divisible by five are held out; the mean and the model learn from all others. Scored are
+    held-out rows whose prescriber has a training row. Returns the three row counts, then the mean
+    absolute and the root mean squared error of both predictions; NULL without scored rows.
+    """
+    known = claim_model_input(raw).where("raw_trx_cnt is not null")
+    held_out = F.coalesce((F.col("npi") + F.col("day_supply")) % 5 == 0, F.lit(False))
+    rows = stored(known.withColumn("held_out", held_out), "claim-model-rows")
+    training = rows.where("not held_out")
+    means = training.groupBy("npi").agg(F.round(F.avg("raw_trx_cnt")).alias("mean"))
+    scored = rows.where("held_out").join(means, "npi")
+    if scored.isEmpty():
+        predicted = scored.withColumn("predicted_trx_cnt", F.lit(None).cast("int"))
+    else:
+        predicted = predict_claim_counts(fit_claim_model(training), scored, "mean")
+    errors = {name: F.col(column) - F.col("raw_trx_cnt") for name, column in (("mean", "mean"), ("model", "predicted_trx_cnt"))}
+    measures = [
+        measure
+        for name, error in errors.items()
+        for measure in (F.avg(F.abs(error)).alias(f"{name}_mae"), F.sqrt(F.avg(error * error)).alias(f"{name}_rmse"))
+    ]
+    counts = rows.agg(
+        F.count_if(~F.col("held_out")).alias("training_rows"), F.count_if("held_out").alias("held_out_rows")
+    )
+    found = predicted.agg(F.count("*").alias("scored_rows"), *measures)
+    return counts.join(found, how="cross")  # one row each
+
+
 def prescriber_profiles(clean: DataFrame) -> DataFrame:
     """Per prescriber: rows, total claims and a vector with the share of claims of every drug.
 

@@ -31,6 +31,7 @@ from rxflow.schemas import CITY_DIM_COLUMNS, CITY_DIM_NAMES, CITY_DIM_SCHEMA, RA
 from rxflow.sources import csv_lines as lines_parser
 from rxflow.sources import staging
 
+
 def output_counts(spark: SparkSession, written: dict[str, str], label: str) -> DataFrame:
     """One row per written output: its name under ``label`` and the rows read back from it."""
     parts = [
@@ -64,19 +65,34 @@ def run_prescriber_reports(
     root: str,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Run the whole job into ``root``; returns one row per output with its row count."""
+    """Run the whole job into ``root``; returns one row per output with its row count.
+
+    Of ``csv_lines``, those of files that the listing names as CSV data files take part.
+    """
+    staging.require_data_in_every_folder(listing)
+    csv_files = staging.choose_data_files(listing).where(F.col("format") == "csv").select("file_name").distinct()
+    return run_on_tables(spark, parquet_fact, csv_lines.join(csv_files, "file_name", "left_semi"), city, root, run_id)
+
+
+def run_on_tables(
+    spark: SparkSession,
+    parquet_fact: DataFrame,
+    csv_lines: DataFrame,
+    city: DataFrame,
+    root: str,
+    run_id: str | None = None,
+) -> DataFrame:
+    """The job once its deliveries are chosen; every line of ``csv_lines`` takes part."""
     run_id = run_id or sinks.new_run_id()
     work = f"{root.rstrip('/')}/_work/{run_id}"
-
     try:
-        return _run_in(spark, listing, parquet_fact, csv_lines, city, root, run_id, work)
+        return _run_in(spark, parquet_fact, csv_lines, city, root, run_id, work)
     finally:
         sinks.remove_own_folder(spark, work)
 
 
 def _run_in(
     spark: SparkSession,
-    listing: DataFrame,
     parquet_fact: DataFrame,
     csv_lines: DataFrame,
     city: DataFrame,
@@ -84,11 +100,8 @@ def _run_in(
     run_id: str,
     work: str,
 ) -> DataFrame:
-    """The steps of ``run_prescriber_reports``, with their work tables in folder ``work``."""
-    staging.require_data_in_every_folder(listing)
-    csv_files = staging.choose_data_files(listing).where(F.col("format") == "csv").select("file_name").distinct()
-    staged_lines = csv_lines.join(csv_files, "file_name", "left_semi")
-    lines_parser.parse_fact_lines(staged_lines).write.mode("errorifexists").parquet(f"{work}/parsed_lines")
+    """The steps of ``run_on_tables``, with their work tables in folder ``work``."""
+    lines_parser.parse_fact_lines(csv_lines).write.mode("errorifexists").parquet(f"{work}/parsed_lines")
     parsed = spark.read.parquet(f"{work}/parsed_lines")
 
     accepted = parsed.where(F.col("status") == lines_parser.STATUS_ACCEPTED).select(*RAW_FACT_NAMES)
@@ -130,7 +143,7 @@ def run_from_folders(
     ``fact_folder`` (read with the declared raw schema) plus the lines of every CSV data file
     there; the city dimension is every data file under ``city_folder``, Parquet or CSV lines, with
     its declared types. Rejected city lines go to the output ``city_quarantine``. Then the job runs
-    as ``run_prescriber_reports``.
+    as ``run_prescriber_reports``; the quarantines name files by their path below each folder.
     """
     facts, cities = staging.list_folder(spark, fact_folder), staging.list_folder(spark, city_folder)
     listing = facts.unionByName(cities)
@@ -146,11 +159,11 @@ def run_from_folders(
         parquet_fact = spark.read.schema(RAW_FACT_SCHEMA).parquet(*parquet_paths)
     else:
         parquet_fact = spark.createDataFrame([], RAW_FACT_SCHEMA)
-    csv_lines = staging.read_csv_lines(spark, csv_paths)
+    csv_lines = staging.read_csv_lines(spark, csv_paths, fact_folder)
 
     if not city_files:
         raise ValueError(f"no city dimension data file under {city_folder}")
-    city_lines = staging.read_csv_lines(spark, [f["path"] for f in city_files if f["format"] == "csv"])
+    city_lines = staging.read_csv_lines(spark, [f["path"] for f in city_files if f["format"] == "csv"], city_folder)
     parsed_city = lines_parser.parse_lines(city_lines, CITY_DIM_COLUMNS)
     city = lines_parser.accepted_rows(parsed_city, CITY_DIM_NAMES).select(*CITY_DIM_NAMES)
     rejected = lines_parser.quarantined_lines(parsed_city)
@@ -158,4 +171,4 @@ def run_from_folders(
         city = city.unionByName(spark.read.schema(CITY_DIM_SCHEMA).parquet(*parquet_city))
     run_id = run_id or sinks.new_run_id()
     sinks.publish(rejected, root, "city_quarantine", run_id)
-    return run_prescriber_reports(spark, listing, parquet_fact, csv_lines, city, root, run_id)
+    return run_on_tables(spark, parquet_fact, csv_lines, city, root, run_id)

@@ -38,7 +38,11 @@ def city_report(clean_city: DataFrame, clean: DataFrame) -> DataFrame:
     drop out. The dimension is bounded by the number of cities, so Spark broadcasts it by its
     measured size; no hint is forced.
     """
-    activity = city_activity(clean)
+    return join_city_activity(clean_city, city_activity(clean))
+
+
+def join_city_activity(clean_city: DataFrame, activity: DataFrame) -> DataFrame:
+    """The report's rows from the cleaned dimension and the activity of each (state, city)."""
     cities = clean_city.withColumn("zip_counts", zip_count(F.col("zips")))
     joined = cities.join(
         activity,

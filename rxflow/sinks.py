@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +120,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``stored`` for use within a ``with`` block, which removes the table at its end."""
+    spark = df.sparkSession
+    folder = f"{work_root(spark)}/rxflow-stored/{label}-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        remove_own_folder(spark, folder)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a work folder that the calling run created itself."""
     path, fs = hadoop_path(spark, folder)

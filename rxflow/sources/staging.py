@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxflow.schemas import CSV_LINES_SCHEMA, RAW_FACT_COLUMNS, RAW_FACT_NAMES, STAGING_FILES_SCHEMA
+from rxflow.sinks import hadoop_path, stored
 from rxflow.sources.csv_lines import accepted_rows, parse_fact_lines, parse_lines
 
 # Name suffixes of data files and the format each one selects; matching is case-sensitive.
@@ -129,21 +130,36 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, STAGING_FILES_SCHEMA)
 
 
-def read_csv_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Lines of delivered CSV files as (file_name, line_no, line), line numbers from 1.
+def read_csv_lines(spark: SparkSession, paths: list[str], root: str) -> DataFrame:
+    """Lines of the CSV files delivered under ``root`` as (file_name, line_no, line).
 
-    Each delivery is read as one text value and split at line feeds, which keeps every line's
-    number exact; a carriage return stays on its line for the parser to drop. A final line feed
-    ends the last line rather than starting an empty one. A delivery therefore has to fit in
-    one task's memory, which deliveries of some thousands of lines do with room to spare.
+    ``file_name`` is the path below ``root``, so equal names in two delivery folders stay apart.
+    Lines end at line feeds and are numbered from 1; a carriage return stays on its line for the
+    parser to drop. Large files are read in splits: the lines are stored with their split, and
+    each split's numbers start after the lines of the splits before it.
     """
     if not paths:
         return spark.createDataFrame([], CSV_LINES_SCHEMA)
-    files = spark.read.text(paths, wholetext=True)
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
+    text = spark.read.option("lineSep", "\n").text(paths)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = stored(lines, "delivered-lines")
+    splits = lines.groupBy("path", "start").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    shifts = splits.select("path", "start", (before + 1 - F.col("first")).alias("shift"))
+    return lines.join(shifts, ["path", "start"]).select(
+        F.substring("path", len(full_path(spark, root)) + 2, 1 << 30).alias("file_name"),
+        (F.col("place") + F.col("shift")).cast("int").alias("line_no"),
+        "line",
+    )
+
+
+def full_path(spark: SparkSession, folder: str) -> str:
+    """The folder as listings and scans name it: with its file system, without a final slash."""
+    path, fs = hadoop_path(spark, folder)
+    return fs.makeQualified(path).toString()

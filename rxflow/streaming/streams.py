@@ -8,7 +8,7 @@ than the newest file seen, which would drop late deliveries that keep their orig
 
 Sinks are of two kinds:
 
-* row outputs (accepted rows, quarantined lines, data files, cleaned rows) go to Spark's file
+* row outputs (accepted rows, quarantined lines, data files) go to Spark's file
   sink, whose commit log makes every micro-batch visible exactly once, even when a batch is
   replayed after a stop;
 * running aggregates (missing-value profile, city report) run in complete mode and each
@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxflow import sinks
-from rxflow.functions import parse_years, round_half_up_int, zip_count
+from rxflow.functions import parse_years, round_half_up_int
 from rxflow.operators import cleaning
 from rxflow.operators.aggregates import missing_profile_aggregates, profile_rows
-from rxflow.plans.reports import top_prescribers
-from rxflow.schemas import CITY_REPORT_NAMES, CSV_LINES_SCHEMA, RAW_FACT_NAMES, STAGING_FILES_SCHEMA
+from rxflow.operators.ranking import dense_rank_window
+from rxflow.plans.reports import join_city_activity, top_prescribers
+from rxflow.schemas import CSV_LINES_SCHEMA, RAW_FACT_NAMES, STAGING_FILES_SCHEMA
 from rxflow.sources import csv_lines, staging
 
 # Files older than this, relative to the newest file seen, would be skipped by the source.
@@ -157,13 +158,7 @@ def city_report_from_aggregates(clean_city: DataFrame, aggregates: DataFrame) ->
     activity = keyed.groupBy("presc_state", "presc_city").agg(
         F.sum(contribution).alias("trx_counts"), F.count_distinct("presc_id").alias("presc_counts")
     )
-    cities = clean_city.withColumn("zip_counts", zip_count(F.col("zips")))
-    joined = cities.join(
-        activity,
-        (cities["state_id"] == activity["presc_state"]) & (cities["city"] == activity["presc_city"]),
-        "inner",
-    )
-    return joined.select(*CITY_REPORT_NAMES)
+    return join_city_activity(clean_city, activity)
 
 
 def start_city_report(
@@ -180,7 +175,9 @@ def start_city_report(
     aggregates = claim_key_aggregates(rows)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish(city_report_from_aggregates(clean_city, batch), output_root, "city_report", sinks.new_run_id())
+        with sinks.stored_for_now(batch, "city-aggregates") as aggregated:  # the report reads it twice
+            report = city_report_from_aggregates(clean_city, aggregated)
+            sinks.publish(report, output_root, "city_report", sinks.new_run_id())
 
     return (
         aggregates.writeStream.outputMode("complete")
@@ -191,17 +188,88 @@ def start_city_report(
     )
 
 
-def start_clean_rows(spark: SparkSession, landing: str, rows_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Append cleaned (not yet imputed) fact rows of arriving CSV lines to a table."""
-    rows = kept_rows(csv_lines.accepted_rows(csv_lines.parse_fact_lines(line_stream(spark, landing))))
-    return _file_sink(rows, rows_path, checkpoint, trigger)
+def possible_top_rows(rows: DataFrame, k: int, lo: int, hi: int) -> DataFrame:
+    """Of cleaned rows before imputation, those that can be in the top ``k`` now or later.
+
+    These are the eligible rows among their state's ``k`` highest known counts, a mark that more
+    rows only raise, and the eligible rows without a count, whose prescriber's mean can change.
+    """
+    eligible = cleaning.experience_filter(rows, lo, hi)
+    known = dense_rank_window(eligible.where("trx_cnt is not null"), ["presc_state"], "trx_cnt", "__rank", k)
+    return known.drop("__rank").unionByName(eligible.where("trx_cnt is null"))
+
+
+def known_claims(rows: DataFrame) -> DataFrame:
+    """Sum and number of each prescriber's known claim counts."""
+    known = rows.where("trx_cnt is not null").groupBy("presc_id")
+    return known.agg(F.sum(F.col("trx_cnt").cast("bigint")).alias("known_sum"), F.count("*").alias("known_rows"))
 
 
-def top_prescribers_from_rows(rows: DataFrame, k: int = 5, lo: int = 20, hi: int = 50) -> DataFrame:
-    """Top-prescribers report over the cleaned rows appended so far.
+def top_prescribers_from_state(rows: DataFrame, claims: DataFrame, k: int, lo: int, hi: int) -> DataFrame:
+    """The top-prescribers report from ``possible_top_rows`` and ``known_claims`` of all rows."""
+    mean = round_half_up_int(F.col("known_sum").cast("double") / F.col("known_rows"))
+    means = claims.select("presc_id", mean.alias("__mean"))
+    missing = rows.where("trx_cnt is null").join(means, "presc_id", "left")
+    filled = missing.withColumn("trx_cnt", F.col("__mean")).drop("__mean")
+    return top_prescribers(rows.where("trx_cnt is not null").unionByName(filled), k, lo, hi)
+
+
+def start_top_prescribers(
+    spark: SparkSession,
+    landing: str,
+    output_root: str,
+    checkpoint: str,
+    trigger: dict,
+    k: int = 5,
+    lo: int = 20,
+    hi: int = 50,
+) -> StreamingQuery:
+    """Top-prescribers report kept current as CSV lines arrive.
 
-    Imputation uses every row that has arrived, so a row that entered the top ``k`` with an
-    imputed count can leave it when later rows change its prescriber's mean.
+    Every micro-batch publishes the report as ``top_prescribers`` under ``output_root``. Between
+    batches the rows that can still matter and each prescriber's claim sums are kept in the folder
+    ``_top_state`` there, a folder for each batch. A batch builds on the last complete folder of an
+    earlier batch, so one that is replayed after a stop counts nothing twice. Older folders are
+    removed as the stream goes on; those of a stopped stream stay.
     """
-    imputed = cleaning.impute_group_mean(rows, "trx_cnt", "presc_id")
-    return top_prescribers(imputed, k, lo, hi)
+    rows = kept_rows(csv_lines.accepted_rows(csv_lines.parse_fact_lines(line_stream(spark, landing))))
+    state_root = f"{output_root.rstrip('/')}/_top_state"
+    written: list[str] = []
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        before = last_complete_state(own, state_root, batch_id)
+        folder = f"{state_root}/{batch_id:012d}-{sinks.new_run_id()}"
+        with sinks.stored_for_now(batch, "cleaned-rows") as new:
+            candidates, claims = possible_top_rows(new, k, lo, hi), known_claims(new)
+            if before:
+                candidates = possible_top_rows(candidates.unionByName(own.read.parquet(f"{before}/rows")), k, lo, hi)
+                claims = claims.unionByName(own.read.parquet(f"{before}/claims")).groupBy("presc_id")
+                claims = claims.agg(F.sum("known_sum").alias("known_sum"), F.sum("known_rows").alias("known_rows"))
+            candidates.write.parquet(f"{folder}/rows")
+            claims.write.parquet(f"{folder}/claims")  # written last: its marker completes the state
+        kept = own.read.parquet(f"{folder}/rows"), own.read.parquet(f"{folder}/claims")
+        sinks.publish(top_prescribers_from_state(*kept, k, lo, hi), output_root, "top_prescribers", sinks.new_run_id())
+        written.append(folder)
+        while len(written) > 2:  # the state before may be needed for a replay
+            sinks.remove_own_folder(own, written.pop(0))
+
+    return (
+        rows.writeStream.foreachBatch(publish_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def last_complete_state(spark: SparkSession, state_root: str, batch_id: int) -> str | None:
+    """The newest complete state folder of the batches before ``batch_id``; None if there is none."""
+    root, fs = sinks.hadoop_path(spark, state_root)
+    if not fs.exists(root):
+        return None
+    names = sorted((status.getPath().getName() for status in fs.listStatus(root)), reverse=True)
+    for name in names:
+        if int(name.split("-")[0]) < batch_id:
+            if fs.exists(sinks.hadoop_path(spark, f"{state_root}/{name}/claims/_SUCCESS")[0]):
+                return f"{state_root}/{name}"
+    return None

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rxflow.jobs import models as model_jobs
 from rxflow.operators import models
 from rxflow.operators.cleaning import drop_incomplete_rows
 from rxflow.sources import read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, duck_over
 
 
 def test_claim_model_returns_every_row_with_missing_features(spark):
@@ -31,3 +32,29 @@ def test_peer_groups_follow_the_drugs_and_keep_everyone(spark):
     assert sum(profiles[500]) == 0 and sum(profiles[0]) == 1
     groups = models.prescriber_peer_groups(table, k=3)
     assert groups.count() == 201 and groups.where("peer_group is null").count() == 0
+
+
+def test_model_accuracy_counts_and_means_equal_a_plain_computation(spark, tmp_path):
+    folder, history = data_dir("sf0.001"), str(tmp_path / "history")
+    got = model_jobs.claim_model_accuracy(spark, folder, history).first()
+    want = duck_over(folder).execute(
+        """
+        WITH known AS (
+            SELECT npi, total_claim_count AS n, coalesce((npi + total_day_supply) % 5 = 0, false) AS held_out
+            FROM presc_fact WHERE npi IS NOT NULL AND drug_name IS NOT NULL AND total_claim_count IS NOT NULL
+        ), means AS (SELECT npi, round(avg(n)) AS mean FROM known WHERE NOT held_out GROUP BY npi),
+        scored AS (SELECT mean - n AS error FROM known JOIN means USING (npi) WHERE held_out)
+        SELECT (SELECT count(*) FROM known WHERE NOT held_out), (SELECT count(*) FROM known WHERE held_out),
+               count(*), avg(abs(error)), sqrt(avg(error * error)) FROM scored
+        """
+    ).fetchone()
+    assert tuple(got)[:3] == want[:3]
+    assert abs(got.mean_mae - want[3]) < 1e-9 and abs(got.mean_rmse - want[4]) < 1e-9
+    assert got.model_mae <= got.model_rmse and got.model_mae < got.mean_mae
+    model_jobs.claim_model_accuracy(spark, folder, history)
+    assert spark.read.parquet(history).count() == 2
+
+
+def test_model_accuracy_without_scored_rows_has_no_errors(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "presc_fact").limit(0)
+    assert tuple(models.claim_model_accuracy(raw).first()) == (0, 0, 0, None, None, None, None)

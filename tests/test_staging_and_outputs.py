@@ -151,7 +151,7 @@ def test_whole_job_on_delivered_folders(spark, tmp_path):
     assert got == want
     quarantined = sorted(tuple(r) for r in sinks.read_output(spark, root, "quarantine").select("file_name", "line_no").collect())
     expected = sorted(
-        (f, n) for f, n, *_ in duck_over(folder).execute(ingest.QUARANTINE_FACT_CSV_SQL).fetchall()
+        (f"delivery=000/{f}", n) for f, n, *_ in duck_over(folder).execute(ingest.QUARANTINE_FACT_CSV_SQL).fetchall()
     )
     assert quarantined == expected
 
@@ -159,7 +159,7 @@ def test_whole_job_on_delivered_folders(spark, tmp_path):
 def test_csv_lines_read_back_with_numbers(spark, tmp_path):
     path = tmp_path / "d.csv"
     path.write_text("h\r\na,b\r\n\r\nlast", encoding="utf-8", newline="")
-    rows = sorted(tuple(r) for r in staging.read_csv_lines(spark, [str(path)]).collect())
+    rows = sorted(tuple(r) for r in staging.read_csv_lines(spark, [str(path)], str(tmp_path)).collect())
     assert rows == [("d.csv", 1, "h\r"), ("d.csv", 2, "a,b\r"), ("d.csv", 3, "\r"), ("d.csv", 4, "last")]
 
 
@@ -181,3 +181,21 @@ def test_the_command_writes_reports_from_csv_deliveries(spark, tmp_path):
     assert got.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(str(tmp_path / "out" / "city_quarantine")).count() > 0
     assert submit.main([str(tmp_path / "none"), *arguments[1:]]) == 1
+
+
+def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
+    paths = []
+    for folder, size in (("a", 3000), ("b", 1700)):  # the same file name in two deliveries
+        (tmp_path / folder).mkdir()
+        path = tmp_path / folder / "d.csv"
+        path.write_text("".join(f"{folder} line {n}\n" for n in range(1, size + 1)))
+        paths.append(str(path))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = staging.read_csv_lines(spark, paths, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 4700
+    assert all(row["line"] == f"{row['file_name'][0]} line {row['line_no']}" for row in rows)
+    assert {row["file_name"] for row in rows} == {"a/d.csv", "b/d.csv"}

@@ -78,7 +78,7 @@ def test_city_report_and_profile_streams_match_batch(spark, tmp_path):
     start = lambda: [
         streams.start_city_report(spark, landing, cities, f"{base}/out", f"{base}/ck_city", ONCE),
         streams.start_missing_profile(spark, landing, f"{base}/out", f"{base}/ck_profile", ONCE),
-        streams.start_clean_rows(spark, landing, f"{base}/rows", f"{base}/ck_rows", ONCE),
+        streams.start_top_prescribers(spark, landing, f"{base}/out", f"{base}/ck_top", ONCE),
     ]
     parts = lines.randomSplit([0.3, 0.3, 0.4], seed=2)
     for i, part in enumerate(parts):
@@ -93,6 +93,26 @@ def test_city_report_and_profile_streams_match_batch(spark, tmp_path):
     profile = {r["column_name"]: r for r in sinks.read_output(spark, f"{base}/out", "missing_profile").collect()}
     assert profile["npi"]["row_count"] == fact.count()
     assert profile["drug_name"]["missing_count"] == fact.where("drug_name IS NULL").count()
-    top = streams.top_prescribers_from_rows(spark.read.parquet(f"{base}/rows"))
+    top = sinks.read_output(spark, f"{base}/out", "top_prescribers")
     assert top.exceptAll(reports.top_prescribers(clean)).count() == 0
     assert reports.top_prescribers(clean).exceptAll(top).count() == 0
+
+
+def test_a_replayed_batch_counts_nothing_twice(spark, tmp_path):
+    """The progress of the last batch is taken away, as if the query had stopped just before noting it."""
+    lines = fact_lines(spark, data_dir("odd"))
+    landing, base = str(tmp_path / "landing"), str(tmp_path)
+    os.makedirs(landing)
+    start = lambda: streams.start_top_prescribers(spark, landing, f"{base}/out", f"{base}/ck", ONCE)
+    for i, part in enumerate(lines.randomSplit([0.5, 0.5], seed=4)):
+        land(part, landing, i)
+        run(start())
+    commits = os.path.join(base, "ck", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    run(start())
+    fact = csv_lines.accepted_rows(csv_lines.parse_fact_lines(lines)).drop("file_name", "line_no")
+    want = reports.top_prescribers(cleaning.clean_fact(fact))
+    got = spark.read.parquet(f"{base}/out/top_prescribers")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
