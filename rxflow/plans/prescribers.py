@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxflow.functions import full_name, parse_years
 from rxflow.operators.cleaning import drop_incomplete_rows
+from rxflow.sinks import stored
 
 
 def prescriber_directory(raw: DataFrame) -> DataFrame:
@@ -14,7 +15,8 @@ def prescriber_directory(raw: DataFrame) -> DataFrame:
 
     Ties go to the value first in code-point order. City and state vote as a pair, regardless of
     case and outer spaces; rows without a number of years do not vote on it. Votes are counted
-    before they are shuffled, so a prescriber with many rows is no burden.
+    before they are shuffled, so a prescriber with many rows is no burden, and stored, so the fact
+    is read once for all values.
     """
     tidy = lambda name: F.upper(F.trim(name))
     votes = raw.where(F.col("npi").isNotNull()).groupBy(
@@ -26,6 +28,7 @@ def prescriber_directory(raw: DataFrame) -> DataFrame:
         F.col("specialty_description").alias("spclt"),
         parse_years(F.col("year_exp")).alias("years"),
     ).agg(F.count(F.lit(1)).alias("votes"))
+    votes = stored(votes, "prescriber-votes")
 
     def agreed(value: str) -> DataFrame:
         counted = votes.where(F.col(value).isNotNull()).groupBy("presc_id", value).agg(F.sum("votes").alias("n"))
@@ -70,7 +73,7 @@ def brand_generic_savings(raw: DataFrame) -> DataFrame:
 def prescriber_outlier_scores(clean: DataFrame) -> DataFrame:
     """How far each prescriber's claims lie from the median of the specialty, in median deviations."""
     totals = clean.groupBy("presc_spclt", "presc_id").agg(F.sum("trx_cnt").alias("trx_counts"))
-    totals = totals.where(F.col("trx_counts").isNotNull())
+    totals = stored(totals.where(F.col("trx_counts").isNotNull()), "prescriber-totals")
     middle = totals.groupBy("presc_spclt").agg(
         F.count(F.lit(1)).alias("peers"), F.percentile("trx_counts", 0.5).alias("peer_median")
     )
@@ -90,8 +93,8 @@ def drugs_prescribed_together(clean: DataFrame, one_in: int = 100) -> DataFrame:
     A pair can only be that frequent if both drugs are, so rarer drugs are left out before pairs
     are formed; how many frequent drugs there can be does not grow with the data.
     """
-    held = clean.select("presc_id", "drug_name").distinct()
-    everyone = clean.agg(F.count_distinct("presc_id").alias("all"))
+    held = stored(clean.select("presc_id", "drug_name").distinct(), "prescriber-drugs")
+    everyone = held.agg(F.count_distinct("presc_id").alias("all"))
     frequent: Column = F.col("n") * one_in >= F.col("all")
     drugs = held.groupBy("drug_name").agg(F.count(F.lit(1)).alias("n")).join(everyone).where(frequent)
     kept = held.join(drugs.drop("all"), "drug_name")
