@@ -1,22 +1,22 @@
 """Katz back-off language model over a corpus that is too large for any one machine's memory.
 
-The probability of a word after another is the discounted share of their count (Good-Turing), or,
-for a pair never seen, the context's back-off weight times the probability of the word alone; a
-rare word's probability is in turn that of the class of rare words times its share of the class.
-Back-off weights are computed so that the probabilities after each context add up to one.
-
-Pairs are counted into tables that are partitioned by a hash of the pair. To score, every document
-sends its pairs to the same partitions, and the partial sums come back to the document. Between
-the steps, pairs travel as sorted arrays of numbers, many to a row. Only frequent words are known
-on all machines: each makes up at least one part in FREQUENT of the corpus, so there are at most
-so many, however large the corpus is.
+The probability of a word after the words before it is the discounted share of their count
+(Good-Turing), or, where they never occur together, the back-off weight of the words before times
+the probability after one word fewer. Back-off weights are computed so that the probabilities after
+each context add up to one.
+
+Texts are kept in chunks of numbered words. What the model must know of a run of words, how often
+it occurs and how much is left for words never seen after it, is a sum over all chunks: each chunk
+sends its part once for each different run, to a partition chosen by the run's hash, and gets the
+total back. So no machine holds a vocabulary, rare words have runs of their own in a corpus of any
+size, and a frequent run costs its partition one number for each chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,29 +26,31 @@ from pyspark.sql import functions as F
 
 from rxflow.llm.corpus import stored, texts
 
-FREQUENT = 1 << 20
+#: Words in the longest runs that are counted: a word and those before it that it depends on.
+ORDER = 2
 #: Counts up to this are discounted; higher ones are taken as they are.
 DISCOUNTED = 5
-#: Tokens for each partition of the pair tables, and for each chunk of documents.
+#: Tokens for each partition of the sums, and for each chunk of documents.
 PARTITION_TOKENS, CHUNK_TOKENS = 2_000_000, 700_000
 #: Stands after the last word and before the first; no word holds white space.
 END = "\n"
 
-#: A pair is (context << ID_BITS | word). A rare word is its hash with the highest bit set.
-ID_BITS = np.uint64(21)
-RARE_BIT = np.uint64(1 << 63)
-
-COUNTS = "part int, keys binary, counts binary"
+SENT = "part long, chunk long, keys binary, sums binary"
+ANSWERS = "part long, chunk long, totals binary, kinds array<double>"
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Whole numbers as bytes, the lowest byte of all first, which shuffles compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    """Numbers as compressed bytes, the lowest byte of all first."""
+    values = np.ascontiguousarray(values)
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     """The numbers that ``packed`` wrote."""
     size = np.dtype(kind).itemsize
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
@@ -61,143 +63,122 @@ def unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def by_partition(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each partition with the places of its keys, in the order of the keys."""
-    order = np.argsort(keys, kind="stable")
-    part = (keys[order] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(parts)
-    order = order[np.argsort(part.astype(np.int32), kind="stable")]
-    ends = np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))
-    for number, (first, last) in enumerate(zip(np.r_[0, ends], ends)):
-        if last > first:
-            yield number, order[first:last]
-
-
-def word_counts(rows: DataFrame) -> DataFrame:
-    """``word`` and ``count`` over the ``text`` of all rows; each text ends with END."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from collections import Counter
-
-        found: Counter = Counter()
-
-        def taken() -> pa.RecordBatch:
-            words = pa.array(found.keys(), pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(found.values(), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                found.update(text.as_py().encode().lower().split())
-                found[END.encode()] += 1
-                if len(found) > 300_000:
-                    yield taken()
-                    found.clear()
-        yield taken()
-
-    return rows.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("count"))
-
-
-@dataclass
-class Vocabulary:
-    """Frequent words with their counts; number 0 stands for the class of all others."""
-
-    ids: dict[bytes, int]
-    counts: np.ndarray
-    rare_kinds: int
-    tokens: int
-    kinds: int
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[] for _ in schema]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.ids.get, words, repeat(0)), np.uint64, len(words))
 
-    @property
-    def alone(self) -> np.ndarray:
-        """Probability of each number without context; the class of rare words has one count to spare."""
-        counts = self.counts.astype(float)
-        counts[0] += 1
-        return counts / (self.tokens + 1)
+_SENT = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary())])
+_ANSWERS = pa.schema(
+    [("part", pa.int64()), ("chunk", pa.int64()), ("totals", pa.binary()), ("kinds", pa.list_(pa.float64()))]
+)
 
 
-def frequent_words(counts: DataFrame) -> Vocabulary:
-    """The words that make up at least one part in FREQUENT of all tokens, most frequent first."""
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    tokens, kinds = totals
-    found = counts.where(F.col("count") * FREQUENT >= tokens).toArrow()
-    order = np.lexsort((found["word"].to_numpy(), -found["count"].to_numpy())) if len(found) else []
-    words = found["word"].take(pa.array(order, pa.int64())).cast(pa.binary()).to_pylist()
-    own = found["count"].to_numpy()[order] if len(found) else np.array([], np.int64)
-    every = np.r_[tokens - own.sum(), own].astype(np.int64)
-    return Vocabulary({word: i for i, word in enumerate(words, 1)}, every, kinds - len(words), tokens, kinds)
-
-
-def pairs(vocabulary: Vocabulary, words: list[bytes]) -> np.ndarray:
-    """Keys of all pairs of a text, whose first word follows an END."""
-    numbers = vocabulary.numbers([END.encode(), *words, END.encode()])
-    return numbers[:-1] << ID_BITS | numbers[1:]
-
-
-def pair_counts(rows: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
-    """Partitioned table of how often each pair occurs in the ``text`` of all rows."""
-
-    def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        if counts is None:
-            return np.unique(keys, return_counts=True)
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        return keys[starts], np.add.reduceat(counts, starts)
-
-    def row(part: int, keys: np.ndarray, counts: np.ndarray) -> tuple[int, bytes, bytes]:
-        return part, packed_keys(keys), packed(counts.astype(np.int64))
+def chunks_of(rows: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``training`` of all rows in chunks, with hashes of the words of each."""
+    limit = CHUNK_TOKENS
+    id_type = rows.schema["doc_id"].dataType.simpleString()
 
-    def table(found: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-        columns = list(zip(*found)) or [[], [], []]
-        kinds = [pa.int32(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "keys", "counts"])
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        number, size, kind = 0, 0, pa.null()
+        ids, training, places = [], [], []
+        seen: defaultdict[bytes, int] = defaultdict()
+        seen.default_factory = seen.__len__
 
         def taken() -> pa.RecordBatch:
-            keys, counts = summed(np.concatenate(waiting)) if waiting else (np.array([], np.uint64),) * 2
-            return table([row(part, keys[own], counts[own]) for part, own in by_partition(keys, parts)])
+            chunk = TaskContext.get().partitionId() << 32 | number
+            hashes = np.fromiter(map(xxh64_intdigest, seen), np.uint64, len(seen))
+            lengths = np.array([len(p) for p in places], np.uint32)
+            values = [chunk, size, ids, packed(lengths), packed(np.array(training, bool)), packed(hashes)]
+            kinds = [pa.int64(), pa.int64(), pa.list_(kind), *[pa.binary()] * 4]
+            names = ["chunk", "tokens", "ids", "lengths", "training", "words", "places"]
+            columns = [pa.array([v], k) for v, k in zip([*values, packed(np.concatenate(places))], kinds)]
+            return pa.RecordBatch.from_arrays(columns, names)
 
         for batch in batches:
-            for text in batch.column(0):
-                waiting.append(pairs(vocabulary, text.as_py().encode().lower().split()))
-                size += len(waiting[-1])
-                if size > CHUNK_TOKENS:
+            kind = batch.column(0).type
+            for own_id, text, trained in zip(*batch.columns):
+                words = [*text.as_py().encode().lower().split(), END.encode()]
+                places.append(np.fromiter(map(seen.__getitem__, words), np.uint32, len(words)))
+                ids.append(own_id.as_py())
+                training.append(trained.as_py())
+                size += len(words)
+                if size > limit:
                     yield taken()
-                    waiting, size = [], 0
-        yield taken()
+                    ids, training, places, size, number = [], [], [], 0, number + 1
+                    seen.clear()
+        if ids:
+            yield taken()
 
-    def merged(group: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpacked_keys(k) for k in group["keys"].to_pylist()])
-        counts = np.concatenate([unpacked(c, np.int64) for c in group["counts"].to_pylist()])
-        return pa.Table.from_batches([table([row(group["part"][0].as_py(), *summed(keys, counts))])])
+    columns = f"chunk long, tokens long, ids array<{id_type}>, lengths binary, training binary, words binary, places binary"
+    return rows.select("doc_id", "text", "training").mapInArrow(encoded, columns)
 
-    return rows.select("text").mapInArrow(counted, COUNTS).groupBy("part").applyInArrow(merged, COUNTS)
 
+class Runs:
+    """Runs of 1 to ``order`` words in a chunk, by the token that each ends at.
 
-def rare_counts(counts: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
-    """Counts of the rare words, partitioned like those of pairs."""
+    Token 0 is an END before the first text; every other text follows the END of the one before.
+    """
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64) | RARE_BIT
-            own = batch.column(1).to_numpy()
-            rows = [(part, packed_keys(keys[i]), packed(own[i])) for part, i in by_partition(keys, parts)]
-            columns = list(zip(*rows)) or [[], [], []]
-            kinds = [pa.int32(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "keys", "counts"]
-            )
+    def __init__(self, chunk: dict, order: int) -> None:
+        from xxhash import xxh64_intdigest
 
-    rare = counts.where(F.col("count") * FREQUENT < vocabulary.tokens)
-    return rare.select(F.xxhash64("word"), "count").mapInArrow(placed, COUNTS)
+        lengths = unpacked(chunk["lengths"], np.uint32).astype(np.int64)
+        words = unpacked(chunk["words"], np.uint64)[unpacked(chunk["places"], np.uint32)]
+        words = np.r_[np.uint64(xxh64_intdigest(END.encode())), words]
+        self.docs = np.repeat(np.arange(len(lengths)), lengths)
+        self.training = np.r_[False, np.repeat(unpacked(chunk["training"], np.bool_), lengths)]
+        before = np.r_[-1, np.arange(len(self.docs)) - np.repeat(np.cumsum(lengths) - lengths, lengths)]
+        self.hashes = [words]
+        #: Tokens that end a run of each length, which may start with the END before the text.
+        self.ends = [np.arange(1, len(words))]
+        for size in range(2, order + 1):
+            last = self.hashes[-1]
+            self.hashes.append(np.r_[np.uint64(0), (last[:-1] ^ last[:-1] >> np.uint64(31)) * _MIX + words[1:]])
+            self.ends.append(np.flatnonzero(before >= size - 2))
+
+    def kinds(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Different runs of ``size`` words, sorted, and which of them ends at each of ``ends``."""
+        return np.unique(self.hashes[size - 1][self.ends[size - 1]], return_inverse=True)
+
+    def contexts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for these runs without their last words."""
+        return np.unique(self.hashes[size - 2][self.ends[size - 1] - 1], return_inverse=True)
+
+
+def sent(step: int, parts: int, chunk: int, keys: np.ndarray, sums: np.ndarray) -> list[tuple]:
+    """Rows with the sums (one row of the array for each key) for every partition of a step."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    return [
+        (step * parts + i, chunk, packed_keys(keys[a:b]), packed(sums[a:b].T.ravel()))
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
+        if b > a
+    ]
+
+
+def totals(rows: DataFrame, width: int, finish: Callable[[np.ndarray], tuple[np.ndarray, list | None]]) -> DataFrame:
+    """Answers to all chunks: what ``finish`` makes of the totals of each key that they sent."""
+
+    def summed(group: pa.Table) -> pa.Table:
+        keys = [unpacked_keys(k) for k in group["keys"].to_pylist()]
+        sums = np.concatenate([unpacked(s, np.float64).reshape(width, -1) for s in group["sums"].to_pylist()], axis=1)
+        found, places = np.unique(np.concatenate(keys), return_inverse=True)
+        answer, kinds = finish(np.stack([np.bincount(places, row, len(found)) for row in sums]))
+        cuts = np.cumsum([0, *map(len, keys)])
+        rows = [
+            (part, chunk, packed(answer[:, places[a:b]].ravel()), None if a else kinds)
+            for part, chunk, a, b in zip(group["part"].to_pylist(), group["chunk"].to_pylist(), cuts, cuts[1:])
+        ]
+        return pa.Table.from_batches([batch_of(rows, _ANSWERS)])
+
+    return rows.groupBy("part").applyInArrow(summed, ANSWERS)
 
 
 def discounts(kinds: np.ndarray) -> np.ndarray:
-    """Factor for pairs seen 1 to DISCOUNTED times, from how many kinds were seen 1, 2, ... times.
+    """Factor for runs seen 1 to DISCOUNTED times, from how many kinds were seen 1, 2, ... times.
 
     Good-Turing, scaled so that higher counts keep theirs. Where a small corpus gives no usable
     factor (not between 0 and 1), count r gets r / (r + 1).
@@ -209,196 +190,156 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     return np.where((factors > 0) & (factors < 1), factors, r / (r + 1))
 
 
-@dataclass
-class Model:
-    """What each machine knows of the model: vocabulary, discounts and a weight for each context."""
-
-    vocabulary: Vocabulary
-    factors: np.ndarray
-    #: Logarithm of the back-off weight, and of what seen pairs are multiplied by.
-    unseen: np.ndarray
-    seen: np.ndarray
-
-    def discounted(self, counts: np.ndarray) -> np.ndarray:
-        """Counts after discounting."""
-        factors = np.r_[0.0, self.factors, 1.0]
-        return counts * factors[np.minimum(counts, DISCOUNTED + 1)]
-
-    def of_pairs(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 P(word | context) for pairs that the corpus holds ``counts`` times."""
-        context, word = (keys >> ID_BITS).astype(np.int64), (keys & np.uint64((1 << 21) - 1)).astype(np.int64)
-        with np.errstate(divide="ignore"):
-            known = np.log10(self.discounted(counts) / np.maximum(self.vocabulary.counts[context], 1)) + self.seen[context]
-        return np.where(counts > 0, known, self.unseen[context] + np.log10(self.vocabulary.alone[word]))
-
-    def of_rare(self, counts: np.ndarray) -> np.ndarray:
-        """log10 P(word | class of rare words); one count is left for words never seen."""
-        return np.log10((counts + 1) / (self.vocabulary.counts[0] + self.vocabulary.rare_kinds + 1))
+def counted(counts: np.ndarray) -> tuple[np.ndarray, list]:
+    """Counts as they are, with how many kinds were seen 1, 2, ... times, how many at all, and their sum."""
+    seen = np.bincount(np.minimum(counts[0], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[1:]
+    return counts.astype(np.int64), [*map(float, seen[:-1]), float(seen.sum()), float(counts.sum())]
 
 
-def fit(counts: DataFrame, table: DataFrame, vocabulary: Vocabulary) -> Model:
-    """Discounts and back-off weights from the partitioned table of pair counts."""
-    size = len(vocabulary.counts)
-    spark = table.sparkSession
+def weighed(sums: np.ndarray) -> tuple[np.ndarray, None]:
+    """log10 of each context's back-off weight, and of what the runs seen after it are multiplied by.
 
-    def kinds_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data in batch.column(0):
-                own = unpacked(data.as_py(), np.int64)
-                seen = np.bincount(own[own <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)[1:]
-                yield pa.RecordBatch.from_arrays([pa.array(range(DISCOUNTED + 1)), pa.array(seen)], ["r", "kinds"])
-
-    found = table.select("counts").mapInArrow(kinds_seen, "r long, kinds long").groupBy("r").agg(F.sum("kinds"))
-    kinds = np.zeros(DISCOUNTED + 1)
-    for r, number in found.collect():
-        kinds[r] = number
-    model = Model(vocabulary, discounts(kinds), np.zeros(size), np.zeros(size))
-    shared = spark.sparkContext.broadcast(model)
-
-    def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        alone = own.vocabulary.alone
-        for batch in batches:
-            for keys, counts in zip(batch.column(0), batch.column(1)):
-                keys = unpacked_keys(keys.as_py())
-                context = (keys >> ID_BITS).astype(np.int64)
-                starts = np.flatnonzero(np.diff(context, prepend=-1))
-                seen = np.add.reduceat(own.discounted(unpacked(counts.as_py(), np.int64)), starts)
-                lower = np.add.reduceat(alone[(keys & np.uint64((1 << 21) - 1)).astype(np.int64)], starts)
-                columns = [pa.array(context[starts]), pa.array(seen), pa.array(lower)]
-                yield pa.RecordBatch.from_arrays(columns, ["context", "seen", "lower"])
-
-    summed = table.select("keys", "counts").mapInArrow(masses, "context long, seen double, lower double")
-    summed = summed.groupBy("context").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).toArrow()
-    context = summed["context"].to_numpy()
-    total = np.maximum(vocabulary.counts[context], 1)
-    seen, left = summed["seen"].to_numpy() / total, 1 - summed["lower"].to_numpy()
-    # What unseen pairs get: the discounts, or one count where nothing was discounted; but none if
+    The sums are the context's count, what discounts took from it, and the probability that words
+    seen after it have with one word fewer before them.
+    """
+    total, taken, lower = np.maximum(sums[0], 1), sums[1], sums[2]
+    left = 1 - lower
+    # What unseen runs get: the discounts, or one count where nothing was discounted; but none if
     # every word was seen after the context.
-    spared = np.where(left > 1e-9, np.maximum(1 - seen, 1 / (total + 1)), 0)
-    model.unseen[context] = np.log10(np.where(spared > 0, spared / np.maximum(left, 1e-9), 1))
-    model.seen[context] = np.log10((1 - spared) / seen)
-    return model
+    spared = np.where(left > 1e-9, np.maximum(taken / total, 1 / (total + 1)), 0)
+    unseen = np.log10(np.where(spared > 0, spared / np.maximum(left, 1e-9), 1))
+    seen = np.log10((1 - spared) / (1 - taken / total))
+    return np.where(sums[0] > 0, [unseen, seen], 0).astype(np.float32), None
 
 
-def summed_scores(rows: DataFrame, table: DataFrame, model: Model, parts: int) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``base`` (sum of log10(count + 1)) and ``score`` of each row."""
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-    sent = f"part int, chunk long, keys binary, docs binary, ids array<{id_type}>, sums array<double>"
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs and rare words of each chunk of documents to their partitions, and the chunk's own sums."""
-        from xxhash import xxh64_intdigest
+@dataclass
+class Model:
+    """The few numbers that every machine knows of the model."""
 
-        vocabulary, number = shared.value.vocabulary, 0
-        logs = np.log10(vocabulary.counts + 1.0)
+    order: int
+    parts: int
+    tokens: int
+    words: int
+    #: Discount factors for runs of two words, three words, ...
+    factors: list[np.ndarray]
+
+    def kept(self, size: int, counts: np.ndarray) -> np.ndarray:
+        """Share of their counts that runs of ``size`` words keep."""
+        return np.r_[0.0, self.factors[size - 2], 1.0][np.minimum(counts, DISCOUNTED + 1)]
+
+    def answers(self, table: pa.Table) -> dict[int, np.ndarray]:
+        """The answers to one chunk by step, in the order of its sorted keys."""
+        found = defaultdict(list)
+        for part, data in sorted(zip(table["part"].to_pylist(), table["totals"].to_pylist())):
+            step = part // self.parts
+            kind, width = (np.int64, 1) if step < self.order else (np.float32, 2)
+            found[step].append(unpacked(data, kind).reshape(width, -1))
+        return {step: np.concatenate(own, axis=1) for step, own in found.items()}
+
+    def scores(self, runs: Runs, answers: dict[int, np.ndarray], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """log10 P(word | up to ``order`` - 1 words before) at each token, and the counts of runs that end there."""
+        counts = []
+        for size in range(1, self.order + 1):
+            own = np.zeros(len(runs.training), np.int64)
+            if size - 1 in answers:
+                own[runs.ends[size - 1]] = answers[size - 1][0][runs.kinds(size)[1]]
+            counts.append(own)
+        counts[0][0] = counts[0][-1]  # both are an END
+        score = np.log10(np.maximum(counts[0], 1) / (self.tokens + 1))
+        for size in range(2, order + 1):
+            ends = runs.ends[size - 1]
+            if not len(ends):
+                break
+            unseen, seen = answers[self.order + size - 2][:, runs.contexts(size)[1]].astype(float)
+            own, context = counts[size - 1][ends], np.maximum(counts[size - 2][ends - 1], 1)
+            known = np.log10(np.where(own > 0, own * self.kept(size, own) / context, 1)) + seen
+            score[ends] = np.where(own > 0, known, unseen + score[ends])
+        return score, counts
+
+
+def run_counts(chunks: DataFrame, order: int, parts: int) -> DataFrame:
+    """How often each run of each chunk occurs in all training texts."""
 
-        def taken(ids: list, keys: list, sums: list) -> pa.RecordBatch:
-            chunk = TaskContext.get().partitionId() << 32 | number
-            docs = np.repeat(np.arange(len(keys), dtype=np.uint32), [len(k) for k in keys])
-            every = np.concatenate(keys)
-            found = [
-                (part, chunk, packed_keys(every[own]), packed(docs[own]), None, None)
-                for part, own in by_partition(every, parts)
-            ]
-            found.append((chunk % parts, chunk, None, None, ids, np.array(sums).T.ravel()))
-            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(kind), pa.list_(pa.float64())]
-            names = ["part", "chunk", "keys", "docs", "ids", "sums"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
-
-        ids, keys, sums, size, kind = [], [], [], 0, pa.null()
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind = batch.column(0).type
-            for own_id, text in zip(batch.column(0), batch.column(1)):
-                words = [*text.as_py().encode().lower().split(), END.encode()]
-                numbers = vocabulary.numbers(words)
-                rare = [words[i] for i in np.flatnonzero(numbers == 0)]
-                hashes = np.fromiter(map(xxh64_intdigest, rare, repeat(42)), np.uint64, len(rare)) | RARE_BIT
-                frequent = numbers[numbers > 0].astype(np.int64)
-                ids.append(own_id.as_py())
-                keys.append(np.concatenate([pairs(vocabulary, words[:-1]), hashes]))
-                sums.append([len(words), len(frequent), logs[frequent].sum(), 0.0])
-                size += len(words)
-                if size > CHUNK_TOKENS:
-                    yield taken(ids, keys, sums)
-                    ids, keys, sums, size, number = [], [], [], 0, number + 1
-        if ids:
-            yield taken(ids, keys, sums)
-
-    def answer(counts: pa.Table, asked: pa.Table) -> pa.Table:
-        """Sums over what each chunk asked of this partition, for each document that asked."""
-        own = shared.value
-        known = [unpacked_keys(k) for k in counts["keys"].to_pylist()]
-        keys = np.concatenate([*known, np.array([], np.uint64)])
-        numbers = np.concatenate([*(unpacked(c, np.int64) for c in counts["counts"].to_pylist()), np.array([], np.int64)])
-        order = np.argsort(keys, kind="stable")
-        keys, numbers = keys[order], np.r_[numbers[order], 0]
-        owners, sums = [], []
-        for wanted, docs, ready in zip(asked["keys"], asked["docs"], asked["sums"]):
-            if ready.is_valid:  # the chunk's own row passes through
-                owners.append(None)
-                sums.append(ready.values)
-                continue
-            wanted, docs = unpacked_keys(wanted.as_py()), unpacked(docs.as_py(), np.uint32)
-            place = np.searchsorted(keys, wanted)
-            hit = keys[np.minimum(place, len(keys) - 1)] == wanted if len(keys) else np.zeros(len(wanted), bool)
-            seen = np.where(hit, numbers[np.where(hit, place, 0)], 0)
-            rare = wanted >= RARE_BIT
-            owner, docs = np.unique(docs, return_inverse=True)
-            total = np.zeros((4, len(owner)))
-            total[1] = np.bincount(docs[rare], seen[rare] > 0, len(owner))
-            total[2] = np.bincount(docs[rare], np.log10(seen[rare] + 1.0), len(owner))
-            total[3] = np.bincount(docs[rare], own.of_rare(seen[rare]), len(owner))
-            total[3] += np.bincount(docs[~rare], own.of_pairs(wanted[~rare], seen[~rare]), len(owner))
-            owners.append(packed(owner))
-            sums.append(total.ravel())
-        columns = [asked["chunk"], asked["ids"], pa.array(owners, pa.binary()), pa.array(sums, pa.list_(pa.float64()))]
-        return pa.table(columns, ["chunk", "ids", "docs", "sums"])
-
-    def collected(group: pa.Table) -> pa.Table:
-        """The rows of one chunk, with all their sums."""
-        ids = next(i for i in group["ids"] if i.is_valid)
-        total = np.zeros((4, len(ids)))
-        for docs, sums in zip(group["docs"], group["sums"]):
-            own = unpacked(docs.as_py(), np.uint32) if docs.is_valid else slice(None)
-            total[:, own] += sums.values.to_numpy().reshape(4, -1)
-        counts = [pa.array(row.round().astype(np.int64)) for row in total[:2]]
-        columns = [ids.values, *counts, *map(pa.array, total[2:])]
-        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base", "score"])
-
-    answered = f"chunk long, ids array<{id_type}>, docs binary, sums array<double>"
-    asked = rows.select("doc_id", "text").mapInArrow(send, sent).groupBy("part")
-    answers = table.groupBy("part").cogroup(asked).applyInArrow(answer, answered)
-    return answers.groupBy("chunk").applyInArrow(
-        collected, f"doc_id {id_type}, n_tokens long, n_known long, base double, score double"
-    )
-
-
-def train(rows: DataFrame) -> tuple[Model, DataFrame, int]:
-    """Model, partitioned table of counts and number of partitions, from the ``text`` of all rows."""
-    counts = stored(word_counts(rows), "word-counts")
-    vocabulary = frequent_words(counts)
-    parts = vocabulary.tokens // PARTITION_TOKENS + 1
-    table = stored(pair_counts(rows, vocabulary, parts), "pair-counts")
-    return fit(counts, table, vocabulary), table.union(rare_counts(counts, vocabulary, parts)), parts
+            for i in range(len(batch)):
+                chunk = batch.slice(i, 1).to_pylist()[0]
+                runs = Runs(chunk, order)
+                for size in range(1, order + 1):
+                    keys, places = runs.kinds(size)
+                    own = np.bincount(places, runs.training[runs.ends[size - 1]], len(keys))
+                    yield batch_of(sent(size - 1, parts, chunk["chunk"], keys, own[:, None]), _SENT)
+
+    numbers = chunks.select("chunk", "lengths", "training", "words", "places")
+    return totals(numbers.mapInArrow(send, SENT), 1, counted)
+
+
+def context_weights(chunks: DataFrame, answers: DataFrame, model: Model, size: int) -> DataFrame:
+    """Back-off weights of the contexts of runs of ``size`` words, from the answers so far."""
+
+    def send(own: pa.Table, known: pa.Table) -> pa.Table:
+        chunk = own.to_pylist()[0]
+        runs = Runs(chunk, model.order)
+        score, counts = model.scores(runs, model.answers(known), size - 1)
+        ends = runs.ends[size - 1]
+        training, count = runs.training[ends].astype(float), np.maximum(counts[size - 1][ends], 1)
+        keys, places = runs.contexts(size)
+        # Each occurrence adds its part of what the run adds once.
+        parts_of = [training, training * (1 - model.kept(size, count)), training * 10 ** score[ends] / count]
+        sums = np.stack([np.bincount(places, part, len(keys)) for part in parts_of], axis=1)
+        rows = sent(model.order + size - 2, model.parts, chunk["chunk"], keys, sums)
+        return pa.Table.from_batches([batch_of(rows, _SENT)])
+
+    numbers = chunks.select("chunk", "lengths", "training", "words", "places").groupBy("chunk")
+    known = answers.select("part", "chunk", "totals").groupBy("chunk")
+    return totals(numbers.cogroup(known).applyInArrow(send, SENT), 3, weighed)
+
+
+def fit(chunks: DataFrame, order: int) -> tuple[Model, DataFrame]:
+    """The model of the training texts, and all that each chunk needs to know of it."""
+    tokens = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    parts = tokens // PARTITION_TOKENS + 1
+    answers = stored(run_counts(chunks, order, parts), "run-counts")
+    step = F.floor(F.col("part") / parts)
+    sums = [F.sum(F.col("kinds")[i]) for i in range(DISCOUNTED + 3)]
+    kinds = np.zeros((order, DISCOUNTED + 3))
+    for size, *own in answers.where("kinds is not null").groupBy(step).agg(*sums).collect():
+        kinds[size] = own
+    factors = [discounts(own[: DISCOUNTED + 1]) for own in kinds[1:]]
+    model = Model(order, parts, int(kinds[0, -1]), int(kinds[0, -2]), factors)
+    for size in range(2, order + 1):
+        answers = answers.union(stored(context_weights(chunks, answers, model, size), "context-weights"))
+    return model, answers
 
 
 def score_documents(
-    documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER
 ) -> DataFrame:
     """Score all documents by a model of those for which ``training`` (over ``doc_id``) holds.
 
-    Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (seen in training),
-    ``train_tokens``, ``base_score`` (words on their own, one added to each count) and ``score``,
-    the model's log10 probability of the text. A null text counts as empty: one token. Repeated
-    rows and null ids keep their rows. Words are told apart by 63 bits of a hash where they are
-    rare, and as they are where they are frequent.
+    A word's probability depends on up to ``order`` - 1 words before it. Returns ``doc_id``,
+    ``n_tokens`` (words and one end), ``n_known`` (seen in training), ``train_tokens``,
+    ``base_score`` (words on their own, one added to each count) and ``score``, the model's log10
+    probability of the text. A null text counts as empty: one token. Repeated rows and null ids
+    keep their rows. Runs of words are told apart by 64 bits of a hash.
     """
     rows = texts(documents, id_col, text_col)
-    model, table, parts = train(rows.where(training))
-    known = model.vocabulary
-    base = F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(known.tokens + known.kinds + 1)))
-    return summed_scores(rows, table, model, parts).select(
-        "doc_id", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+    chunks = stored(chunks_of(rows.withColumn("training", F.coalesce(training, F.lit(False)))), "text-chunks")
+    model, answers = fit(chunks, order)
+
+    def scored(own: pa.Table, known: pa.Table) -> pa.Table:
+        runs = Runs(own.drop_columns(["ids"]).to_pylist()[0], model.order)
+        score, counts = model.scores(runs, model.answers(known), model.order)
+        ids, words = own["ids"].combine_chunks().flatten(), counts[0][1:]
+        base = np.log10((words + 1) / (model.tokens + model.words + 1))
+        total = lambda values: np.bincount(runs.docs, values, len(ids))
+        columns = [ids, *(pa.array(total(v).astype(np.int64)) for v in (np.ones(len(words)), words > 0))]
+        columns += [pa.array(np.full(len(ids), model.tokens)), pa.array(total(base)), pa.array(total(score[1:]))]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    known = answers.select("part", "chunk", "totals").groupBy("chunk")
+    return chunks.drop("tokens").groupBy("chunk").cogroup(known).applyInArrow(
+        scored,
+        f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -6,7 +6,7 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -44,22 +44,80 @@ def test_scores_and_counts_equal_the_plain_definition(spark, corpus, documents):
         assert row.base_score == pytest.approx(plain["base"]) and -math.inf < row.score < 0
 
 
-@pytest.mark.parametrize("frequent", [katz.FREQUENT, 30])
-def test_probabilities_after_every_context_add_up_to_one(spark, monkeypatch, frequent):
-    monkeypatch.setattr(katz, "FREQUENT", frequent)  # with few frequent words, the rest form a class
+class PlainModel:
+    """The back-off model by its definition, with all counts in one dictionary."""
+
+    def __init__(self, texts: list[str], order: int) -> None:
+        self.order, self.counts, self.after = order, Counter(), defaultdict(set)
+        for text in texts:
+            words = (b"\n", *words_of(text), b"\n")
+            self.counts.update((w,) for w in words[1:])
+            for size in range(2, order + 1):
+                self.counts.update(zip(*(words[i:] for i in range(size))))
+        kinds = Counter((len(run), n) for run, n in self.counts.items())
+        self.factors = {k: katz.discounts(np.array([kinds[k, r] for r in range(1, 7)], float)) for k in range(2, order + 1)}
+        self.tokens = sum(n for run, n in self.counts.items() if len(run) == 1)
+        for run in self.counts:
+            self.after[run[:-1]].add(run[-1])
+        self.weights = {}
+
+    def kept(self, run: tuple) -> float:
+        n = self.counts[run]
+        return n * self.factors[len(run)][n - 1] if n <= 5 else n
+
+    def weight(self, context: tuple) -> tuple[float, float]:
+        if context not in self.weights:
+            total, words = self.counts[context], self.after[context]
+            seen = sum(self.kept((*context, w)) for w in words) / total
+            spared = max(1 - seen, 1 / (total + 1))
+            left = 1 - sum(self.probability(context[1:], w) for w in words)
+            self.weights[context] = spared / left, (1 - spared) / seen
+        return self.weights[context]
+
+    def probability(self, context: tuple, word: bytes) -> float:
+        if not context:
+            return max(self.counts[word,], 1) / (self.tokens + 1)
+        if not self.after.get(context):
+            return self.probability(context[1:], word)
+        unseen, seen = self.weight(context)
+        if self.counts[*context, word]:
+            return self.kept((*context, word)) / self.counts[context] * seen
+        return unseen * self.probability(context[1:], word)
+
+    def score(self, text: str) -> float:
+        words = (b"\n", *words_of(text), b"\n")
+        return sum(
+            math.log10(self.probability(words[max(i - self.order + 1, 0) : i], words[i])) for i in range(1, len(words))
+        )
+
+
+def letters(rng: random.Random, texts: int) -> list[str]:
+    return [" ".join(rng.choices("a a a b b c d e f g h".split(), k=rng.randint(0, 12))) for _ in range(texts)]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(spark, monkeypatch, order):
+    monkeypatch.setattr(katz, "CHUNK_TOKENS", 40)
+    monkeypatch.setattr(katz, "PARTITION_TOKENS", 100)
     rng = random.Random(2)
-    texts = [" ".join(rng.choices("a a a b b c d e f g h".split(), k=rng.randint(0, 12))) for _ in range(60)]
-    texts += ["x y"] * 9  # a context that was never followed by anything else
-    model, table, _ = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"))
-    pairs = Counter()
-    for row in table.collect():
-        keys = katz.unpacked_keys(bytes(row["keys"]))
-        pairs.update(dict(zip(keys.tolist(), katz.unpacked(bytes(row["counts"]), np.int64).tolist())))
-    numbers = np.arange(len(model.vocabulary.counts), dtype=np.uint64)
-    for context in numbers[model.vocabulary.counts > 0]:
-        keys = context << katz.ID_BITS | numbers
-        total = 10 ** model.of_pairs(keys, np.array([pairs[int(k)] for k in keys]))
-        assert total.sum() == pytest.approx(1)
+    texts = letters(rng, 60) + ["x y"] * 9  # a context that was never followed by anything else
+    plain = PlainModel(texts, order)
+    words = {run[0] for run in plain.counts if len(run) == 1} | {b"never seen"}
+    for context in [c for c in plain.after if len(c) < order]:
+        assert sum(plain.probability(context, w) for w in words) == pytest.approx(1)
+    texts += [*letters(rng, 20), "new a b new new c", "y x"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: row.score for row in katz.score_documents(table, F.col("doc_id") < 69, order=order).collect()}
+    assert found == {i: pytest.approx(plain.score(text), rel=1e-5) for i, text in enumerate(texts)}
+
+
+def test_rare_words_keep_their_pairs_in_a_large_corpus(spark):
+    texts = ["red fox", "blue whale", *["a b " * 300_000] * 4, "red fox", "red whale"]
+    plain = PlainModel(texts[:6], 2)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {row.doc_id: row.score for row in katz.score_documents(table, F.col("doc_id") < 6, order=2).collect()}
+    assert found[6] == pytest.approx(plain.score("red fox"), rel=1e-5)
+    assert found[7] == pytest.approx(plain.score("red whale"), rel=1e-5) and found[7] < found[6] - 1
 
 
 def test_discounts_follow_good_turing():
