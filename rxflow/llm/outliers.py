@@ -1,8 +1,8 @@
 """Quality rules with robust multivariate outliers, in DataFrame functions throughout.
 
 Each text gets plain counts (words, symbols, repeated lines and word windows). Texts that break a
-fixed rule fail. The others are held against their own kind: for every language and source, the
-minimum covariance determinant gives a centre and spread that outliers cannot shift, and a text
+fixed rule fail. The others are held against their own kind: for every language and source (or,
+where these have few texts, for the language or for all texts), the minimum covariance determinant gives a centre and spread that outliers cannot shift, and a text
 whose transformed counts lie too far out by Mahalanobis distance is rejected.
 """
 
@@ -20,7 +20,7 @@ SCALES = {"log_words": 0.5, "word_length": 0.1, "symbols": 0.05, "dup_lines": 0.
 #: share consistent for normal data in five dimensions.
 CORE_SHARE, CORE_FACTOR = 0.75, 1.41
 #: Squared distance beyond which a text is rejected (one normal text in some 25,000 lies beyond),
-#: and the rows a group needs for a verdict.
+#: and the rows a group needs for an estimate of its own.
 FARTHEST, LEAST_ROWS = 28.0, 50
 
 _NAMES = list(SCALES)
@@ -159,20 +159,46 @@ def robust_groups(rows: DataFrame, group: str, large: list) -> DataFrame:
         estimate = estimate.drop("_before")
 
 
+def chosen_groups(rows: DataFrame) -> DataFrame:
+    """For each ``_own`` group the ``_group`` it is held against, and ``_used``, all that its rows are part of.
+
+    ``_groups`` of a row are its own and ever wider ones. The first with LEAST_ROWS texts that
+    passed is taken, or its own if none has.
+    """
+    sizes = rows.groupBy("_groups").agg(F.count_if(~F.col("base_failed")).alias("_rows"))
+    wider = stored(sizes.select(F.col("_groups")[0].alias("_own"), "_rows", F.posexplode("_groups").alias("_step", "_group")), "group-sizes")
+    often = frequent_keys(wider, "_group")
+    enough = wider.groupBy("_group").agg((F.sum("_rows") >= LEAST_ROWS).alias("_enough"))
+    first = F.min_by("_group", F.when(F.col("_enough"), F.col("_step")))
+    taken = join_by_key(wider, enough, "_group", often).groupBy("_own").agg(first.alias("_group"))
+    taken = stored(taken.withColumn("_group", F.coalesce("_group", "_own")), "taken-groups")
+    wanted = taken.select("_group").distinct().withColumn("_wanted", F.lit(True))
+    used = join_by_key(wider, wanted, "_group", often).groupBy("_own").agg(F.collect_list("_group").alias("_used"))
+    return taken.join(used, "_own")
+
+
 def judged(documents: DataFrame, groups: list[str]) -> DataFrame:
     """Counts and verdict of each row of ``documents``: ``base_failed`` and ``kept``.
 
     A text fails with under 50 words or with more than half of its words in repeated windows. A
     text that passes is kept unless it lies farther than FARTHEST from the centre of the texts
-    with its values of ``groups`` that passed. A null counts as a value of its own; groups of
-    fewer than LEAST_ROWS texts reject nothing. ``documents`` must have a ``text`` without nulls.
+    with its values of ``groups`` that passed. Where these are fewer than LEAST_ROWS, the last of
+    ``groups`` is left out, then the one before it, up to all texts; only a corpus with fewer
+    texts than that rejects none. A null counts as a value of its own. ``documents`` must have a
+    ``text`` without nulls.
     """
-    key = F.to_json(F.struct(*(F.col(name) for name in groups)))
-    counts = transformed(text_counts(documents.withColumn("_group", key).drop(*groups)))
+    widths = range(len(groups), -1, -1)
+    keys = [F.to_json(F.struct(F.lit(n).alias("_width"), *(F.col(name) for name in groups[:n]))) for n in widths]
+    counts = transformed(text_counts(documents.withColumn("_groups", F.array(*keys)).drop(*groups)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = stored(counts.withColumn("base_failed", failed), "text-counts")
-    large = frequent_keys(rows, "_group")
-    robust = robust_groups(rows.where("not base_failed").select("_group", *_NAMES), "_group", large)
+    rows = counts.select("*", failed.alias("base_failed"), F.col("_groups")[0].alias("_own"))
+    rows = stored(rows, "text-counts")
+    chosen = stored(chosen_groups(rows), "chosen-groups")
+    rows = join_by_key(rows.drop("_groups"), chosen, "_own", frequent_keys(rows, "_own"), "left").drop("_own")
+    rows = stored(rows, "grouped-counts")
+    passed = rows.where("not base_failed").select(F.explode("_used").alias("_group"), *_NAMES)
+    large = sorted({*frequent_keys(rows, "_group"), *frequent_keys(passed, "_group")})
+    robust = robust_groups(passed, "_group", large)
     inside = F.coalesce(squared_distance() <= FARTHEST, F.lit(True))
-    verdict = join_by_key(rows, robust, "_group", large, "left").withColumn("distance", squared_distance())
+    verdict = join_by_key(rows.drop("_used"), robust, "_group", large, "left").withColumn("distance", squared_distance())
     return verdict.withColumn("kept", ~F.col("base_failed") & inside).drop("_group", *_NAMES, *robust.columns)

@@ -178,6 +178,17 @@ def test_outliers_are_rejected_though_they_are_a_fifth_of_the_texts(spark):
     assert {row.doc_id for row in found if not row.kept} == set(range(0, 500, 5))
 
 
+def test_texts_of_small_groups_are_held_against_wider_ones(spark):
+    rng = random.Random(5)
+    # Four sources of "en" have 30 texts each, and 20 languages have 3 each.
+    kinds = [("en", f"s{i % 4}") for i in range(120)] + [(f"l{i % 20}", "s0") for i in range(60)]
+    rows = [(i, prose(rng, rng.randint(100, 500)), *kind) for i, kind in enumerate(kinds)]
+    rows = [(i, t.replace(" ", "# ") if i % 9 == 0 else t, *kind) for i, t, *kind in rows]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    found = outliers.judged(table, ["lang", "source"]).collect()
+    assert len(found) == 180 and {row.doc_id for row in found if not row.kept} == set(range(0, 180, 9))
+
+
 def test_leaks_equal_a_search_of_every_window(spark):
     rng = random.Random(6)
     items = [(i, prose(rng, rng.randint(12, 60))) for i in range(40)] + [(40, "too short"), (41, None), (42, "")]
