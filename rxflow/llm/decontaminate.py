@@ -1,7 +1,7 @@
 """Benchmark decontamination by SimHash over item-sized windows.
 
-A document leaks a benchmark item if some window of as many words as the item has is nearly the
-same. The SimHash of every such window is looked up in a multi-index: fingerprints are cut into
+A document leaks a benchmark item if some window of as many words as the item has, or the whole of
+a shorter document, is nearly the same. The SimHash of every such window is looked up in a multi-index: fingerprints are cut into
 one block more than the bits that may differ, so any fingerprint within that radius agrees in a
 whole block and is found. Candidates are then verified by the exact similarity of their weighted
 shingles, which alone decides.
@@ -132,20 +132,22 @@ class Items:
         sums = None
         for size in set(self.sizes[places].tolist()):
             hits_of_size = hits[asked[self.sizes[places] == size]]
-            # Similar windows of equal size share at least 2s / (1 + s) of their shingles.
-            needed = int(np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-9))
+            # A text shorter than the item is one window.
+            width = min(size, len(shingles))
+            # Windows of similarity s share at least s / (1 + s) of the shingles of both together.
+            needed = int(np.ceil(SIMILARITY / (1 + SIMILARITY) * (size + width) - 1e-9))
             if len(hits_of_size) < needed:
                 continue
-            # A window with enough hits starts at most size - needed before one of them.
-            starts = np.unique((hits_of_size[:, None] - np.arange(size - needed + 1)).ravel())
-            starts = starts[(starts >= 0) & (starts <= len(shingles) - size)]
-            inside = np.searchsorted(hits_of_size, starts + size) - np.searchsorted(hits_of_size, starts)
+            # A window with enough hits starts at most width - needed before one of them.
+            starts = np.unique((hits_of_size[:, None] - np.arange(width - needed + 1)).ravel())
+            starts = starts[(starts >= 0) & (starts <= len(shingles) - width)]
+            inside = np.searchsorted(hits_of_size, starts + width) - np.searchsorted(hits_of_size, starts)
             starts = starts[inside >= needed]
             if len(starts):
                 sums = bit_sums(shingles) if sums is None else sums
-                for window, item in self.candidates(size, fingerprints(sums, starts, size)):
+                for window, item in self.candidates(size, fingerprints(sums, starts, width)):
                     start = int(starts[window])
-                    alike = similarity(shingles[start : start + size], self.shingles[item])
+                    alike = similarity(shingles[start : start + width], self.shingles[item])
                     if alike >= SIMILARITY and (alike, -start) > best.get(item, (0.0, 0)):
                         best[item] = (alike, -start)
         return [{"item_id": self.ids[i], "word": -at, "similarity": alike} for i, (alike, at) in sorted(best.items())]

@@ -197,13 +197,15 @@ def test_leaks_equal_a_search_of_every_window(spark):
         words = item.split(" ")
         cut = words[i % 4 :] if i % 3 else [*words[:-1], "other"]  # whole, cut short or changed at its end
         rows.append((100 + i, f"{prose(rng, 50)}\n{' '.join(w.title() if w.isascii() else w for w in cut)}\n{prose(rng, 30)}"))
+    for i, (_, item) in enumerate(items[:40]):  # a text that is nothing but an item without some of its words
+        rows.append((200 + i, " ".join(item.split(" ")[i % 2 : -1 - i % 5])))
     shingles = lambda text: [tuple(w[i : i + 5]) for w in [words_of(text)] for i in range(len(w) - 4)]
     expected = set()
     for doc_id, text in rows:
         own = shingles(text)
         for item_id, item in items:
             wanted = Counter(shingles(item))
-            for i in range(len(own) - wanted.total() + 1) if wanted else []:
+            for i in range(max(len(own) - wanted.total(), 0) + 1) if wanted else []:
                 window = Counter(own[i : i + wanted.total()])
                 if (window & wanted).total() >= 0.8 * (window | wanted).total():
                     expected.add((doc_id, item_id))
@@ -211,6 +213,7 @@ def test_leaks_equal_a_search_of_every_window(spark):
         spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
     )
     assert {(row.doc_id, row.item_id) for row in found.collect()} == expected and len(expected) > 25
+    assert sum(doc_id is not None and doc_id >= 200 for doc_id, _ in expected) > 10
     assert found.where(F.col("similarity") < 0.8).count() == 0
 
 
