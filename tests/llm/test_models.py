@@ -120,6 +120,13 @@ def test_rare_words_keep_their_pairs_in_a_large_corpus(spark):
     assert found[7] == pytest.approx(plain.score("red whale"), rel=1e-5) and found[7] < found[6] - 1
 
 
+def test_a_frequent_pair_is_asked_for_once_by_each_chunk(spark):
+    rows = spark.createDataFrame([(i, "a b", True) for i in range(1000)], "doc_id int, text string, training boolean")
+    answers = katz.run_counts(katz.chunks_of(rows.coalesce(1)), 2, 1).collect()
+    found = [katz.unpacked(bytes(row.totals), np.int64).tolist() for row in answers]
+    assert found == [[1000] * 3] * 2  # three words and three pairs, ends included
+
+
 def test_discounts_follow_good_turing():
     kinds = np.array([1000, 400, 220, 150, 110, 85])
     rest = 6 * 85 / 1000
