@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rxflow.llm.corpus import stored, texts
 
 #: Words in the longest runs that are counted: a word and those before it that it depends on.
-ORDER = 2
+ORDER = 3
 #: Counts up to this are discounted; higher ones are taken as they are.
 DISCOUNTED = 5
 #: Tokens for each partition of the sums, and for each chunk of documents.
