@@ -32,6 +32,7 @@ NOTICE_PHRASES = {
 }
 TAG_WORDS = "spdx license identifier"
 TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 #: Licence families that identifiers are known by.
 KNOWN = frozenset([*BASE_PHRASES.values(), *NOTICE_PHRASES.values(), "isc", "zlib", "unlicense"])
 #: How sure a notice phrase makes us, and an identifier of an unknown licence.
@@ -65,7 +66,7 @@ def evaluate_expression(expression: str) -> tuple[frozenset[str], float] | None:
             values.append((left | right, (min if operator == "and" else max)(sure_left, sure_right)))
 
     operand_next = True
-    for token in re.findall(r"[()]|[A-Za-z0-9.+:-]+", expression):
+    for token in TOKEN.findall(expression):
         word = token.lower()
         if operand_next != (word not in _PRECEDENCE and word != ")"):
             return None
@@ -93,13 +94,28 @@ def evaluate_expression(expression: str) -> tuple[frozenset[str], float] | None:
     return values[0]
 
 
+def leading_expression(line: str) -> str:
+    """The longest complete expression that a line starts with; a comment's end or prose may follow."""
+    end, depth, operand_next = 0, 0, True
+    for token in TOKEN.finditer(line):
+        word = token[0].lower()
+        if operand_next != (word not in _PRECEDENCE and word != ")") or (word == ")" and not depth):
+            break
+        depth += (word == "(") - (word == ")")
+        operand_next = word == "(" or word in _PRECEDENCE
+        if not operand_next and not depth:
+            end = token.end()
+    return line[:end]
+
+
 def find_licenses(text: Column) -> Column:
     """What a text says about its licence, as one struct.
 
     ``n_words``: words (runs of letters, digits and non-ASCII characters); ``notices``: each
     phrase found with the number of its first word, from 0; ``labels``: sorted licences of
     notices and expressions; ``score``: how sure the surest of them is, 0 without any. A null or
-    empty text has no words, notices or labels. A malformed expression is passed over.
+    empty text has no words, notices or labels. What follows a complete expression on
+    its line is passed over, as is a line that starts with none.
     """
 
     @F.arrow_udf(FOUND)
@@ -125,7 +141,7 @@ def find_licenses(text: Column) -> Column:
                     score = max(score, NOTICE_SCORE)
             if any(phrase == TAG_WORDS for _, phrase in hits):
                 for expression in TAG.findall(value):
-                    if result := evaluate_expression(expression):
+                    if result := evaluate_expression(leading_expression(expression)):
                         labels |= result[0]
                         score = max(score, result[1])
             return {"n_words": len(words), "notices": notices, "labels": sorted(labels), "score": score}
