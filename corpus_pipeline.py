@@ -25,15 +25,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the least id.
+    """Of each group of near duplicates, the document with the least id, or the least hash of its text.
 
-    Rows that repeat an id are one document. Rows without an id cannot be told apart from their
-    group by id and are kept.
+    Rows without an id come last. Rows that repeat both id and text are one document.
     """
-    groups = simhash.near_duplicates(docs, SHINGLE)
-    least = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(least, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    no_id, text = F.col("doc_id").isNull(), F.coalesce("text", F.lit(""))
+    rows = docs.withColumn("_row", F.struct(no_id, F.coalesce("doc_id", F.lit(0)), F.sha2(text, 256)))
+    groups = simhash.near_duplicates(rows, SHINGLE, id_col="_row")
+    least = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(least, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
