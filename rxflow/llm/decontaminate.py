@@ -166,15 +166,15 @@ def find_leaks(text: Column, items: list[tuple[int, str]]) -> Column:
     return searched(text)
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """Items (``item_id``, ``text``) in blocks of about BLOCK_WORDS words, small enough for every machine."""
+def item_blocks(benchmark: DataFrame, most_words: int = BLOCK_WORDS) -> Iterator[list[tuple[int, str]]]:
+    """Items (``item_id``, ``text``) in blocks of about ``most_words`` words, small enough for every machine."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(4096))
     sizes = items.groupBy(part.alias("part")).agg(F.sum(F.size(F.split("text", r"\s+"))))
     groups: list[list[int]] = []
-    filled = BLOCK_WORDS
+    filled = most_words
     for number, words in sorted(map(tuple, sizes.collect())):
-        if filled + words > BLOCK_WORDS:
+        if filled + words > most_words:
             groups.append([])
             filled = 0
         groups[-1].append(number)

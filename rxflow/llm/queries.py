@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.llm import bpe, decontaminate, hilbert, katz, licenses, outliers, pii, quality, secrets, simhash
+from rxflow.llm import bpe, decontaminate, hilbert, katz, licenses, outliers, pieces, pii, quality, search, secrets, simhash
 from rxflow.llm.corpus import fold, new_folder, read_table, stored, texts
 
 #: Documents scoring less are rejected.
@@ -91,6 +91,19 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document under a SentencePiece model, with digests of its ids and of what they decode to."""
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    documents = texts(read_table(spark, folder, "documents"))
+    encoded = documents.select("doc_id", pieces.encode(F.col("text"), model, end_id=True).alias("ids"))
+    return encoded.withColumn("decoded", pieces.decode(F.col("ids"), model)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def hilbert_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
     """Shard and slot of every document, in runs along a curve through language, source and size."""
     documents = read_table(spark, folder, "documents")
@@ -167,3 +180,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
