@@ -30,7 +30,7 @@ def node_id(p: Column, q: Column) -> Column:
 def conversation_rows(turns: DataFrame, conversations: DataFrame | None = None, tokens: Column | None = None) -> DataFrame:
     """Conversations (``conv_id``, ``turn``, ``role``, ``text``) as rows of COLUMNS turns, stored.
 
-    Turns are ordered by ``turn``, nulls first, then by role and text. A null role or text is an
+    Turns are ordered by ``turn``, nulls first, then by role and a hash of the text. A null role or text is an
     empty one, a repeated row is a further turn, and rows without a ``conv_id`` are left out.
     ``conversations`` adds ids that may have no turns. ``tokens`` is the cost of a turn, by default the
     bytes of ``text``.
@@ -41,13 +41,12 @@ def conversation_rows(turns: DataFrame, conversations: DataFrame | None = None,
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     cost = F.octet_length(text) if tokens is None else tokens
+    hashes = [F.xxhash64(F.lit(i), role, text).alias(x) for i, x in enumerate("pq")]
     known = turns.where("conv_id is not null")
-    own = known.select("conv_id", "turn", role.alias("role"), text.alias("text"), cost.cast("long").alias("cost"))
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
-    placed = own.select("conv_id", "role", "text", "cost", (F.row_number().over(order) - 1).alias("place"))
-    marked = placed.select(
-        "conv_id", "place", "cost", *(F.xxhash64(F.lit(i), "place", "role", "text").alias(x) for i, x in enumerate("pq"))
-    )
+    own = known.select("conv_id", "turn", role.alias("role"), cost.cast("long").alias("cost"), *hashes)
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "p", "q")
+    placed = own.select("conv_id", "cost", "p", "q", (F.row_number().over(order) - 1).alias("place"))
+    marked = placed.select("conv_id", "place", "cost", *(F.xxhash64("place", x).alias(x) for x in "pq"))
     whole = Window.partitionBy("conv_id")
     before = whole.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     start = F.struct(
