@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxflow import sinks
 from rxflow.schemas import CITY_DIM_COLUMNS, CITY_DIM_NAMES, RAW_FACT_COLUMNS, RAW_FACT_HEADER, RAW_FACT_NAMES
 from rxflow.sources import csv_lines, read_table, staging
 
 
 def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the delivered CSV fact files, spread over the task slots for parsing."""
+    """Lines of the delivered CSV fact files."""
     return read_table(spark, data_dir, "fact_csv_lines")
 
 
+def loads_root(spark: SparkSession) -> str:
+    """Folder of what the loads write beside their rows."""
+    return f"{sinks.work_root(spark)}/rxflow/loads"
+
+
 def staging_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing of the files in the staging folders."""
     return read_table(spark, data_dir, "staging_files")
@@ -184,10 +190,15 @@ WHERE file_name IN (SELECT file_name FROM ({SCAN_STAGING_DIR_SQL}) AS files WHER
 
 
 def load_staging_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw fact from every Parquet delivery and every staged CSV delivery, with its source."""
+    """Raw fact from every Parquet delivery and every staged CSV delivery, with its source.
+
+    Rejected CSV lines go to the output ``fact_quarantine`` of the loads.
+    """
     listing = staging_listing(spark, data_dir)
     staging.require_data_in_every_folder(listing)
-    return staging.load_staging_fact(read_table(spark, data_dir, "presc_fact"), fact_lines(spark, data_dir), listing)
+    parsed = sinks.stored(staging.parse_staged_lines(fact_lines(spark, data_dir), listing), "parsed-fact-lines")
+    sinks.publish(csv_lines.quarantined_lines(parsed), loads_root(spark), "fact_quarantine", sinks.new_run_id())
+    return staging.load_staging_fact(read_table(spark, data_dir, "presc_fact"), parsed)
 
 
 _CITY_FIELD = '"(?:[^"]|"")*"|[^,"]*'
@@ -213,6 +224,11 @@ FROM split WHERE {" AND ".join(f"(f[{i}] IS NULL OR {_CITY_VALUES[n]} IS NOT NUL
 
 
 def load_city_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city dimension from its CSV delivery, typed, with file name and line number."""
+    """The city dimension from its CSV delivery, typed, with file name and line number.
+
+    Rejected lines go to the output ``city_quarantine`` of the loads, with the reason.
+    """
     lines = read_table(spark, data_dir, "city_csv_lines")
-    return csv_lines.accepted_rows(csv_lines.parse_lines(lines, CITY_DIM_COLUMNS), CITY_DIM_NAMES)
+    parsed = sinks.stored(csv_lines.parse_lines(lines, CITY_DIM_COLUMNS), "parsed-city-lines")
+    sinks.publish(csv_lines.quarantined_lines(parsed), loads_root(spark), "city_quarantine", sinks.new_run_id())
+    return csv_lines.accepted_rows(parsed, CITY_DIM_NAMES)

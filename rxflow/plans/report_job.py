@@ -10,13 +10,13 @@ Steps and why they are shaped this way:
 3. Stack the Parquet deliveries and the stored accepted CSV rows into the raw fact. Both parts
    are stored data, so recomputation after a lost executor never re-parses text, and the
    Parquet deliveries are not copied (at full scale that copy would rewrite the whole fact).
-4. Clean the dimension and the fact and publish both; the reports and the audit read the
-   published copies, so nothing upstream is computed twice.
-5. Publish the city report, the top-prescribers report, the stage audit and the quarantine.
+4. Clean the dimension and the fact and write both; the reports and the audit read the written
+   copies, so nothing upstream is computed twice.
+5. Write the city report, the top-prescribers report, the stage audit and the quarantine.
+6. Release all outputs in one step (see ``rxflow.sinks``): readers see those of one whole run, and a
+   stopped run changes nothing for them.
 
-Every output location holds one version (see ``rxflow.sinks``): a rerun replaces earlier outputs
-and a stopped run leaves nothing a reader would take as complete. Work tables written by the run
-are removed when it ends, also if it fails.
+Work tables written by the run are removed when it ends, also if it fails.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ from rxflow.sources import csv_lines as lines_parser
 from rxflow.sources import staging
 
 
+#: Outputs of the whole job.
+OUTPUTS = ["clean_city", "clean_fact", "city_report", "top_prescribers", "stage_audit", "quarantine"]
+
+
 def output_counts(spark: SparkSession, written: dict[str, str], label: str) -> DataFrame:
     """One row per written output: its name under ``label`` and the rows read back from it."""
     parts = [
@@ -47,13 +51,11 @@ def output_counts(spark: SparkSession, written: dict[str, str], label: str) -> D
 def write_reports(
     spark: SparkSession, clean_city: DataFrame, clean_fact: DataFrame, root: str, run_id: str | None = None
 ) -> DataFrame:
-    """Publish the full city report and top-prescribers report; returns rows read back."""
+    """Write the full city report and top-prescribers report and release both; returns rows read back."""
     run_id = run_id or sinks.new_run_id()
-    written = {
-        "city_report": sinks.publish(reports.city_report(clean_city, clean_fact), root, "city_report", run_id),
-        "top_prescribers": sinks.publish(reports.top_prescribers(clean_fact), root, "top_prescribers", run_id),
-    }
-    return output_counts(spark, written, "report")
+    sinks.stage(reports.city_report(clean_city, clean_fact), root, "city_report", run_id)
+    sinks.stage(reports.top_prescribers(clean_fact), root, "top_prescribers", run_id)
+    return output_counts(spark, sinks.release(spark, root, run_id), "report")
 
 
 def run_prescriber_reports(
@@ -107,31 +109,23 @@ def _run_in(
     accepted = parsed.where(F.col("status") == lines_parser.STATUS_ACCEPTED).select(*RAW_FACT_NAMES)
     raw_fact = parquet_fact.select(*RAW_FACT_NAMES).unionByName(accepted)
 
-    written: dict[str, str] = {}
-    written["clean_city"] = sinks.publish(cleaning.clean_city(city), root, "clean_city", run_id)
-    written["clean_fact"] = sinks.publish(cleaning.clean_fact(raw_fact), root, "clean_fact", run_id)
-    clean_city = spark.read.parquet(written["clean_city"])
-    clean_fact = spark.read.parquet(written["clean_fact"])
+    def written(table: DataFrame, output: str) -> DataFrame:
+        return spark.read.parquet(sinks.stage(table, root, output, run_id))
 
-    written["city_report"] = sinks.publish(reports.city_report(clean_city, clean_fact), root, "city_report", run_id)
-    written["top_prescribers"] = sinks.publish(reports.top_prescribers(clean_fact), root, "top_prescribers", run_id)
+    clean_city = written(cleaning.clean_city(city), "clean_city")
+    clean_fact = written(cleaning.clean_fact(raw_fact), "clean_fact")
     stages = [
         ("raw_city", city),
         ("raw_fact", raw_fact),
         ("clean_city", clean_city),
         ("clean_fact", clean_fact),
-        ("city_report", spark.read.parquet(written["city_report"])),
-        ("top_prescribers", spark.read.parquet(written["top_prescribers"])),
+        ("city_report", written(reports.city_report(clean_city, clean_fact), "city_report")),
+        ("top_prescribers", written(reports.top_prescribers(clean_fact), "top_prescribers")),
     ]
-    written["stage_audit"] = sinks.publish(quality.stage_audit(stages), root, "stage_audit", run_id)
-    quarantine = parsed.where(
-        F.col("status").isin(lines_parser.STATUS_MALFORMED, lines_parser.STATUS_BAD_VALUE)
-    ).select("file_name", "line_no", "line", F.col("status").alias("reason"))
-    written["quarantine"] = sinks.publish(quarantine, root, "quarantine", run_id)
-
-    # Six counts over published outputs; taken before the run's own work tables go.
-    rows = output_counts(spark, written, "output").collect()
-    return spark.createDataFrame(rows, "output string, row_count bigint")
+    written(quality.stage_audit(stages), "stage_audit")
+    written(lines_parser.quarantined_lines(parsed), "quarantine")
+    released = sinks.release(spark, root, run_id)
+    return output_counts(spark, {name: released[name] for name in OUTPUTS}, "output")
 
 
 def run_from_folders(
@@ -170,5 +164,5 @@ def run_from_folders(
     if parquet_city := [f["path"] for f in city_files if f["format"] == "parquet"]:
         city = city.unionByName(spark.read.schema(CITY_DIM_SCHEMA).parquet(*parquet_city))
     run_id = run_id or sinks.new_run_id()
-    sinks.publish(rejected, root, "city_quarantine", run_id)
+    sinks.stage(rejected, root, "city_quarantine", run_id)
     return run_on_tables(spark, parquet_fact, csv_lines, city, root, run_id)

@@ -1,12 +1,15 @@
-"""Writing outputs so that a rerun replaces them and a stopped run leaves no trace.
+"""Writing outputs so that readers always see whole ones, and those of one run together.
 
-Each output location is a plain table that holds exactly one version. A run writes a new version
-to a hidden folder beside it and moves it into place once the write has succeeded:
+A run writes its outputs to a hidden folder and releases them all with one rename of that folder:
 
-* a reader of the location never sees a half-written table, nor rows of two runs;
-* a rerun replaces the rows of earlier runs, finished or stopped;
-* versions of earlier runs are moved to a hidden folder, for retention outside the job to remove;
-  those that this process wrote itself, as a stream does with every batch, are removed.
+* before the rename readers see the outputs of the release before, after it those of this run, and
+  never a half-written table, rows of two runs, or none;
+* a stopped run releases nothing, and a rerun replaces every output;
+* readers ask for the newest release of an output (``read_output``, ``released``).
+
+Releases are numbered and stay until retention outside the job removes them. A process that releases
+the same outputs again and again, as a stream does with every batch, removes those it wrote itself,
+except for the last two. The file system must rename folders in one step, as HDFS and local disks do.
 """
 
 from __future__ import annotations
@@ -19,12 +22,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Hidden folders under an output root: versions being written, and versions replaced.
-STAGED, REPLACED = "_staged", "_replaced"
+#: Folders under an output root: outputs being written, and those that readers see.
+STAGED, RELEASES = "_staged", "releases"
 
 _local_work_roots: dict[int, str] = {}
-#: Locations whose present version this process wrote.
-_written_here: set[str] = set()
+#: Releases that this process made, by output root and outputs, oldest first.
+_released_here: dict[tuple[str, ...], list[str]] = {}
 
 
 def new_run_id() -> str:
@@ -62,24 +65,62 @@ def hadoop_path(spark: SparkSession, path: str):
     return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def publish(df: DataFrame, root: str, output: str, run_id: str, file_format: str = "parquet") -> str:
-    """Make ``df`` the only version of ``output`` under ``root``; returns its location.
+def stage(df: DataFrame, root: str, output: str, run_id: str, file_format: str = "parquet") -> str:
+    """Write ``df`` as an output of a run, which can read it back from the returned folder.
 
-    ``df`` may read the version it replaces. Parquet keeps NULL and the empty string distinct and
-    stores the schema with the data. If a run stops between the two moves, the location is absent
-    until the next run or ``restore`` fills it.
+    Other readers see it once the run is released. Parquet keeps NULL and the empty string distinct
+    and stores the schema with the data.
     """
-    spark, root = df.sparkSession, root.rstrip("/")
-    staged, target = f"{root}/{STAGED}/{run_id}/{output}", f"{root}/{output}"
-    df.write.mode("errorifexists").format(file_format).save(staged)
-    replaced = f"{root}/{REPLACED}/{run_id}/{output}"
-    if move(spark, target, replaced) and target in _written_here:
-        remove_own_folder(spark, replaced)
-    if not move(spark, staged, target):
-        raise OSError(f"could not move {staged} to {target}")
-    _written_here.add(target)
-    spark.catalog.refreshByPath(target)
-    return target
+    folder = f"{root.rstrip('/')}/{STAGED}/{run_id}/{output}"
+    df.write.mode("errorifexists").format(file_format).save(folder)
+    return folder
+
+
+def release(spark: SparkSession, root: str, run_id: str) -> dict[str, str]:
+    """Make all staged outputs of a run the present ones, in one step; returns their folders by name."""
+    root = root.rstrip("/")
+    number = 1 + max((int(name.split("-")[0]) for name in folder_names(spark, f"{root}/{RELEASES}")), default=0)
+    folder = f"{root}/{RELEASES}/{number:09d}-{run_id}"
+    if not move(spark, f"{root}/{STAGED}/{run_id}", folder):
+        raise OSError(f"could not release {root}/{STAGED}/{run_id}")
+    outputs = sorted(folder_names(spark, folder))
+    own = _released_here.setdefault((root, *outputs), [])
+    own.append(folder)
+    while len(own) > 2:  # readers may still be at the release before
+        remove_own_folder(spark, own.pop(0))
+    return {output: f"{folder}/{output}" for output in outputs}
+
+
+def publish(df: DataFrame, root: str, output: str, run_id: str, file_format: str = "parquet") -> str:
+    """Stage one output and release it on its own; returns its folder. ``df`` may read the present one."""
+    stage(df, root, output, run_id, file_format)
+    return release(df.sparkSession, root, run_id)[output]
+
+
+def released(spark: SparkSession, root: str, output: str) -> str | None:
+    """Folder of the newest release of an output; None if it was never released."""
+    base = f"{root.rstrip('/')}/{RELEASES}"
+    for name in sorted(folder_names(spark, base), reverse=True):
+        folder, fs = hadoop_path(spark, f"{base}/{name}/{output}")
+        if fs.exists(folder):
+            return f"{base}/{name}/{output}"
+    return None
+
+
+def read_output(spark: SparkSession, root: str, output: str, file_format: str = "parquet") -> DataFrame:
+    """The present version of an output; ``FileNotFoundError`` if there is none."""
+    folder = released(spark, root, output)
+    if folder is None:
+        raise FileNotFoundError(f"{output} was never released under {root}")
+    return spark.read.format(file_format).load(folder)
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in a folder, which may be absent."""
+    path, fs = hadoop_path(spark, folder)
+    if not fs.exists(path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
 
 
 def move(spark: SparkSession, source: str, target: str) -> bool:
@@ -92,23 +133,6 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
     return fs.rename(old, new)
 
 
-def restore(spark: SparkSession, root: str, output: str) -> bool:
-    """Put back the newest replaced version of an output that a stopped run left absent."""
-    root = root.rstrip("/")
-    target, fs = hadoop_path(spark, f"{root}/{output}")
-    kept, _ = hadoop_path(spark, f"{root}/{REPLACED}")
-    if fs.exists(target) or not fs.exists(kept):
-        return False
-    runs = sorted((status.getPath().getName() for status in fs.listStatus(kept)), reverse=True)
-    return any(move(spark, f"{root}/{REPLACED}/{run}/{output}", f"{root}/{output}") for run in runs)
-
-
-def read_output(spark: SparkSession, root: str, output: str, file_format: str = "parquet") -> DataFrame:
-    """The present version of ``output``."""
-    restore(spark, root, output)
-    return spark.read.format(file_format).load(f"{root.rstrip('/')}/{output}")
-
-
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to the shared work folder and read back.
 

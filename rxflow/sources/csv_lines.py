@@ -161,7 +161,7 @@ def file_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
+def infer_types(lines: DataFrame, names: list[str] = RAW_FACT_NAMES) -> DataFrame:
     """A type per header column, inferred from the values of all well-formed data lines.
 
     Ignoring NULL fields: 'int' when every value is an integer within 32 bits, else 'bigint'
@@ -169,9 +169,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
     A column holding only NULLs is 'string'. One aggregation pass computes every column's
     tests; the result row is then turned into one row per column.
     """
-    split = split_fields(lines).where(F.col("status").isNull())
+    split = split_fields(lines, names).where(F.col("status").isNull())
     checks = []
-    for i in range(FIELD_COUNT):
+    for i in range(len(names)):
         text = F.col(f"__t{i}")
         absent = text.isNull()
         checks += [
@@ -182,7 +182,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         ]
     wide = split.agg(*checks)
     entries = []
-    for i, name in enumerate(RAW_FACT_NAMES):
+    for i, name in enumerate(names):
         kind = (
             F.when(F.coalesce(F.col(f"n{i}"), F.lit(0)) == 0, F.lit("string"))
             .when(F.col(f"i{i}"), F.lit("int"))
@@ -200,6 +200,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
+def header_names(line: Column) -> Column:
+    """Column names in a header line, as an array."""
+    return F.transform(F.regexp_extract_all(F.concat(strip_line(line), F.lit(",")), F.lit(FIELD_WITH_COMMA), 1), unquote)
+
+
 def quarantine_by_file(parsed: DataFrame) -> DataFrame:
     """Rejected lines per delivered file and reason, with the first and last such line."""
     return (

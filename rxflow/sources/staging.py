@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxflow.schemas import CSV_LINES_SCHEMA, RAW_FACT_COLUMNS, RAW_FACT_NAMES, STAGING_FILES_SCHEMA
 from rxflow.sinks import hadoop_path, stored
-from rxflow.sources.csv_lines import accepted_rows, parse_fact_lines, parse_lines
+from rxflow.sources.csv_lines import accepted_rows, header_names, infer_types, parse_fact_lines, parse_lines
 
 # Name suffixes of data files and the format each one selects; matching is case-sensitive.
 DATA_FORMATS = {".csv": "csv", ".parquet": "parquet"}
@@ -65,10 +65,13 @@ def load_files(
     spark: SparkSession,
     paths: str | list[str],
     file_format: str,
-    columns: list[tuple[str, str]] = RAW_FACT_COLUMNS,
+    columns: list[tuple[str, str]] | None = RAW_FACT_COLUMNS,
 ) -> DataFrame:
     """Read data files of one format into a DataFrame with the declared ``columns``.
 
+    With ``columns=None``, CSV columns are those of the files' header, each with the narrowest type
+    that fits all its values (``csv_lines.infer_types``); this takes one more pass over the files.
+
     Parquet is read with the schema in its files. CSV is read by lines: headers and blank lines
     are skipped, and lines that do not fit the columns are left out, as the quarantine reports
     them. A quoted field keeps its commas and an empty field is NULL. Any other format is an
@@ -77,25 +80,41 @@ def load_files(
     if file_format == "parquet":
         return spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
     if file_format == "csv":
-        names = [name for name, _ in columns]
         text = spark.read.option("lineSep", "\n").text(paths)
         nowhere = [F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no")]
         lines = text.select(*nowhere, F.col("value").alias("line"))
+        if columns is None:
+            columns = inferred_columns(text, lines)
+        names = [name for name, _ in columns]
         return accepted_rows(parse_lines(lines, columns), names).select(*names)
     raise ValueError(f"unsupported file format {file_format!r}; expected 'csv' or 'parquet'")
 
 
-def load_staging_fact(parquet_fact: DataFrame, csv_lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """The raw fact as the job loads it, with a ``source_format`` column.
+def inferred_columns(text: DataFrame, lines: DataFrame) -> list[tuple[str, str]]:
+    """Names and types of the columns of CSV files, read as ``text`` and as ``lines``.
 
-    ``parquet_fact`` holds the rows of the Parquet deliveries. ``csv_lines`` holds the lines of
-    delivered CSV files; only lines of files that the listing names as CSV data files are
-    parsed, and only accepted lines become rows (rejected ones are the quarantine's). Each
-    input is read once; the two parts are stacked by column name.
+    The first line of a file names the columns. Raises ``ValueError`` if there is no line.
     """
+    header = text.where("_metadata.file_block_start = 0").select(header_names(F.col("value"))).first()
+    if header is None:
+        raise ValueError("CSV files without a header line")
+    found = infer_types(lines, header[0]).orderBy("position").collect()
+    return [(row["column_name"], row["inferred_type"]) for row in found]
+
+
+def parse_staged_lines(csv_lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Parsed lines of the delivered CSV files that the listing names as data files."""
     csv_files = choose_data_files(listing).where(F.col("format") == "csv").select("file_name").distinct()
-    staged_lines = csv_lines.join(csv_files, "file_name", "left_semi")
-    from_csv = accepted_rows(parse_fact_lines(staged_lines)).select(*RAW_FACT_NAMES)
+    return parse_fact_lines(csv_lines.join(csv_files, "file_name", "left_semi"))
+
+
+def load_staging_fact(parquet_fact: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """The raw fact as the job loads it, with a ``source_format`` column.
+
+    ``parquet_fact`` holds the rows of the Parquet deliveries. Of ``parsed_lines`` only accepted
+    ones become rows (rejected ones are the quarantine's). The two parts are stacked by column name.
+    """
+    from_csv = accepted_rows(parsed_lines).select(*RAW_FACT_NAMES)
     return (
         parquet_fact.select(*RAW_FACT_NAMES)
         .withColumn("source_format", F.lit("parquet"))

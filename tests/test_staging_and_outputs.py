@@ -9,6 +9,7 @@ import pytest
 
 from rxflow import sinks
 from rxflow.jobs import ingest, outputs
+from rxflow.operators import cleaning
 from rxflow.plans import report_job
 from rxflow.schemas import STAGING_FILES_SCHEMA
 from rxflow.sources import read_table, staging
@@ -62,25 +63,63 @@ def test_csv_file_round_trip(spark, tmp_path):
     assert back.where("npi IS NULL").count() == raw.where("npi IS NULL").count()
 
 
-def test_a_location_holds_one_version(spark, tmp_path, monkeypatch):
+def test_readers_see_the_newest_release(spark, tmp_path):
     root = str(tmp_path / "out")
-    sinks.publish(spark.range(3), root, "t", "a")
-    # A run that was stopped while it wrote leaves only its hidden folder.
-    os.makedirs(os.path.join(root, sinks.STAGED, "b", "t", "_temporary"))
-    assert spark.read.parquet(f"{root}/t").count() == 3
-    sinks.publish(spark.read.parquet(f"{root}/t").union(spark.range(2).toDF("id")), root, "t", "c")
-    assert spark.read.parquet(f"{root}/t").count() == 5
-    assert not os.path.exists(os.path.join(root, sinks.REPLACED, "c", "t"))  # written by this process
-    monkeypatch.setattr(sinks, "_written_here", set())
-    sinks.publish(spark.range(7), root, "t", "d")
-    assert spark.read.parquet(f"{root}/{sinks.REPLACED}/d/t").count() == 5
-
-
-def test_an_output_lost_between_two_moves_is_restored(spark, tmp_path):
-    root = str(tmp_path / "out")
-    sinks.publish(spark.range(3), root, "t", "a")
-    sinks.move(spark, f"{root}/t", f"{root}/{sinks.REPLACED}/b/t")  # the run stopped here
-    assert sinks.read_output(spark, root, "t").count() == 3
+    with pytest.raises(FileNotFoundError):
+        sinks.read_output(spark, root, "t")
+    sinks.publish(spark.range(3), root, "t", "b")
+    sinks.publish(sinks.read_output(spark, root, "t").union(spark.range(2).toDF("id")), root, "t", "a")
+    assert sinks.read_output(spark, root, "t").count() == 5
+    sinks.publish(spark.range(1), root, "other", "c")
+    assert sinks.read_output(spark, root, "t").count() == 5
+    for run in "def":
+        sinks.publish(spark.range(7), root, "t", run)
+    kept = os.listdir(os.path.join(root, sinks.RELEASES))
+    assert sorted(name.split("-")[1] for name in kept) == ["c", "e", "f"]  # older ones of this process are gone
+
+
+def test_a_run_stopped_at_any_step_leaves_whole_reports(spark, tmp_path, monkeypatch):
+    """Readers see both reports of the run before, or both of the stopped run if it had released them."""
+    folder, root = data_dir("sf0.001"), str(tmp_path / "out")
+    city = cleaning.clean_city(read_table(spark, folder, "city_dim"))
+    fact = cleaning.clean_fact(read_table(spark, folder, "presc_fact"))
+
+    def read() -> dict[str, int]:
+        return {name: sinks.read_output(spark, root, name).count() for name in ("city_report", "top_prescribers")}
+
+    whole = dict(report_job.write_reports(spark, city, fact, root).collect())
+    report_job.write_reports(spark, city, fact.where("presc_state = 'CA'"), root)
+    before = read()
+    assert before != whole
+    for step, calls, expected in [("stage", 0, before), ("stage", 1, before), ("move", 0, before), ("move", 1, whole)]:
+        real, made = getattr(sinks, step), []
+
+        def stopping(*arguments):
+            if len(made) == calls:
+                raise KeyboardInterrupt
+            made.append(real(*arguments))
+            if step == "move":  # the run stops right after the rename
+                raise KeyboardInterrupt
+            return made[-1]
+
+        with monkeypatch.context() as patch:
+            patch.setattr(sinks, step, stopping)
+            with pytest.raises(KeyboardInterrupt):
+                report_job.write_reports(spark, city, fact, root)
+        assert read() == expected
+    assert dict(report_job.write_reports(spark, city, fact, root).collect()) == read() == whole
+
+
+def test_a_csv_file_read_with_declared_and_with_inferred_types(spark, tmp_path):
+    declared = [("id", "bigint"), ("name", "string"), ("size", "double"), ("code", "string"), ("none", "string")]
+    text = '\ufeffid,name,size,code,none\r\n1,"a, ""b""",2,007,\nid,name,size,code,none\n\n3000000000,x,NaN,n/a,""\n4,short\n'
+    (tmp_path / "d.csv").write_text(text, encoding="utf-8", newline="")
+    path = str(tmp_path / "d.csv")
+    expected = [(1, 'a, "b"', 2.0, "007", None), (3000000000, "x", float("nan"), "n/a", None)]
+    for columns in (declared, None):
+        rows = staging.load_files(spark, path, "csv", columns)
+        assert rows.dtypes == declared
+        assert sorted(map(repr, map(tuple, rows.collect()))) == sorted(map(repr, expected))
 
 
 def test_a_fact_folder_without_data_is_an_error(spark, tmp_path):
@@ -119,7 +158,7 @@ def test_whole_job_twice_gives_same_counts(spark, tmp_path):
     assert first == second
     want = sorted(duck_over(folder).execute(outputs.RUN_PRESCRIBER_REPORTS_SQL).fetchall())
     assert first == want
-    assert spark.read.parquet(f"{root}/city_report").count() == dict(first)["city_report"]
+    assert sinks.read_output(spark, root, "city_report").count() == dict(first)["city_report"]
     assert not os.listdir(os.path.join(root, "_work"))
 
 
@@ -177,9 +216,9 @@ def test_the_command_writes_reports_from_csv_deliveries(spark, tmp_path):
     assert submit.main(arguments) == 0 and submit.main(arguments) == 0  # a rerun replaces the reports
     cities = cleaning.clean_city(ingest.load_city_csv(spark, folder))
     want = reports.city_report(cities, cleaning.clean_fact(read_table(spark, folder, "presc_fact")))
-    got = spark.read.parquet(str(tmp_path / "out" / "city_report"))
+    got = sinks.read_output(spark, arguments[2], "city_report")
     assert got.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert spark.read.parquet(str(tmp_path / "out" / "city_quarantine")).count() > 0
+    assert sinks.read_output(spark, arguments[2], "city_quarantine").count() > 0
     assert submit.main([str(tmp_path / "none"), *arguments[1:]]) == 1
 
 

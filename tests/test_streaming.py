@@ -114,5 +114,5 @@ def test_a_replayed_batch_counts_nothing_twice(spark, tmp_path):
     run(start())
     fact = csv_lines.accepted_rows(csv_lines.parse_fact_lines(lines)).drop("file_name", "line_no")
     want = reports.top_prescribers(cleaning.clean_fact(fact))
-    got = spark.read.parquet(f"{base}/out/top_prescribers")
+    got = sinks.read_output(spark, f"{base}/out", "top_prescribers")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
