@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.jobs.cleaning import CLEAN_CITY_SQL, CLEAN_FACT_SQL, clean_city, clean_fact, raw_city
+from rxflow.jobs.cleaning import CLEAN_CITY_SQL, CLEAN_FACT_SQL, clean_city, clean_fact, raw_city, raw_fact
 from rxflow.plans import reports
 
 # Common table expressions shared by the reference SQL of the reports.
@@ -265,3 +265,37 @@ def approx_claim_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_fact_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """About one percent of cleaned rows, drawn independently in every state."""
     return reports.sample_by_state(clean_fact(spark, data_dir), fraction=0.01)
+
+
+CLAIM_SUBTOTALS_SQL = f"""
+WITH {CLEAN_TABLES_CTE}
+SELECT CASE GROUPING(presc_state, presc_spclt, drug_name)
+           WHEN 0 THEN 'presc_state,presc_spclt,drug_name' WHEN 1 THEN 'presc_state,presc_spclt'
+           WHEN 2 THEN 'presc_state,drug_name' WHEN 3 THEN 'presc_state' WHEN 4 THEN 'presc_spclt,drug_name'
+           WHEN 5 THEN 'presc_spclt' WHEN 6 THEN 'drug_name' ELSE 'total' END AS level,
+       presc_state, presc_spclt, drug_name, count(DISTINCT presc_id) AS prescribers,
+       CAST(sum(trx_cnt) AS BIGINT) AS trx_counts, sum(total_drug_cost) AS drug_cost
+FROM clean_fact GROUP BY CUBE (presc_state, presc_spclt, drug_name)
+"""
+
+
+def claim_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims, cost and prescribers by state, specialty and drug with all subtotals, for dashboards."""
+    return reports.claim_subtotals(clean_fact(spark, data_dir))
+
+
+SENIOR_CLAIM_SHARE_SQL = """
+SELECT *, claims_low / nullif(claims, 0) AS share_low, claims_high / nullif(claims, 0) AS share_high FROM (
+    SELECT drug_name, CAST(sum(total_claim_count) AS BIGINT) AS claims,
+           CAST(sum(least(total_claim_count, coalesce(total_claim_count_ge65,
+               CASE WHEN ge65_suppress_flag = '#' THEN 11 ELSE 0 END))) AS BIGINT) AS claims_low,
+           CAST(sum(least(total_claim_count, coalesce(total_claim_count_ge65,
+               CASE WHEN ge65_suppress_flag = '*' THEN 10 ELSE total_claim_count END))) AS BIGINT) AS claims_high
+    FROM presc_fact WHERE npi IS NOT NULL AND drug_name IS NOT NULL AND total_claim_count IS NOT NULL GROUP BY drug_name
+) AS sums
+"""
+
+
+def senior_claim_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug, bounds of the share of claims for patients aged 65 and over."""
+    return reports.senior_claim_share(raw_fact(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxflow.functions import zip_count
 from rxflow.operators.aggregates import activity_measures, claims_sum
-from rxflow.operators.cleaning import experience_filter
+from rxflow.operators.cleaning import drop_incomplete_rows, experience_filter
 from rxflow.operators.ranking import dense_rank_desc, dense_rank_window
 from rxflow.schemas import CITY_REPORT_NAMES, TOP_PRESCRIBERS_NAMES
 
@@ -236,3 +236,41 @@ def sample_by_state(clean: DataFrame, fraction: float = 0.01, seed: int | None =
     list of states and runs as a filter inside each task.
     """
     return clean.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def claim_subtotals(clean: DataFrame, dimensions: tuple[str, ...] = ("presc_state", "presc_spclt", "drug_name")) -> DataFrame:
+    """Prescribers, claims and cost for every combination of the dimensions, with all subtotals.
+
+    ``level`` names the dimensions that a row is grouped by, or is 'total'; the others are NULL. The
+    fact is summed up per prescriber first, so only those sums are repeated for each level.
+    """
+    summed = clean.groupBy("presc_id", *dimensions).agg(
+        claims_sum().alias("trx_counts"), F.sum("total_drug_cost").alias("drug_cost")
+    )
+    levels = summed.cube(*dimensions).agg(
+        F.array_join(F.array(*(F.when(F.grouping(name) == 0, name) for name in dimensions)), ",").alias("level"),
+        F.count_distinct("presc_id").alias("prescribers"),
+        F.sum("trx_counts").alias("trx_counts"),
+        F.sum("drug_cost").alias("drug_cost"),
+    )
+    level = F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level")
+    return levels.select(level, *dimensions, "prescribers", "trx_counts", "drug_cost")
+
+
+def senior_claim_share(raw: DataFrame) -> DataFrame:
+    """Per drug: the least and greatest possible share of claims for patients aged 65 and over.
+
+    Suppressed counts are bounded by their flag: '*' stands for at most 10 claims, '#' for more than
+    10, anything else for any number. No count exceeds the row's total.
+    """
+    total, senior, flag = F.col("total_claim_count"), F.col("total_claim_count_ge65"), F.col("ge65_suppress_flag")
+    low = F.coalesce(senior, F.when(flag == "#", 11).otherwise(0))
+    high = F.coalesce(senior, F.when(flag == "*", 10).otherwise(total))
+    rows = drop_incomplete_rows(raw).where(total.isNotNull())
+    sums = rows.groupBy("drug_name").agg(
+        claims_sum("total_claim_count").alias("claims"),
+        F.sum(F.least(low, total).cast("bigint")).alias("claims_low"),
+        F.sum(F.least(high, total).cast("bigint")).alias("claims_high"),
+    )
+    shares = [F.try_divide(f"claims_{end}", "claims").alias(f"share_{end}") for end in ("low", "high")]
+    return sums.select("*", *shares)

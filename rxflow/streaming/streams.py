@@ -30,6 +30,7 @@ from rxflow import sinks
 from rxflow.functions import parse_years, round_half_up_int
 from rxflow.operators import cleaning
 from rxflow.operators.aggregates import missing_profile_aggregates, profile_rows
+from rxflow.operators.joins import null_safe_keys
 from rxflow.operators.ranking import dense_rank_window
 from rxflow.plans.reports import join_city_activity, top_prescribers
 from rxflow.schemas import CSV_LINES_SCHEMA, RAW_FACT_NAMES, STAGING_FILES_SCHEMA
@@ -141,24 +142,32 @@ def claim_key_aggregates(rows: DataFrame) -> DataFrame:
     )
 
 
-def city_report_from_aggregates(clean_city: DataFrame, aggregates: DataFrame) -> DataFrame:
-    """The city report computed from ``claim_key_aggregates``.
+def city_activity_from_aggregates(aggregates: DataFrame, cities: DataFrame | None = None) -> DataFrame:
+    """Claims and prescribers per (presc_state, presc_city), computed from ``claim_key_aggregates``.
 
     A row lacking a claim count takes its prescriber's rounded mean over all known counts (in
     every state and city), so a key contributes its known sum plus its missing rows times that
-    mean; a key with neither contributes NULL, which the sum skips.
+    mean; a key with neither contributes NULL, which the sum skips. ``cities`` (``_presc_state``,
+    ``_presc_city``) restricts the result.
     """
     means = aggregates.groupBy("presc_id").agg(
         round_half_up_int(F.try_divide(F.sum("known_sum").cast("double"), F.sum("known_rows"))).alias("mean_trx")
     )
+    if cities is not None:
+        pairs = [("presc_state", "_presc_state"), ("presc_city", "_presc_city")]
+        aggregates = aggregates.join(cities, null_safe_keys(aggregates, cities, pairs), "left_semi")
     keyed = aggregates.join(means, "presc_id", "left")
     imputed = F.when(F.col("missing_rows") > 0, F.col("missing_rows") * F.col("mean_trx").cast("bigint"))
     known = F.when(F.col("known_rows") > 0, F.col("known_sum"))
     contribution = F.when(known.isNull(), imputed).when(imputed.isNull(), known).otherwise(known + imputed)
-    activity = keyed.groupBy("presc_state", "presc_city").agg(
+    return keyed.groupBy("presc_state", "presc_city").agg(
         F.sum(contribution).alias("trx_counts"), F.count_distinct("presc_id").alias("presc_counts")
     )
-    return join_city_activity(clean_city, activity)
+
+
+def city_report_from_aggregates(clean_city: DataFrame, aggregates: DataFrame) -> DataFrame:
+    """The city report computed from ``claim_key_aggregates``."""
+    return join_city_activity(clean_city, city_activity_from_aggregates(aggregates))
 
 
 def start_city_report(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from rxflow.jobs import cleaning, ingest, outputs, prescribers, quality, reports
+from rxflow.jobs import cities, cleaning, deliveries, ingest, outputs, prescribers, quality, reports
 from tests.conftest import assert_same_rows, data_dir, duck_over
 
 
 def _pairs():
-    for module in (cleaning, reports, quality, ingest, outputs, prescribers):
+    for module in (cleaning, reports, quality, ingest, outputs, prescribers, cities, deliveries):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
