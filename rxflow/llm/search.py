@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxflow.llm.corpus import stored, texts
-from rxflow.llm.decontaminate import item_blocks
 
 #: Words of questions that are answered in one pass over the documents.
 BLOCK_WORDS = 200_000
@@ -41,6 +40,15 @@ def terms_of(text: str) -> list[bytes]:
     return text.encode().translate(TERM_BYTES).split(b" ")
 
 
+def question_blocks(questions: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The different questions (``item_id``, ``text``) in blocks of about BLOCK_WORDS words."""
+    rows = questions.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    words = rows.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    blocks = words // BLOCK_WORDS + 1
+    for i in range(blocks):
+        yield [tuple(row) for row in rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()]
+
+
 def numbered_terms(questions: list[str]) -> tuple[dict[bytes, int], list[tuple[np.ndarray, np.ndarray]]]:
     """A number for each term, and for each question its terms' numbers with how often it has them."""
     numbers: dict[bytes, int] = {}
@@ -164,7 +172,7 @@ def search(
     """
     rows = texts(documents, id_col, text_col)
     found = []
-    for block in item_blocks(questions.dropDuplicates(["item_id", "text"]), BLOCK_WORDS):
+    for block in question_blocks(questions):
         numbers, asked = numbered_terms([text for _, text in block])
         counts = stored(rows.select("doc_id", term_counts(F.col("text"), numbers).alias("c")), "term-counts")
         counts = counts.select("doc_id", "c.*").where("n > 0")
@@ -182,7 +190,4 @@ def search(
             [(i, item) for i, (item, _) in enumerate(block)], "question int, item_id bigint"
         )
         found.append(best.join(F.broadcast(ids), "question").select("item_id", "rank", "doc_id", "score"))
-    nothing = rows.limit(0).select(
-        *(F.lit(None).cast(kind).alias(name) for name, kind in [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")])
-    )
-    return reduce(DataFrame.union, found or [nothing])
+    return reduce(DataFrame.union, found)

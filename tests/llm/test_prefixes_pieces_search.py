@@ -123,7 +123,8 @@ def brute_force_search(documents: list[tuple], items: list[tuple], k: int = 20)
 
 
 @pytest.mark.parametrize("batch", [7, 10_000])
-def test_search_equals_brute_force(spark, documents, corpus, batch):
+def test_search_equals_brute_force(spark, monkeypatch, documents, corpus, batch):
+    monkeypatch.setattr(search, "BLOCK_WORDS", batch * 5)  # several blocks of questions, or one
     rng = random.Random(11)
     common = [f"W{i}é" for i in range(30)]
     rows = [(d["doc_id"], d["text"]) for d in documents]
