@@ -32,7 +32,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, lines
     with a word that equal an earlier line; ``n_repeat_words``, words in three-word windows that
-    occur twice or more. Windows are told apart by at least 40 bits of a hash.
+    occur twice or more. Windows are told apart by 64 bits of a hash.
     """
     trimmed = F.btrim("text", F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \t\n\x0b\f\r]+"))
@@ -40,8 +40,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
     counted = documents.select(
         "*", words.alias("_words"), lines.alias("_lines"), F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).alias("_symbols")
     ).drop("text")
-    # A window's hash, its low bits replaced by the window's place: sorting brings equal windows together.
-    bits = "ceil(log2(size(_words) + 1))"
+    # Sorting the windows' hashes, each with the window's place, brings equal ones together.
     window = "xxhash64(_words[i], _words[i + 1], _words[i + 2])"
     counted = counted.select(
         *(c for c in counted.columns if c not in ("_words", "_lines", "_symbols")),
@@ -49,21 +48,17 @@ def text_counts(documents: DataFrame) -> DataFrame:
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.col("_symbols").cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.expr(f"int({bits})").alias("_bits"),
         F.expr(
             f"""if(size(_words) < 3, array(), sort_array(transform(sequence(0, size(_words) - 3),
-            i -> shiftleft(shiftright({window}, int({bits})), int({bits})) | i)))"""
-        ).cast("array<bigint>").alias("_sorted"),
-    )
-    same = "shiftright(x ^ {}, _bits) = 0"
-    repeated = f"""filter(_sorted, (x, i) -> (i > 0 and {same.format('_sorted[greatest(i - 1, 0)]')})
-        or (i < size(_sorted) - 1 and {same.format('_sorted[least(i + 1, size(_sorted) - 1)]')}))"""
-    counted = counted.withColumn(
-        "_places", F.expr(f"sort_array(transform({repeated}, x -> x & (shiftleft(1L, _bits) - 1)))")
+            i -> struct({window} AS hash, bigint(i) AS place))))"""
+        ).cast("array<struct<hash: bigint, place: bigint>>").alias("_sorted"),
     )
+    repeated = """filter(_sorted, (x, i) -> (i > 0 and x.hash = _sorted[greatest(i - 1, 0)].hash)
+        or (i < size(_sorted) - 1 and x.hash = _sorted[least(i + 1, size(_sorted) - 1)].hash))"""
+    counted = counted.withColumn("_places", F.expr(f"sort_array(transform({repeated}, x -> x.place))"))
     # Each repeated window covers three words, less what the window before it covers.
     covered = "aggregate(_places, named_struct('n', 0L, 'last', -3L), (s, p) -> named_struct('n', s.n + least(3L, p - s.last), 'last', p), s -> s.n)"
-    return counted.withColumn("n_repeat_words", F.expr(covered)).drop("_bits", "_sorted", "_places")
+    return counted.withColumn("n_repeat_words", F.expr(covered)).drop("_sorted", "_places")
 
 
 def transformed(counts: DataFrame) -> DataFrame:

@@ -2,13 +2,18 @@
 
 Exact patterns with checks (address octets, card checksum, digit counts) give the spans that are
 always reported. Two loose generators propose many more, overlapping spans: anything around an @
-and any longer run of digits. Boosted trees judge each proposal by its format and its context.
-They learn from the exact spans which shapes and surroundings carry personal data, and a threshold
-calibrated on documents kept out of learning selects what is reported besides.
+and any longer run of digits. Boosted trees judge each proposal by its format, its own checks and its
+context. They learn from the exact spans which shapes and surroundings carry personal data, but do not
+see what alone makes a pattern exact: the plus sign of a phone number and the letters allowed in an
+address. So they also find numbers written without the sign and addresses with other letters, while
+a card number with a wrong checksum stays one. A threshold calibrated on documents kept out of
+learning selects what is reported besides.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,35 +32,61 @@ OCTETS = r"^0*(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.0*(?:25[0-5]|2[0-4]\d|1?\d?\d)){3
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Generators of proposals: kind, what a text must contain, pattern.
 PROPOSALS = (
-    ("address", "@", r"[^\s@]{1,64}@[^\s@]{1,255}"),
+    ("address", "@", r"(?:(?<![^\s@])|\G)[^\s@]++@[^\s@]++"),
     ("number", "[0-9]", r"\+?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+"),
 )
 CONTEXT_WORDS = r"(?i)\b(?:phone|tel|call|fax|mobile|cell|card|visa|account|iban|ssn|e-?mail|contact|write|address|ip)\b"
 
-#: Proposals that the trees learn from at most, those least by a hash of their place; the folds of
+#: Proposals that the trees learn from at most, those least by a hash of their text and place; the folds of
 #: documents, one of which calibrates; and the share of right ones the threshold must reach there.
 MOST_TRAINING, FOLDS, PRECISION = 50_000, 5, 0.98
 
+#: Matches whose positions are added up one after the other; see ``matches``.
+BLOCK = 256
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Matches of a pattern from the left, as structs of value, start and end in code points.
 
-    Splitting gives the gaps between the matches; their lengths add up to the positions.
+    Splitting gives the gaps between the matches; their lengths add up to the positions. Matches are
+    taken in blocks, each from the position where the one before ends: appending to one long array
+    would copy it for every match.
     """
     gaps = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<value: string, start: int, end: int>>")
 
+    def width(total: Column, pair: Column) -> Column:
+        return total + pair["gap"] + F.length(pair["value"])
+
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + pair["gap"]
         end = start + F.length(pair["value"])
         span = F.struct(pair["value"].alias("value"), start.alias("start"), end.alias("end"))
         return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
+    def placed(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+
+    def added(starts: Column, block: Column) -> Column:
+        return F.array_append(starts, F.aggregate(block, F.element_at(starts, -1), width))
+
+    def all_placed(blocks: Column) -> Column:
+        return F.flatten(F.zip_with(blocks, F.slice(F.aggregate(blocks, F.array(F.lit(0)), added), 1, F.size(blocks)), placed))
+
+    def in_blocks(pairs: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(pairs, i * BLOCK + 1, BLOCK))
+
     pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    return once(once(pairs, in_blocks), all_placed)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def passes_checksum(digits: Column) -> Column:
@@ -114,21 +145,28 @@ def proposals(text: Column) -> Column:
 
 
 def features() -> dict[str, Column]:
-    """Format and context of a proposal in columns ``value``, ``before`` and ``after``."""
-    count = lambda pattern: F.size(F.regexp_extract_all("value", F.lit(pattern), F.lit(0))).cast("double")
+    """Format, checks and context of a proposal in columns ``value``, ``before`` and ``after``.
+
+    A leading plus sign is left out, and letters of all scripts count alike.
+    """
+    body = F.regexp_replace("value", r"^\+", "")
+    digits = F.regexp_replace("value", "[^0-9]", "")
+    count = lambda pattern: F.size(F.regexp_extract_all(body, F.lit(pattern), F.lit(0))).cast("double")
     flag = lambda condition: condition.cast("double")
+    card = F.when(F.length(digits).between(13, 19), passes_checksum(digits)).otherwise(False)
     return {
-        "length": F.length("value").cast("double"),
-        "digits": count("[0-9]"),
-        "letters": count("[A-Za-z]"),
+        "length": F.length(body).cast("double"),
+        "digits": F.length(digits).cast("double"),
+        "letters": count(r"\p{L}"),
         "dots": count(r"\."),
         "blanks": count(r"[\x20()]"),
         "dashes": count("[-/]"),
         "groups": count("[0-9]+"),
-        "first_group": F.length(F.regexp_extract("value", "[0-9]+", 0)).cast("double"),
-        "last_group": F.length(F.regexp_extract("value", "[0-9]+$", 0)).cast("double"),
-        "plus": flag(F.col("value").startswith("+")),
-        "domain": flag(F.col("value").rlike(r"@[A-Za-z0-9-]+\.[A-Za-z]")),
+        "first_group": F.length(F.regexp_extract(body, "[0-9]+", 0)).cast("double"),
+        "last_group": F.length(F.regexp_extract(body, "[0-9]+$", 0)).cast("double"),
+        "checksum": flag(card),
+        "octets": flag(body.rlike(OCTETS)),
+        "domain": flag(body.rlike(r"@[\p{L}0-9-]+\.\p{L}")),
         "word_before": flag(F.col("before").rlike(CONTEXT_WORDS)),
         "open_before": flag(F.col("before").rlike(r"(^|\s)$")),
         "open_after": flag(F.col("after").rlike(r"^($|[\s.,;:!?])")),
@@ -136,18 +174,20 @@ def features() -> dict[str, Column]:
 
 
 def calibrated(judged: DataFrame) -> float | None:
-    """Least probability from which on PRECISION of the proposals are right; None if there is none.
+    """Probability from which on PRECISION of the proposals are right; None if there is none.
 
-    Only a count for each hundredth of probability goes to the driver.
+    It lies halfway between the least probability that can be let in and the next lower one that
+    occurs. Only a count for each hundredth of probability goes to the driver.
     """
     cell = F.floor(F.col("probability") * 100)
     rows = judged.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+    rows.sort(key=lambda row: -row["cell"])
     total = right = 0
     best = None
-    for row in sorted(rows, key=lambda row: -row["cell"]):
+    for row, lower in zip(rows, [*(row["cell"] for row in rows[1:]), None]):
         total, right = total + row["n"], right + row["right"]
         if right >= PRECISION * total:
-            best = row["cell"] / 100
+            best = (row["cell"] + (row["cell"] if lower is None else lower + 1)) / 200
     return best
 
 
@@ -168,10 +208,19 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     proposed = (
         rows.where(F.size("proposals") > 0)
         .select("row", fold("doc_id", FOLDS).alias("fold"), "base", F.inline("proposals"))
-        .select("row", "fold", "kind", "start", "end", touching.cast("double").alias("label"), *(c.alias(n) for n, c in features().items()))
+        .select(
+            "row",
+            "fold",
+            "kind",
+            "start",
+            "end",
+            touching.cast("double").alias("label"),
+            F.xxhash64("value", "before", "start").alias("order"),
+            *(c.alias(n) for n, c in features().items()),
+        )
     )
     proposed = VectorAssembler(inputCols=list(features()), outputCol="features").transform(proposed)
-    training = proposed.where("fold > 0").select("label", "features", F.xxhash64("row", "start", "kind").alias("order"))
+    training = proposed.where("fold > 0").select("label", "features", "order")
     training = stored(training.orderBy("order").limit(MOST_TRAINING).select("label", "features"), "proposals")
     selected = None
     if training.select("label").distinct().count() == 2:

@@ -153,7 +153,8 @@ def robust_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document, whether it breaks a rule, and whether it is kept."""
     text = F.coalesce("text", F.lit("")).alias("text")
     documents = read_table(spark, folder, "documents").select("doc_id", text, "lang", "source")
-    return outliers.judged(documents, ["lang", "source"])
+    found = outliers.judged(documents, ["lang", "source"])
+    return found.select(*(name for name in found.columns if name != "distance"), "distance")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

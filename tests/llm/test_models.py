@@ -13,7 +13,7 @@ import pytest
 import zlib
 from pyspark.sql import functions as F
 
-from rxflow.llm import decontaminate, katz, outliers, queries
+from rxflow.llm import decontaminate, katz, outliers, pii, queries
 
 from .conftest import prose, same_rows
 
@@ -157,6 +157,35 @@ def test_personal_data_equals_the_plain_definition(spark, corpus, documents):
     same_rows(queries.personal_data(spark, corpus).drop("spans"), expected)
 
 
+def test_trees_find_what_the_exact_patterns_miss(spark):
+    """All numbers and addresses are made up."""
+    rng = random.Random(8)
+    number = lambda n: "".join(rng.choices("123456789", k=n))
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
+    texts = []
+    for i in range(600):
+        phone = f"{number(1)} {number(3)} {number(3)} {number(4)}"
+        card = number(16)
+        while luhn(card):
+            card = number(16)
+        name, other = ("".join(rng.choices("abcdefgh", k=rng.randint(2, 25))) for _ in range(2))
+        texts.append([f"Please call +{phone} today.", f"Order {card} was sent.", f"Write to {name}@mail.example.com, or {other}@home now."][i % 3])
+    missed = {1000: "Please call 1 555 234 9876 today.", 1001: "Write to ren\u00e9@mail.example.com, or not."}
+    wrong = {1002: "Order 4111111111111112 was sent.", 1003: "Write to someone@home now."}
+    rows = [*enumerate(texts), *missed.items(), *wrong.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: [text[s.start : s.end] for s in row.spans] for row in pii.find_personal_data(table).collect() for text in [dict(rows)[row.doc_id]]}
+    assert found[1000] == ["1 555 234 9876"] and found[1001] == ["ren\u00e9@mail.example.com,"]
+    assert not found[1002] and not found[1003]
+    assert not any(found[i] for i in range(1, 600, 3))
+
+
+def test_many_numbers_in_one_text_keep_their_places(spark):
+    text = "\u00e9 12, " * 100_000 + "card 4111 1111 1111 1111"
+    row = spark.createDataFrame([(text,)], "text string").select(pii.base_spans(F.col("text")).alias("spans")).first()
+    assert [text[s.start : s.end] for s in row.spans] == ["4111 1111 1111 1111"]
+
+
 def plain_counts(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(zip(words, words[1:], words[2:]))
