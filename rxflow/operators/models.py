@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,32 +130,30 @@ def claim_model_accuracy(raw: DataFrame) -> DataFrame:
 
 
 def prescriber_profiles(clean: DataFrame) -> DataFrame:
-    """Per prescriber: rows, total claims and a vector with the share of claims of every drug.
+    """Per prescriber: rows, total claims and a sparse vector with the share of claims of every drug.
 
-    The shares are the mean of the drugs as unit vectors, weighted by claims; Spark combines them
-    in each task before the shuffle. A prescriber without known claims has zero shares.
+    Claims are summed by prescriber and drug first, so a profile is built from one number for each of
+    the prescriber's own drugs. A prescriber without known claims has zero shares.
     """
     claims = F.coalesce(F.col("trx_cnt"), F.lit(0)).cast("double")
-    rows = clean.select("presc_id", "drug_name", claims.alias("claims"))
-    drugs = Pipeline(
-        stages=[
-            StringIndexer(inputCol="drug_name", outputCol="drug", handleInvalid="keep"),
-            OneHotEncoder(inputCol="drug", outputCol="drug_vector", dropLast=False),
-        ]
-    )
-    rows = drugs.fit(rows).transform(rows)
-    totals = rows.groupBy("presc_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("claims").alias("total_trx"))
-    known = rows.where("claims > 0").groupBy("presc_id")
-    shares = known.agg(Summarizer.mean(F.col("drug_vector"), F.col("claims")).alias("drug_shares"))
-    size = rows.schema["drug_vector"].metadata["ml_attr"]["num_attrs"]
-    nothing = array_to_vector(F.array_repeat(F.lit(0.0), size))
-    return totals.join(shares, "presc_id", "left").select(
+    sums = clean.groupBy("presc_id", "drug_name").agg(F.count(F.lit(1)).alias("rows"), F.sum(claims).alias("claims"))
+    sums = stored(sums, "prescriber-drugs")
+    drugs = StringIndexer(inputCol="drug_name", outputCol="drug", handleInvalid="keep").fit(sums)
+    size = len(drugs.labels) + 1
+
+    @F.udf(VectorUDT())
+    def shares(own, total):
+        return Vectors.sparse(size, [(int(row["drug"]), row["claims"] / total) for row in own])
+
+    own = F.collect_list(F.when(F.col("claims") > 0, F.struct("drug", "claims"))).alias("own")
+    totals = drugs.transform(sums).groupBy("presc_id").agg(F.sum("rows").alias("rows"), F.sum("claims").alias("total_trx"), own)
+    return totals.select(
         "presc_id",
         "rows",
         F.col("total_trx").cast("bigint").alias("total_trx"),
         F.log1p("total_trx").alias("log_trx"),
         F.log1p("rows").alias("log_rows"),
-        F.coalesce("drug_shares", nothing).alias("drug_shares"),
+        shares("own", "total_trx").alias("drug_shares"),
     )
 
 
