@@ -53,6 +53,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored_by_key(df: DataFrame, label: str, key: str) -> DataFrame:
+    """Like ``stored``, in buckets by ``key``: what is grouped or joined by the key need not be shuffled again."""
+    spark = df.sparkSession
+    name = f"{label}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", f"{work_root(spark)}/{name}").saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def frequent_keys(rows: DataFrame, key: str) -> list:
     """Values of ``key`` that hold at least one part in FREQUENT_KEYS of all rows; nulls aside."""
     counts = stored(rows.groupBy(key).agg(F.count("*").alias("_rows")), "key-counts")

@@ -9,7 +9,8 @@ Texts are kept in chunks of numbered words. What the model must know of a run of
 it occurs and how much is left for words never seen after it, is a sum over all chunks: each chunk
 sends its part once for each different run, to a partition chosen by the run's hash, and gets the
 total back. So no machine holds a vocabulary, rare words have runs of their own in a corpus of any
-size, and a frequent run costs its partition one number for each chunk.
+size, and a frequent run costs its partition one number for each chunk. Most runs occur in one chunk
+only; the first answer says so, and that chunk works out their back-off weights by itself.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.llm.corpus import stored, texts
+from rxflow.llm.corpus import stored, stored_by_key, texts
 
 #: Words in the longest runs that are counted: a word and those before it that it depends on.
 ORDER = 3
@@ -36,7 +37,7 @@ PARTITION_TOKENS, CHUNK_TOKENS = 2_000_000, 700_000
 END = "\n"
 
 SENT = "part long, chunk long, keys binary, sums binary"
-ANSWERS = "part long, chunk long, totals binary, kinds array<double>"
+ANSWERS = "part long, chunk long, totals binary, alone binary, kinds array<double>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,7 +71,13 @@ def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 _SENT = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary())])
 _ANSWERS = pa.schema(
-    [("part", pa.int64()), ("chunk", pa.int64()), ("totals", pa.binary()), ("kinds", pa.list_(pa.float64()))]
+    [
+        ("part", pa.int64()),
+        ("chunk", pa.int64()),
+        ("totals", pa.binary()),
+        ("alone", pa.binary()),
+        ("kinds", pa.list_(pa.float64())),
+    ]
 )
 
 
@@ -134,6 +141,7 @@ class Runs:
         self.hashes = [words]
         #: Tokens that end a run of each length, which may start with the END before the text.
         self.ends = [np.arange(1, len(words))]
+        self._found: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
         for size in range(2, order + 1):
             last = self.hashes[-1]
             self.hashes.append(np.r_[np.uint64(0), (last[:-1] ^ last[:-1] >> np.uint64(31)) * _MIX + words[1:]])
@@ -141,11 +149,16 @@ class Runs:
 
     def kinds(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Different runs of ``size`` words, sorted, and which of them ends at each of ``ends``."""
-        return np.unique(self.hashes[size - 1][self.ends[size - 1]], return_inverse=True)
+        return self._different("kinds", size, size, self.ends[size - 1])
 
     def contexts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The same for these runs without their last words."""
-        return np.unique(self.hashes[size - 2][self.ends[size - 1] - 1], return_inverse=True)
+        return self._different("contexts", size, size - 1, self.ends[size - 1] - 1)
+
+    def _different(self, name: str, size: int, words: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if (name, size) not in self._found:
+            self._found[name, size] = np.unique(self.hashes[words - 1][ends], return_inverse=True)
+        return self._found[name, size]
 
 
 def sent(step: int, parts: int, chunk: int, keys: np.ndarray, sums: np.ndarray) -> list[tuple]:
@@ -160,16 +173,20 @@ def sent(step: int, parts: int, chunk: int, keys: np.ndarray, sums: np.ndarray)
 
 
 def totals(rows: DataFrame, width: int, finish: Callable[[np.ndarray], tuple[np.ndarray, list | None]]) -> DataFrame:
-    """Answers to all chunks: what ``finish`` makes of the totals of each key that they sent."""
+    """Answers to all chunks: what ``finish`` makes of the totals of each key that they sent.
+
+    ``alone`` tells which keys no other chunk sent.
+    """
 
     def summed(group: pa.Table) -> pa.Table:
         keys = [unpacked_keys(k) for k in group["keys"].to_pylist()]
         sums = np.concatenate([unpacked(s, np.float64).reshape(width, -1) for s in group["sums"].to_pylist()], axis=1)
         found, places = np.unique(np.concatenate(keys), return_inverse=True)
         answer, kinds = finish(np.stack([np.bincount(places, row, len(found)) for row in sums]))
+        alone = np.bincount(places, minlength=len(found)) == 1
         cuts = np.cumsum([0, *map(len, keys)])
         rows = [
-            (part, chunk, packed(answer[:, places[a:b]].ravel()), None if a else kinds)
+            (part, chunk, packed(answer[:, places[a:b]].ravel()), packed(alone[places[a:b]]), None if a else kinds)
             for part, chunk, a, b in zip(group["part"].to_pylist(), group["chunk"].to_pylist(), cuts, cuts[1:])
         ]
         return pa.Table.from_batches([batch_of(rows, _ANSWERS)])
@@ -228,14 +245,36 @@ class Model:
         return np.r_[0.0, self.factors[size - 2], 1.0][np.minimum(counts, DISCOUNTED + 1)]
 
     def answers(self, table: pa.Table) -> dict[int, np.ndarray]:
-        """The answers to one chunk by step, in the order of its sorted keys."""
+        """The answers to one chunk by step, in the order of its sorted keys.
+
+        Counts have a second row: whether the run occurs in this chunk alone.
+        """
         found = defaultdict(list)
-        for part, data in sorted(zip(table["part"].to_pylist(), table["totals"].to_pylist())):
+        for part, data, alone in sorted(zip(*(table[name].to_pylist() for name in ("part", "totals", "alone")))):
             step = part // self.parts
-            kind, width = (np.int64, 1) if step < self.order else (np.float32, 2)
-            found[step].append(unpacked(data, kind).reshape(width, -1))
+            if step < self.order:
+                found[step].append(np.stack([unpacked(data, np.int64), unpacked(alone, np.bool_)]))
+            else:
+                found[step].append(unpacked(data, np.float32).reshape(2, -1))
         return {step: np.concatenate(own, axis=1) for step, own in found.items()}
 
+    def context_sums(self, runs: Runs, size: int, score: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
+        """What the chunk adds to the sums of each context of its runs of ``size`` words; see ``weighed``.
+
+        ``score`` is log10 of the probability of each token with one word fewer before it.
+        """
+        ends = runs.ends[size - 1]
+        training, count = runs.training[ends].astype(float), np.maximum(counts[size - 1][ends], 1)
+        keys, places = runs.contexts(size)
+        # Each occurrence adds its part of what the run adds once.
+        parts_of = [training, training * (1 - self.kept(size, count)), training * 10 ** score[ends] / count]
+        return np.stack([np.bincount(places, part, len(keys)) for part in parts_of])
+
+    def shared(self, runs: Runs, size: int, answers: dict[int, np.ndarray]) -> np.ndarray:
+        """Contexts of runs of ``size`` words whose sums need other chunks: seen in training, and not here alone."""
+        counts, alone = answers[size - 2]
+        return ((counts > 0) & (alone == 0))[np.searchsorted(runs.kinds(size - 1)[0], runs.contexts(size)[0])]
+
     def scores(self, runs: Runs, answers: dict[int, np.ndarray], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """log10 P(word | up to ``order`` - 1 words before) at each token, and the counts of runs that end there."""
         counts = []
@@ -250,7 +289,10 @@ class Model:
             ends = runs.ends[size - 1]
             if not len(ends):
                 break
-            unseen, seen = answers[self.order + size - 2][:, runs.contexts(size)[1]].astype(float)
+            weights = weighed(self.context_sums(runs, size, score, counts))[0]
+            if self.order + size - 2 in answers:
+                weights[:, self.shared(runs, size, answers)] = answers[self.order + size - 2]
+            unseen, seen = weights[:, runs.contexts(size)[1]].astype(float)
             own, context = counts[size - 1][ends], np.maximum(counts[size - 2][ends - 1], 1)
             known = np.log10(np.where(own > 0, own * self.kept(size, own) / context, 1)) + seen
             score[ends] = np.where(own > 0, known, unseen + score[ends])
@@ -280,18 +322,15 @@ def context_weights(chunks: DataFrame, answers: DataFrame, model: Model, size: i
     def send(own: pa.Table, known: pa.Table) -> pa.Table:
         chunk = own.to_pylist()[0]
         runs = Runs(chunk, model.order)
-        score, counts = model.scores(runs, model.answers(known), size - 1)
-        ends = runs.ends[size - 1]
-        training, count = runs.training[ends].astype(float), np.maximum(counts[size - 1][ends], 1)
-        keys, places = runs.contexts(size)
-        # Each occurrence adds its part of what the run adds once.
-        parts_of = [training, training * (1 - model.kept(size, count)), training * 10 ** score[ends] / count]
-        sums = np.stack([np.bincount(places, part, len(keys)) for part in parts_of], axis=1)
-        rows = sent(model.order + size - 2, model.parts, chunk["chunk"], keys, sums)
+        found = model.answers(known)
+        shared = model.shared(runs, size, found)
+        sums = model.context_sums(runs, size, *model.scores(runs, found, size - 1))
+        keys = runs.contexts(size)[0][shared]
+        rows = sent(model.order + size - 2, model.parts, chunk["chunk"], keys, sums[:, shared].T)
         return pa.Table.from_batches([batch_of(rows, _SENT)])
 
     numbers = chunks.select("chunk", "lengths", "training", "words", "places").groupBy("chunk")
-    known = answers.select("part", "chunk", "totals").groupBy("chunk")
+    known = answers.select("part", "chunk", "totals", "alone").groupBy("chunk")
     return totals(numbers.cogroup(known).applyInArrow(send, SENT), 3, weighed)
 
 
@@ -324,7 +363,8 @@ def score_documents(
     keep their rows. Runs of words are told apart by 64 bits of a hash.
     """
     rows = texts(documents, id_col, text_col)
-    chunks = stored(chunks_of(rows.withColumn("training", F.coalesce(training, F.lit(False)))), "text-chunks")
+    chunks = chunks_of(rows.withColumn("training", F.coalesce(training, F.lit(False))))
+    chunks = stored_by_key(chunks, "text_chunks", "chunk")  # the answers come to the chunks
     model, answers = fit(chunks, order)
 
     def scored(own: pa.Table, known: pa.Table) -> pa.Table:
@@ -338,7 +378,7 @@ def score_documents(
         return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    known = answers.select("part", "chunk", "totals").groupBy("chunk")
+    known = answers.select("part", "chunk", "totals", "alone").groupBy("chunk")
     return chunks.drop("tokens").groupBy("chunk").cogroup(known).applyInArrow(
         scored,
         f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
