@@ -9,15 +9,17 @@ Texts are kept in chunks of numbered words. What the model must know of a run of
 it occurs and how much is left for words never seen after it, is a sum over all chunks: each chunk
 sends its part once for each different run, to a partition chosen by the run's hash, and gets the
 total back. So no machine holds a vocabulary, rare words have runs of their own in a corpus of any
-size, and a frequent run costs its partition one number for each chunk. Most runs occur in one chunk
-only; the first answer says so, and that chunk works out their back-off weights by itself.
+size, and a frequent run costs its partition one number for each chunk.
+
+Most runs occur in one chunk only. Answers say so, and the chunk then knows that longer runs around
+such a run are its own too: it counts them and works out their back-off weights without asking.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ PARTITION_TOKENS, CHUNK_TOKENS = 2_000_000, 700_000
 #: Stands after the last word and before the first; no word holds white space.
 END = "\n"
 
-SENT = "part long, chunk long, keys binary, sums binary"
+SENT = "part long, chunk long, keys binary, sums binary, kinds array<double>"
 ANSWERS = "part long, chunk long, totals binary, alone binary, kinds array<double>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,15 +71,10 @@ def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-_SENT = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary())])
+_KINDS = ("kinds", pa.list_(pa.float64()))
+_SENT = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary()), _KINDS])
 _ANSWERS = pa.schema(
-    [
-        ("part", pa.int64()),
-        ("chunk", pa.int64()),
-        ("totals", pa.binary()),
-        ("alone", pa.binary()),
-        ("kinds", pa.list_(pa.float64())),
-    ]
+    [("part", pa.int64()), ("chunk", pa.int64()), ("totals", pa.binary()), ("alone", pa.binary()), _KINDS]
 )
 
 
@@ -155,39 +152,60 @@ class Runs:
         """The same for these runs without their last words."""
         return self._different("contexts", size, size - 1, self.ends[size - 1] - 1)
 
+    def asked(self, size: int, shared: list[np.ndarray]) -> np.ndarray:
+        """Which of ``kinds`` other chunks may hold: those whose runs of one word fewer are all ``shared``."""
+        ends, (keys, places) = self.ends[size - 1], self.kinds(size)
+        if size < 3:
+            return np.ones(len(keys), bool)
+        others = np.zeros(len(keys), bool)
+        others[places] = shared[size - 2][ends] & shared[size - 2][ends - 1]
+        return others
+
     def _different(self, name: str, size: int, words: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if (name, size) not in self._found:
             self._found[name, size] = np.unique(self.hashes[words - 1][ends], return_inverse=True)
         return self._found[name, size]
 
 
-def sent(step: int, parts: int, chunk: int, keys: np.ndarray, sums: np.ndarray) -> list[tuple]:
-    """Rows with the sums (one row of the array for each key) for every partition of a step."""
+def sent(
+    step: int, parts: int, chunk: int, keys: np.ndarray, sums: np.ndarray, kinds: list[float] | None = None
+) -> list[tuple]:
+    """Rows with the sums (one row of the array for each key) for every partition of a step.
+
+    ``kinds`` describes runs that the chunk has alone; it goes with the first row, which is always sent.
+    """
     part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
     return [
-        (step * parts + i, chunk, packed_keys(keys[a:b]), packed(sums[a:b].T.ravel()))
+        (step * parts + i, chunk, packed_keys(keys[a:b]), packed(sums[a:b].T.ravel()), None if i else kinds)
         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
-        if b > a
+        if b > a or i == 0
     ]
 
 
-def totals(rows: DataFrame, width: int, finish: Callable[[np.ndarray], tuple[np.ndarray, list | None]]) -> DataFrame:
-    """Answers to all chunks: what ``finish`` makes of the totals of each key that they sent.
+def totals(rows: DataFrame, order: int, parts: int) -> DataFrame:
+    """Answers to all chunks, from the totals of each key that they sent: ``counted`` or ``weighed``.
 
     ``alone`` tells which keys no other chunk sent.
     """
 
     def summed(group: pa.Table) -> pa.Table:
+        counts = group["part"][0].as_py() // parts < order
         keys = [unpacked_keys(k) for k in group["keys"].to_pylist()]
-        sums = np.concatenate([unpacked(s, np.float64).reshape(width, -1) for s in group["sums"].to_pylist()], axis=1)
+        kind, width = (np.float64, 1) if counts else (np.float32, 3)
+        sums = np.concatenate([unpacked(s, kind).reshape(width, -1) for s in group["sums"].to_pylist()], axis=1)
         found, places = np.unique(np.concatenate(keys), return_inverse=True)
-        answer, kinds = finish(np.stack([np.bincount(places, row, len(found)) for row in sums]))
+        sums = np.stack([np.bincount(places, row, len(found)) for row in sums])
+        answer = sums.astype(np.int64) if counts else weighed(sums)
+        known = [k for k in group["kinds"].to_pylist() if k]
+        kinds = np.sum([kinds_of(sums[0]), *known], axis=0).tolist() if counts else None
         alone = np.bincount(places, minlength=len(found)) == 1
         cuts = np.cumsum([0, *map(len, keys)])
         rows = [
-            (part, chunk, packed(answer[:, places[a:b]].ravel()), packed(alone[places[a:b]]), None if a else kinds)
-            for part, chunk, a, b in zip(group["part"].to_pylist(), group["chunk"].to_pylist(), cuts, cuts[1:])
+            (part, chunk, packed(answer[:, places[a:b]].ravel()), packed(alone[places[a:b]]), None if i else kinds)
+            for i, (part, chunk, a, b) in enumerate(
+                zip(group["part"].to_pylist(), group["chunk"].to_pylist(), cuts, cuts[1:])
+            )
         ]
         return pa.Table.from_batches([batch_of(rows, _ANSWERS)])
 
@@ -207,26 +225,27 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     return np.where((factors > 0) & (factors < 1), factors, r / (r + 1))
 
 
-def counted(counts: np.ndarray) -> tuple[np.ndarray, list]:
-    """Counts as they are, with how many kinds were seen 1, 2, ... times, how many at all, and their sum."""
-    seen = np.bincount(np.minimum(counts[0], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[1:]
-    return counts.astype(np.int64), [*map(float, seen[:-1]), float(seen.sum()), float(counts.sum())]
+def kinds_of(counts: np.ndarray) -> list[float]:
+    """How many kinds of runs were seen 1, 2, ... times, how many at all, and the sum of their counts."""
+    seen = np.bincount(np.minimum(counts, DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[1:]
+    return [*map(float, seen[:-1]), float(seen.sum()), float(counts.sum())]
 
 
-def weighed(sums: np.ndarray) -> tuple[np.ndarray, None]:
+def weighed(sums: np.ndarray) -> np.ndarray:
     """log10 of each context's back-off weight, and of what the runs seen after it are multiplied by.
 
     The sums are the context's count, what discounts took from it, and the probability that words
-    seen after it have with one word fewer before them.
+    seen after it have with one word fewer before them. They come in single precision, so what is
+    left below a millionth counts as nothing.
     """
     total, taken, lower = np.maximum(sums[0], 1), sums[1], sums[2]
     left = 1 - lower
     # What unseen runs get: the discounts, or one count where nothing was discounted; but none if
     # every word was seen after the context.
-    spared = np.where(left > 1e-9, np.maximum(taken / total, 1 / (total + 1)), 0)
-    unseen = np.log10(np.where(spared > 0, spared / np.maximum(left, 1e-9), 1))
+    spared = np.where(left > 1e-6, np.maximum(taken / total, 1 / (total + 1)), 0)
+    unseen = np.log10(np.where(spared > 0, spared / np.maximum(left, 1e-6), 1))
     seen = np.log10((1 - spared) / (1 - taken / total))
-    return np.where(sums[0] > 0, [unseen, seen], 0).astype(np.float32), None
+    return np.where(sums[0] > 0, [unseen, seen], 0).astype(np.float32)
 
 
 @dataclass
@@ -258,96 +277,113 @@ class Model:
                 found[step].append(unpacked(data, np.float32).reshape(2, -1))
         return {step: np.concatenate(own, axis=1) for step, own in found.items()}
 
-    def context_sums(self, runs: Runs, size: int, score: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
+    def counts(self, runs: Runs, answers: dict[int, np.ndarray], longest: int) -> tuple[list, list]:
+        """Counts of the runs of 1 to ``longest`` words that end at each token, and which other chunks hold too."""
+        counts, shared = [], []
+        for size in range(1, longest + 1):
+            ends, (keys, places) = runs.ends[size - 1], runs.kinds(size)
+            own = np.bincount(places, runs.training[ends], len(keys)).astype(np.int64)
+            others = runs.asked(size, shared)
+            own[others], alone = answers[size - 1]
+            others[others] = alone == 0
+            counts.append(np.zeros(len(runs.training), np.int64))
+            shared.append(np.zeros(len(runs.training), bool))
+            counts[-1][ends], shared[-1][ends] = own[places], others[places]
+        for first in (counts[0], shared[0]):
+            first[0] = first[-1]  # both are an END
+        return counts, shared
+
+    def context_sums(
+        self, runs: Runs, size: int, score: np.ndarray, counts: list, shared: list
+    ) -> tuple[np.ndarray, np.ndarray]:
         """What the chunk adds to the sums of each context of its runs of ``size`` words; see ``weighed``.
 
-        ``score`` is log10 of the probability of each token with one word fewer before it.
+        Also tells the contexts whose sums need other chunks. ``score`` is log10 of the probability
+        of each token with one word fewer before it.
         """
         ends = runs.ends[size - 1]
         training, count = runs.training[ends].astype(float), np.maximum(counts[size - 1][ends], 1)
         keys, places = runs.contexts(size)
         # Each occurrence adds its part of what the run adds once.
         parts_of = [training, training * (1 - self.kept(size, count)), training * 10 ** score[ends] / count]
-        return np.stack([np.bincount(places, part, len(keys)) for part in parts_of])
-
-    def shared(self, runs: Runs, size: int, answers: dict[int, np.ndarray]) -> np.ndarray:
-        """Contexts of runs of ``size`` words whose sums need other chunks: seen in training, and not here alone."""
-        counts, alone = answers[size - 2]
-        return ((counts > 0) & (alone == 0))[np.searchsorted(runs.kinds(size - 1)[0], runs.contexts(size)[0])]
-
-    def scores(self, runs: Runs, answers: dict[int, np.ndarray], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """log10 P(word | up to ``order`` - 1 words before) at each token, and the counts of runs that end there."""
-        counts = []
-        for size in range(1, self.order + 1):
-            own = np.zeros(len(runs.training), np.int64)
-            if size - 1 in answers:
-                own[runs.ends[size - 1]] = answers[size - 1][0][runs.kinds(size)[1]]
-            counts.append(own)
-        counts[0][0] = counts[0][-1]  # both are an END
+        others = np.zeros(len(keys), bool)
+        others[places] = shared[size - 2][ends - 1] & (counts[size - 2][ends - 1] > 0)
+        return np.array([np.bincount(places, part, len(keys)) for part in parts_of], np.float32), others
+
+    def scores(self, runs: Runs, answers: dict[int, np.ndarray], order: int, counts: list, shared: list) -> np.ndarray:
+        """log10 P(word | up to ``order`` - 1 words before) at each token."""
         score = np.log10(np.maximum(counts[0], 1) / (self.tokens + 1))
         for size in range(2, order + 1):
             ends = runs.ends[size - 1]
-            if not len(ends):
-                break
-            weights = weighed(self.context_sums(runs, size, score, counts))[0]
-            if self.order + size - 2 in answers:
-                weights[:, self.shared(runs, size, answers)] = answers[self.order + size - 2]
+            sums, others = self.context_sums(runs, size, score, counts, shared)
+            weights = weighed(sums.astype(float))
+            weights[:, others] = answers[self.order + size - 2]
             unseen, seen = weights[:, runs.contexts(size)[1]].astype(float)
             own, context = counts[size - 1][ends], np.maximum(counts[size - 2][ends - 1], 1)
             known = np.log10(np.where(own > 0, own * self.kept(size, own) / context, 1)) + seen
             score[ends] = np.where(own > 0, known, unseen + score[ends])
-        return score, counts
+        return score
 
 
 def run_counts(chunks: DataFrame, order: int, parts: int) -> DataFrame:
-    """How often each run of each chunk occurs in all training texts."""
+    """How often each word and each pair of each chunk occurs in all training texts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 chunk = batch.slice(i, 1).to_pylist()[0]
-                runs = Runs(chunk, order)
-                for size in range(1, order + 1):
+                runs = Runs(chunk, min(order, 2))
+                for size in range(1, min(order, 2) + 1):
                     keys, places = runs.kinds(size)
                     own = np.bincount(places, runs.training[runs.ends[size - 1]], len(keys))
                     yield batch_of(sent(size - 1, parts, chunk["chunk"], keys, own[:, None]), _SENT)
 
     numbers = chunks.select("chunk", "lengths", "training", "words", "places")
-    return totals(numbers.mapInArrow(send, SENT), 1, counted)
+    return totals(numbers.mapInArrow(send, SENT), order, parts)
 
 
 def context_weights(chunks: DataFrame, answers: DataFrame, model: Model, size: int) -> DataFrame:
-    """Back-off weights of the contexts of runs of ``size`` words, from the answers so far."""
+    """Back-off weights of the contexts of runs of ``size`` words, and counts of runs one word longer."""
 
     def send(own: pa.Table, known: pa.Table) -> pa.Table:
         chunk = own.to_pylist()[0]
-        runs = Runs(chunk, model.order)
-        found = model.answers(known)
-        shared = model.shared(runs, size, found)
-        sums = model.context_sums(runs, size, *model.scores(runs, found, size - 1))
-        keys = runs.contexts(size)[0][shared]
-        rows = sent(model.order + size - 2, model.parts, chunk["chunk"], keys, sums[:, shared].T)
+        runs, found = Runs(chunk, min(size + 1, model.order)), model.answers(known)
+        counts, shared = model.counts(runs, found, size)
+        score = model.scores(runs, found, size - 1, counts, shared)
+        sums, others = model.context_sums(runs, size, score, counts, shared)
+        keys = runs.contexts(size)[0][others]
+        rows = sent(model.order + size - 2, model.parts, chunk["chunk"], keys, sums[:, others].T)
+        if size < model.order:
+            keys, places = runs.kinds(size + 1)
+            count = np.bincount(places, runs.training[runs.ends[size]], len(keys))
+            others = runs.asked(size + 1, shared)
+            kinds = kinds_of(count[~others])
+            rows += sent(size, model.parts, chunk["chunk"], keys[others], count[others, None], kinds)
         return pa.Table.from_batches([batch_of(rows, _SENT)])
 
     numbers = chunks.select("chunk", "lengths", "training", "words", "places").groupBy("chunk")
     known = answers.select("part", "chunk", "totals", "alone").groupBy("chunk")
-    return totals(numbers.cogroup(known).applyInArrow(send, SENT), 3, weighed)
+    return totals(numbers.cogroup(known).applyInArrow(send, SENT), model.order, model.parts)
 
 
 def fit(chunks: DataFrame, order: int) -> tuple[Model, DataFrame]:
     """The model of the training texts, and all that each chunk needs to know of it."""
     tokens = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    parts = tokens // PARTITION_TOKENS + 1
-    answers = stored(run_counts(chunks, order, parts), "run-counts")
-    step = F.floor(F.col("part") / parts)
-    sums = [F.sum(F.col("kinds")[i]) for i in range(DISCOUNTED + 3)]
-    kinds = np.zeros((order, DISCOUNTED + 3))
-    for size, *own in answers.where("kinds is not null").groupBy(step).agg(*sums).collect():
-        kinds[size] = own
-    factors = [discounts(own[: DISCOUNTED + 1]) for own in kinds[1:]]
-    model = Model(order, parts, int(kinds[0, -1]), int(kinds[0, -2]), factors)
-    for size in range(2, order + 1):
-        answers = answers.union(stored(context_weights(chunks, answers, model, size), "context-weights"))
+    model = Model(order, tokens // PARTITION_TOKENS + 1, 0, 0, [])
+    answers = None
+    for size in range(1, order + 1):
+        if size == 1:
+            found = answers = stored(run_counts(chunks, order, model.parts), "run-counts")
+        else:
+            found = stored(context_weights(chunks, answers, model, size), "context-weights")
+            answers = answers.union(found)
+        sums = [F.sum(F.col("kinds")[i]) for i in range(DISCOUNTED + 3)]
+        step = F.floor(F.col("part") / model.parts).alias("step")
+        for runs, *kinds in found.where("kinds is not null").groupBy(step).agg(*sums).orderBy("step").collect():
+            if runs == 0:
+                model = replace(model, tokens=int(kinds[-1]), words=int(kinds[-2]))
+            else:
+                model = replace(model, factors=[*model.factors, discounts(np.array(kinds[: DISCOUNTED + 1]))])
     return model, answers
 
 
@@ -369,7 +405,9 @@ def score_documents(
 
     def scored(own: pa.Table, known: pa.Table) -> pa.Table:
         runs = Runs(own.drop_columns(["ids"]).to_pylist()[0], model.order)
-        score, counts = model.scores(runs, model.answers(known), model.order)
+        found = model.answers(known)
+        counts, shared = model.counts(runs, found, model.order)
+        score = model.scores(runs, found, model.order, counts, shared)
         ids, words = own["ids"].combine_chunks().flatten(), counts[0][1:]
         base = np.log10((words + 1) / (model.tokens + model.words + 1))
         total = lambda values: np.bincount(runs.docs, values, len(ids))
