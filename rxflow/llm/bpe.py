@@ -22,8 +22,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Byte b is written as the letter U+0100 + b: no white space, no control characters.
 FIRST_LETTER = 0x100
-#: Encoded pre-tokens that a Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Encoded pre-tokens that a Python worker remembers before it starts afresh, and their letters in all.
+REMEMBERED, REMEMBERED_LETTERS = 200_000, 8_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -82,7 +82,7 @@ def encode(text: Column, pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> C
 
         processor = SentencePieceProcessor(model_proto=model)
         whole = {piece: rank for rank, piece in enumerate(pieces)}
-        split, packed = regex.compile(pattern).findall, {}
+        split, packed, letters = regex.compile(pattern).findall, {}, 0
 
         def pack(token: str) -> bytes:
             """Ids of one pre-token as 32-bit numbers; a pre-token that is a piece is that piece."""
@@ -92,17 +92,20 @@ def encode(text: Column, pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> C
             return np.array(ids, np.int32).tobytes()
 
         def encoded(value: str | None) -> bytes:
+            nonlocal letters
             tokens = split(value or "")
             for token in {*tokens}.difference(packed):
                 packed[token] = pack(token)
+                letters += len(token)
             return b"".join(map(packed.__getitem__, tokens))
 
         for batch in slices(batches):
             rows = []
             for value in batch:
                 rows.append(encoded(value.as_py()))
-                if len(packed) > REMEMBERED:
+                if len(packed) > REMEMBERED or letters > REMEMBERED_LETTERS:
                     packed.clear()
+                    letters = 0
             ends = np.cumsum([0, *map(len, rows)]) // 4
             data = pa.py_buffer(b"".join(rows))
             values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, data])

@@ -1,10 +1,10 @@
 """Benchmark decontamination by SimHash over item-sized windows.
 
 A document leaks a benchmark item if some window of as many words as the item has, or the whole of
-a shorter document, is nearly the same. The SimHash of every such window is looked up in a multi-index: fingerprints are cut into
-one block more than the bits that may differ, so any fingerprint within that radius agrees in a
-whole block and is found. Candidates are then verified by the exact similarity of their weighted
-shingles, which alone decides.
+a shorter document, is nearly the same. The SimHash of every such window is looked up in a
+multi-index: fingerprints are cut into one block more than the bits that may differ, so any
+fingerprint within that radius agrees in a whole block and is found. Candidates are then verified by
+the exact similarity of their weighted shingles, which alone decides.
 
 Two windows that are similar enough share most of their shingles. Windows with fewer benchmark
 shingles than any leak must have are therefore never fingerprinted, which loses nothing and leaves
@@ -41,13 +41,13 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, text.encode().lower().split()), np.uint64)
 
 
-def shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash of each run of SHINGLE words."""
-    n = len(words) - SHINGLE + 1
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    n = len(words) - size + 1
     if n < 1:
         return np.array([], np.uint64)
     mixed = words[:n]
-    for i in range(1, SHINGLE):
+    for i in range(1, size):
         mixed = (mixed ^ mixed >> np.uint64(29)) * _MIX + words[i : n + i]
     return mixed * _MIX
 
@@ -92,11 +92,16 @@ class Items:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids, self.shingles = [], []
+        #: Items of fewer words than a shingle: by their number of words and the hash of them all.
+        self.short: dict[int, dict[int, list[int]]] = {}
         for item_id, text in items:
-            shingles = shingle_hashes(word_hashes(text))
-            if len(shingles):
+            words = word_hashes(text)
+            if len(words) >= SHINGLE:
                 self.ids.append(item_id)
-                self.shingles.append(shingles)
+                self.shingles.append(shingle_hashes(words))
+            elif len(words):
+                alike = self.short.setdefault(len(words), {})
+                alike.setdefault(int(shingle_hashes(words, len(words))[0]), []).append(item_id)
         # Every shingle with the sizes of the items that hold it, sorted by shingle.
         pairs = {(int(shingle), len(own)) for own in self.shingles for shingle in own}
         self.known = np.array(sorted(pairs), np.uint64).reshape(-1, 2)[:, 0]
@@ -124,7 +129,22 @@ class Items:
 
     def leaks(self, text: str) -> list[dict]:
         """The most similar window of each item that the text leaks."""
-        shingles = shingle_hashes(word_hashes(text))
+        words = word_hashes(text)
+        return self.short_leaks(words) + self.long_leaks(shingle_hashes(words))
+
+    def short_leaks(self, words: np.ndarray) -> list[dict]:
+        """Where items shorter than a shingle first stand in the text, word for word."""
+        found = []
+        for size, items in self.short.items():
+            runs = shingle_hashes(words, size)
+            hits = np.flatnonzero(np.isin(runs, np.array([*items], np.uint64)))
+            kinds, first = np.unique(runs[hits], return_index=True)
+            for run, at in zip(kinds.tolist(), hits[first].tolist()):
+                found += [{"item_id": item, "word": at, "similarity": 1.0} for item in items[run]]
+        return found
+
+    def long_leaks(self, shingles: np.ndarray) -> list[dict]:
+        """The most similar window of each item of at least one whole shingle."""
         hits = np.flatnonzero(self.maybe[shingles >> np.uint64(42)])
         wanted = shingles[hits]
         places, asked = ranges(np.searchsorted(self.known, wanted), np.searchsorted(self.known, wanted, side="right"))
@@ -187,8 +207,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """A row for each document and benchmark item (``item_id``, ``text``) that it leaks.
 
     Returns ``doc_id``, ``item_id``, ``word`` (where the most similar window starts, from 0) and
-    ``similarity``. Items of fewer than SHINGLE words are too short to tell a leak and are passed
-    over, as are null texts; items with the same text are all reported. Every block of the
+    ``similarity``. An item of fewer than SHINGLE words is one shingle: it leaks where all its words
+    stand in a row. Items without words and null texts are passed over; items with the same text are
+    all reported, and repeated rows or null ids of documents keep their leaks. Every block of the
     benchmark is held against all documents.
     """
     rows = texts(documents, id_col, text_col)

@@ -56,7 +56,10 @@ HEX = Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", r"[0-9a-f]{32}", least=32)
 PRIVATE_KEY = Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", r"PRIVATE KEY-----")
 HOST_TOKEN = Rule("host_token", r"gh[oprsu]_[A-Za-z0-9]{36,}", r"gh[oprsu]_[A-Za-z0-9]{36}")
 CHAT_TOKEN = Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", r"xox[abprs]-")
-SIGNED_TOKEN = Rule("signed_token", r"eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", r"eyJ[\w-]{8}")
+# Tokens start where a run of their letters does, so that each run is read once.
+SIGNED_TOKEN = Rule(
+    "signed_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", r"eyJ[\w-]{8}", version=2
+)
 
 BASE_RULES = (ASSIGN, ACCESS, HEX)
 RULES = (*BASE_RULES, PRIVATE_KEY, HOST_TOKEN, CHAT_TOKEN, SIGNED_TOKEN)

@@ -258,3 +258,14 @@ def test_leaks_equal_a_search_of_every_window(spark):
 )
 def test_an_empty_table_gives_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).count() == 0
+
+
+def test_items_shorter_than_a_shingle_leak_word_for_word(spark):
+    items = [(1, "Paris is big"), (2, "paris IS big"), (3, "fox"), (4, " "), (5, "one two three four five")]
+    texts = ["so paris is big and paris is big", "paris is not big", "a red fox", "", None, "one two three four five"]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {tuple(row) for row in decontaminate.leaked_items(table, benchmark).collect()}
+    assert found == {(0, 1, 1, 1.0), (0, 2, 1, 1.0), (2, 3, 2, 1.0), (5, 5, 0, 1.0)}
+    kept = {row.doc_id for row in decontaminate.without_leaks(table, benchmark).collect()}
+    assert kept == {1, 3, 4}
