@@ -30,7 +30,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows without an id come last. Rows that repeat both id and text are one document.
     """
     no_id, text = F.col("doc_id").isNull(), F.coalesce("text", F.lit(""))
-    rows = docs.withColumn("_row", F.struct(no_id, F.coalesce("doc_id", F.lit(0)), F.sha2(text, 256)))
+    own_id = F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType))
+    rows = docs.withColumn("_row", F.struct(no_id, own_id, F.sha2(text, 256)))
     groups = simhash.near_duplicates(rows, SHINGLE, id_col="_row")
     least = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
     return rows.join(least, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
