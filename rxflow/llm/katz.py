@@ -34,7 +34,7 @@ ORDER = 3
 #: Counts up to this are discounted; higher ones are taken as they are.
 DISCOUNTED = 5
 #: Tokens for each partition of the sums, and for each chunk of documents.
-PARTITION_TOKENS, CHUNK_TOKENS = 2_000_000, 700_000
+PARTITION_TOKENS, CHUNK_TOKENS = 2_000_000, 1_000_000
 #: Stands after the last word and before the first; no word holds white space.
 END = "\n"
 
@@ -186,11 +186,12 @@ def sent(
 def totals(rows: DataFrame, order: int, parts: int) -> DataFrame:
     """Answers to all chunks, from the totals of each key that they sent: ``counted`` or ``weighed``.
 
-    ``alone`` tells which keys no other chunk sent.
+    ``alone`` tells which keys no other chunk sent; only runs that can be part of longer ones need it.
     """
 
     def summed(group: pa.Table) -> pa.Table:
-        counts = group["part"][0].as_py() // parts < order
+        step = group["part"][0].as_py() // parts
+        counts = step < order
         keys = [unpacked_keys(k) for k in group["keys"].to_pylist()]
         kind, width = (np.float64, 1) if counts else (np.float32, 3)
         sums = np.concatenate([unpacked(s, kind).reshape(width, -1) for s in group["sums"].to_pylist()], axis=1)
@@ -199,7 +200,7 @@ def totals(rows: DataFrame, order: int, parts: int) -> DataFrame:
         answer = sums.astype(np.int64) if counts else weighed(sums)
         known = [k for k in group["kinds"].to_pylist() if k]
         kinds = np.sum([kinds_of(sums[0]), *known], axis=0).tolist() if counts else None
-        alone = np.bincount(places, minlength=len(found)) == 1
+        alone = (np.bincount(places, minlength=len(found)) == 1) & (step < order - 1)
         cuts = np.cumsum([0, *map(len, keys)])
         rows = [
             (part, chunk, packed(answer[:, places[a:b]].ravel()), packed(alone[places[a:b]]), None if i else kinds)
