@@ -138,7 +138,7 @@ class Runs:
         self.hashes = [words]
         #: Tokens that end a run of each length, which may start with the END before the text.
         self.ends = [np.arange(1, len(words))]
-        self._found: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
+        self._found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for size in range(2, order + 1):
             last = self.hashes[-1]
             self.hashes.append(np.r_[np.uint64(0), (last[:-1] ^ last[:-1] >> np.uint64(31)) * _MIX + words[1:]])
@@ -146,11 +146,17 @@ class Runs:
 
     def kinds(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Different runs of ``size`` words, sorted, and which of them ends at each of ``ends``."""
-        return self._different("kinds", size, size, self.ends[size - 1])
+        if size not in self._found:
+            self._found[size] = np.unique(self.hashes[size - 1][self.ends[size - 1]], return_inverse=True)
+        return self._found[size]
 
     def contexts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The same for these runs without their last words."""
-        return self._different("contexts", size, size - 1, self.ends[size - 1] - 1)
+        """Kinds of runs of one word fewer, and which of them each of these runs starts with."""
+        keys, places = self.kinds(size - 1)
+        at = np.zeros(len(self.training), np.int64)
+        at[self.ends[size - 2]] = places
+        at[0] = at[-1]  # both are an END
+        return keys, at[self.ends[size - 1] - 1]
 
     def asked(self, size: int, shared: list[np.ndarray]) -> np.ndarray:
         """Which of ``kinds`` other chunks may hold: those whose runs of one word fewer are all ``shared``."""
@@ -161,11 +167,6 @@ class Runs:
         others[places] = shared[size - 2][ends] & shared[size - 2][ends - 1]
         return others
 
-    def _different(self, name: str, size: int, words: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if (name, size) not in self._found:
-            self._found[name, size] = np.unique(self.hashes[words - 1][ends], return_inverse=True)
-        return self._found[name, size]
-
 
 def sent(
     step: int, parts: int, chunk: int, keys: np.ndarray, sums: np.ndarray, kinds: list[float] | None = None
