@@ -14,9 +14,12 @@ def duplicate_fact_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that occur two or more times, with the number of copies.
 
     Rows are equal when every column is equal; grouping treats NULL as equal to NULL and NaN as
-    equal to NaN. Partial aggregation collapses copies inside each task before the shuffle.
+    equal to NaN. Rows are dealt out by their hash before they are grouped: most are distinct, so
+    grouping them where they are read would hold whole file splits in memory and collapse little.
     """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    dealt = raw.withColumn("__row", F.xxhash64(*raw.columns)).repartition("__row")
+    copies = dealt.groupBy("__row", *raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") >= 2).drop("__row")
 
 
 def prescriber_conflicts(raw: DataFrame) -> DataFrame:

@@ -68,3 +68,8 @@ def test_csv_parse_is_not_copied_into_a_filter(spark, query):
     plan = plan_of(query(spark, data_dir("sf0.001")))
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert not any("regexp_extract_all" in line for line in filters)
+
+
+def test_raw_rows_are_dealt_out_before_they_are_grouped(spark):
+    plan = plan_of(quality.duplicate_fact_rows(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
