@@ -6,6 +6,9 @@ measures are computed before any join, so joins see one row per group, not one p
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -242,19 +245,25 @@ def claim_subtotals(clean: DataFrame, dimensions: tuple[str, ...] = ("presc_stat
     """Prescribers, claims and cost for every combination of the dimensions, with all subtotals.
 
     ``level`` names the dimensions that a row is grouped by, or is 'total'; the others are NULL. The
-    fact is summed up per prescriber first, so only those sums are repeated for each level.
+    fact is dealt out and summed up per prescriber once. Each level then groups the sums of a level
+    with one dimension more, so that no task holds the prescribers of all levels at once.
     """
-    summed = clean.groupBy("presc_id", *dimensions).agg(
-        claims_sum().alias("trx_counts"), F.sum("total_drug_cost").alias("drug_cost")
-    )
-    levels = summed.cube(*dimensions).agg(
-        F.array_join(F.array(*(F.when(F.grouping(name) == 0, name) for name in dimensions)), ",").alias("level"),
-        F.count_distinct("presc_id").alias("prescribers"),
-        F.sum("trx_counts").alias("trx_counts"),
-        F.sum("drug_cost").alias("drug_cost"),
+    sums = [F.sum("trx_counts").alias("trx_counts"), F.sum("drug_cost").alias("drug_cost")]
+    facts = clean.select(
+        "presc_id", *dimensions, F.col("trx_cnt").cast("bigint").alias("trx_counts"), F.col("total_drug_cost").alias("drug_cost")
     )
-    level = F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level")
-    return levels.select(level, *dimensions, "prescribers", "trx_counts", "drug_cost")
+    prescribers = {dimensions: facts.repartition("presc_id", *dimensions).groupBy("presc_id", *dimensions).agg(*sums)}
+    for size in reversed(range(len(dimensions))):
+        for names in combinations(dimensions, size):
+            finer = next(found for found in prescribers if len(found) == size + 1 and set(names) < set(found))
+            prescribers[names] = prescribers[finer].groupBy("presc_id", *names).agg(*sums)
+
+    def level(names: tuple[str, ...]) -> DataFrame:
+        totals = prescribers[names].groupBy(*names).agg(F.count("presc_id").alias("prescribers"), *sums)
+        columns = [F.col(name) if name in names else F.lit(None).cast(clean.schema[name].dataType).alias(name) for name in dimensions]
+        return totals.select(F.lit(",".join(names) or "total").alias("level"), *columns, "prescribers", "trx_counts", "drug_cost")
+
+    return reduce(DataFrame.unionByName, map(level, prescribers))
 
 
 def senior_claim_share(raw: DataFrame) -> DataFrame:

@@ -71,3 +71,18 @@ def test_highest_cities_of_each_state(spark):
         cities, "city string, state_name string, county_name string, population long, trx_counts long, presc_counts long"
     )
     assert rows(reports.top_cities_per_state(report, k=1)) == {(*cities[0], 1), (*cities[1], 1), (*cities[3], 1)}
+
+
+def test_subtotals_count_each_prescriber_once_a_level(clean):
+    found = rows(reports.claim_subtotals(clean, ("presc_state", "presc_spclt")))
+    assert found == {
+        ("total", None, None, 4, 85, 22.0),
+        ("presc_state", "AA", None, 3, 80, 13.0),
+        ("presc_state", "BB", None, 2, 5, 9.0),
+        ("presc_spclt", None, "Eye", 2, 80, 13.0),
+        ("presc_spclt", None, None, 1, None, None),
+        ("presc_spclt", None, "Ear", 2, 5, 9.0),
+        ("presc_state,presc_spclt", "AA", "Eye", 2, 80, 13.0),
+        ("presc_state,presc_spclt", "AA", None, 1, None, None),
+        ("presc_state,presc_spclt", "BB", "Ear", 2, 5, 9.0),
+    }

@@ -73,3 +73,7 @@ def test_csv_parse_is_not_copied_into_a_filter(spark, query):
 def test_raw_rows_are_dealt_out_before_they_are_grouped(spark):
     plan = plan_of(quality.duplicate_fact_rows(spark, data_dir("sf0.001")))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_subtotals_do_not_repeat_every_prescriber_for_all_levels_at_once(spark):
+    assert "Expand" not in plan_of(reports.claim_subtotals(spark, data_dir("sf0.001")))
