@@ -20,6 +20,10 @@ from rxflow.sinks import stored
 CLAIM_FEATURES_NUMERIC = ["total_30_day_fill_count", "total_day_supply"]
 CLAIM_FEATURES_CATEGORICAL = ["drug_name", "specialty_description"]
 
+#: A centre that moves by less has only been rounded otherwise. One prescriber who changes groups moves
+#: two centres by far more, even among hundreds of millions.
+ROUNDING = 1e-12
+
 
 def claim_model_pipeline(max_iter: int = 1000, reg: float = 0.01) -> Pipeline:
     """Linear model of the claim count on fills, supply, drug and specialty (one-hot encoded).
@@ -160,14 +164,16 @@ def prescriber_profiles(clean: DataFrame) -> DataFrame:
 def prescriber_peer_groups(clean: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 1000) -> DataFrame:
     """Assign each prescriber to one of ``k`` peer groups by drug mix and claim volume.
 
-    K-means runs until no centre moves; if ``max_iter`` rounds do not suffice, that is an error.
+    K-means runs until no prescriber changes groups; if ``max_iter`` rounds do not suffice, that is an
+    error. Executors' sums are added in the order in which they arrive, so centres never stand quite
+    still on a cluster: moves within ``ROUNDING`` do not count.
     Output: presc_id, peer_group, rows, total_trx.
     """
     profiles = stored(prescriber_profiles(clean), "profiles")
     assembler = VectorAssembler(inputCols=["log_trx", "log_rows"], outputCol="volume")
     scaler = StandardScaler(inputCol="volume", outputCol="scaled_volume", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=["scaled_volume", "drug_shares"], outputCol="features")
-    kmeans = KMeans(featuresCol="features", predictionCol="peer_group", k=k, seed=seed, maxIter=max_iter, tol=0.0)
+    kmeans = KMeans(featuresCol="features", predictionCol="peer_group", k=k, seed=seed, maxIter=max_iter, tol=ROUNDING)
     model = Pipeline(stages=[assembler, scaler, features, kmeans]).fit(profiles)
     require_settled(model.stages[-1].summary.numIter, max_iter, "peer grouping")
     return model.transform(profiles).select(

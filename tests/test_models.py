@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from rxflow.jobs import models as model_jobs
@@ -34,6 +35,15 @@ def test_peer_groups_follow_the_drugs_and_keep_everyone(spark):
     assert groups.count() == 201 and groups.where("peer_group is null").count() == 0
 
 
+def test_peer_groups_settle_although_sums_are_rounded(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(models, "KMeans", lambda **settings: made.append(KMeans(**settings)) or made[-1])
+    table = spark.createDataFrame([(i, f"drug {i % 4}", i) for i in range(40)], "presc_id long, drug_name string, trx_cnt int")
+    assert models.prescriber_peer_groups(table, k=2).count() == 40
+    other_order = abs(((0.1 + 0.2) + 0.3) - (0.1 + (0.2 + 0.3)))  # of the same three shares
+    assert 0 < other_order < made[0].getTol() < 1e-9
+
+
 def test_model_accuracy_counts_and_means_equal_a_plain_computation(spark, tmp_path):
     folder, history = data_dir("sf0.001"), str(tmp_path / "history")
     got = model_jobs.claim_model_accuracy(spark, folder, history).first()
