@@ -158,7 +158,7 @@ def run_from_folders(
     if not city_files:
         raise ValueError(f"no city dimension data file under {city_folder}")
     city_lines = staging.read_csv_lines(spark, [f["path"] for f in city_files if f["format"] == "csv"], city_folder)
-    parsed_city = lines_parser.parse_lines(city_lines, CITY_DIM_COLUMNS)
+    parsed_city = sinks.stored(lines_parser.parse_lines(city_lines, CITY_DIM_COLUMNS), "parsed-city-lines")
     city = lines_parser.accepted_rows(parsed_city, CITY_DIM_NAMES).select(*CITY_DIM_NAMES)
     rejected = lines_parser.quarantined_lines(parsed_city)
     if parquet_city := [f["path"] for f in city_files if f["format"] == "parquet"]:
