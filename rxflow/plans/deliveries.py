merge_delivery: write new rows once and read them once for each table

Symptom: Storing the fact and merging a delivery read every new row up to eight times and wrote it twice.
Evidence: The plans scanned the new rows again to copy those with a count, twice to list prescribers, and once more to look for missing counts among rows that all have one.
Fix: The written rows are themselves the part of the clean fact; touched prescribers are marked in the small table of places; old and new city totals meet in one grouping instead of two joins.
Effect: at 1 GB of input CPU 1315 -> 1028 s, shuffle 1.35 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 3.87 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5381 -> 3973 s, shuffle 9.27 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 35.97 -> 23.01 GB, longest task 65 -> 62 s, peak JVM execution memory of a task 873 -> 889 MB; with hot keys, at 1 GB of input CPU 1292 -> 1110 s, shuffle 1.30 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 3.77 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,8 +3,8 @@
 ``start_tables`` stores the clean fact and both reports with what a merge needs to know of older rows;
 ``merge_delivery`` brings them up to date with newly delivered files. Only claim counts that were not
 delivered can change later, since they are the mean of their prescriber's known ones. So the stored
-clean fact has two parts: rows with a delivered count, of which a merge only adds new ones, and the
-few others, which it writes anew.
+clean fact has two parts: the rows of each delivery, which are written once and read where they have a
+count, and the few others with filled counts, which a merge writes anew.
 """
 
 from __future__ import annotations
@@ -164,7 +164,8 @@ def recover_incomplete_rows(raw: DataFrame) -> DataFrame:
 
 
 CITY = ["presc_state", "presc_city"]
-CHANGES = "presc_state string, presc_city string, trx_before bigint, presc_before bigint, trx_after bigint, presc_after bigint"
+CHANGED_TOTALS = ["trx_before", "presc_before", "trx_after", "presc_after"]
+CHANGES = f"presc_state string, presc_city string, {', '.join(f'{name} bigint' for name in CHANGED_TOTALS)}"
 #: The top-prescribers report: ranks, least and most years of experience.
 TOP = (5, 20, 50)
 
@@ -200,14 +201,22 @@ def merge_delivery(lines: DataFrame, clean_city: DataFrame, root: str) -> DataFr
 def read_clean_fact(spark: SparkSession, root: str) -> DataFrame:
     """The stored clean fact."""
     parts = [row["folder"] for row in sinks.read_output(spark, root, "clean_fact_parts").collect()]
-    return spark.read.parquet(*parts).unionByName(sinks.read_output(spark, root, "clean_fact_filled"))
+    known = spark.read.parquet(*parts).where("trx_cnt is not null")
+    return known.unionByName(sinks.read_output(spark, root, "clean_fact_filled"))
 
 
 def _merge(rows: DataFrame, files: DataFrame, clean_city: DataFrame, root: str, run_id: str) -> dict[str, str]:
-    """Release the tables with the cleaned ``rows`` added, whose missing counts are not filled yet."""
-    spark = rows.sparkSession
-    rows = sinks.stored(rows.select(*CLEAN_FACT_NAMES), "new-rows")
-    known, lacking = rows.where("trx_cnt is not null"), rows.where("trx_cnt is null")
+    """Release the tables with the cleaned ``rows`` added, whose missing counts are not filled yet.
+
+    The rows are written once, as a part of the clean fact, and all tables are made from that part.
+    """
+    spark, rows = rows.sparkSession, rows.select(*CLEAN_FACT_NAMES)
+    part = f"{root.rstrip('/')}/clean_fact_rows/{run_id}"
+    rows.write.parquet(part)
+    rows = spark.read.schema(rows.schema).parquet(part)
+    lacking = rows.where("trx_cnt is null")
+    # The default is never taken. It tells Spark that no count is missing, so it looks for none.
+    known = rows.where("trx_cnt is not null").withColumn("trx_cnt", F.coalesce("trx_cnt", F.lit(0)))
 
     def earlier(output: str, empty: DataFrame) -> DataFrame:
         folder = sinks.released(spark, root, output)
@@ -216,18 +225,18 @@ def _merge(rows: DataFrame, files: DataFrame, clean_city: DataFrame, root: str,
     def written(table: DataFrame, output: str) -> DataFrame:
         return spark.read.parquet(sinks.stage(table, root, output, run_id))
 
-    part = f"{root.rstrip('/')}/clean_fact_rows/{run_id}"
-    known.write.parquet(part)
     parts = spark.createDataFrame([(part,)], "folder string")
     written(earlier("clean_fact_parts", parts).union(parts), "clean_fact_parts")
     written(earlier("merged_files", files).union(files), "merged_files")
 
     added = claim_key_aggregates(rows)
-    places = earlier("prescriber_places", added).unionByName(added).groupBy("presc_id", *CITY)
-    places = written(places.agg(*(F.sum(name).alias(name) for name in added.columns[3:])), "prescriber_places")
+    totals = [F.sum(name).alias(name) for name in added.columns[3:]]
+    older = earlier("prescriber_places", added).withColumn("has_new_rows", F.lit(False))
+    places = older.unionByName(added.withColumn("has_new_rows", F.lit(True))).groupBy("presc_id", *CITY)
+    places = written(places.agg(*totals, F.bool_or("has_new_rows").alias("has_new_rows")), "prescriber_places")
 
     # Prescribers with new rows: their means can change, and with them older filled counts.
-    touched = rows.select("presc_id").distinct()
+    touched = places.where("has_new_rows").select("presc_id").distinct()
     sums = places.join(touched, "presc_id", "left_semi").groupBy("presc_id")
     mean = round_half_up_int(F.try_divide(F.sum("known_sum").cast("double"), F.sum("known_rows")))
     means = sums.agg(mean.alias("_mean"), F.lit(True).alias("_touched"))
@@ -236,20 +245,15 @@ def _merge(rows: DataFrame, files: DataFrame, clean_city: DataFrame, root: str,
     filled = written(filled.select(*CLEAN_FACT_NAMES), "clean_fact_filled")
 
     cities = places.join(touched, "presc_id", "left_semi").select(*(F.col(name).alias(f"_{name}") for name in CITY)).distinct()
-    now = sinks.stored(city_activity_from_aggregates(places, cities), "changed-activity")
-    before = earlier("city_activity", now)
-    untouched = before.join(cities, null_safe_keys(before, cities, [(name, f"_{name}") for name in CITY]), "left_anti")
-    activity = written(untouched.unionByName(now), "city_activity")
+    now = city_activity_from_aggregates(places, cities)
+    before = earlier("city_activity", now).toDF(*CITY, "trx_before", "presc_before")
+    both = before.unionByName(now.toDF(*CITY, "trx_after", "presc_after"), allowMissingColumns=True).groupBy(*CITY)
+    both = sinks.stored(both.agg(*(F.max(name).alias(name) for name in CHANGED_TOTALS)), "city-totals")
+    recounted = F.col("presc_after").isNotNull()
+    latest = [F.when(recounted, F.col(f"{name}_after")).otherwise(F.col(f"{name}_before")).alias(f"{name}_counts") for name in ("trx", "presc")]
+    activity = written(both.select(*CITY, *latest), "city_activity")
     written(join_city_activity(clean_city, activity), "city_report")
-    old = before.toDF(*(f"_{name}" for name in before.columns))
-    both = now.join(old, null_safe_keys(now, old, [(name, f"_{name}") for name in CITY]), "left")
-    changes = both.select(
-        *CITY,
-        F.col("_trx_counts").alias("trx_before"),
-        F.coalesce("_presc_counts", F.lit(0)).alias("presc_before"),
-        F.col("trx_counts").alias("trx_after"),
-        F.col("presc_counts").alias("presc_after"),
-    )
+    changes = both.where(recounted).withColumn("presc_before", F.coalesce("presc_before", F.lit(0)))
     same = F.col("trx_before").eqNullSafe(F.col("trx_after")) & (F.col("presc_before") == F.col("presc_after"))
     written(changes.where(~same), "changed_cities")
 

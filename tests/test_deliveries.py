@@ -10,7 +10,8 @@ from rxflow.jobs.cleaning import clean_city, raw_fact
 from rxflow.jobs.ingest import fact_lines, ingest_fact_csv
 from rxflow.operators import cleaning
 from rxflow.plans import cities, deliveries, reports
-from rxflow.schemas import CITY_DIM_NAMES, CITY_DIM_SCHEMA, RAW_FACT_NAMES, RAW_FACT_SCHEMA
+from rxflow.schemas import CITY_DIM_NAMES, CITY_DIM_SCHEMA, CLEAN_FACT_NAMES, CSV_LINES_SCHEMA, RAW_FACT_NAMES, RAW_FACT_SCHEMA
+from rxflow.sources import csv_lines
 from tests.conftest import data_dir
 
 
@@ -41,6 +42,44 @@ def test_merged_tables_equal_those_over_all_rows(spark, tmp_path, monkeypatch):
     assert same(sinks.read_output(spark, root, "top_prescribers"), reports.top_prescribers(clean))
 
 
+def test_a_merge_reads_new_rows_once_for_each_table_made_from_them(spark, tmp_path, monkeypatch):
+    root, scans, stage = str(tmp_path / "tables"), {}, sinks.stage
+
+    def noting_scans(table, to, output, *rest):
+        plan = table._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+        widths = [line.count("#") for line in plan.splitlines() if line.startswith("Relation")]
+        scans.setdefault(output, []).append(widths.count(len(CLEAN_FACT_NAMES)))
+        return stage(table, to, output, *rest)
+
+    monkeypatch.setattr(sinks, "stage", noting_scans)
+    folder = data_dir("odd")
+    deliveries.start_tables(raw_fact(spark, folder), clean_city(spark, folder), root)
+    assert [scans[name] for name in ("prescriber_places", "clean_fact_filled", "top_known")] == [[1], [1], [1]]
+
+
+def test_rows_with_missing_and_repeated_values_are_merged(spark, tmp_path):
+    """Made-up rows: no city, an empty state, copies, prescribers without any count or id."""
+    rows = [(1, "A", None, "CA", 4), (1, "A", None, "CA", None), (1, "A", None, "CA", None), (2, "B", "X", "", None),
+            (2, None, "X", "", 9), (None, "B", "X", "CA", 7), (3, "", "X", None, 5), (3, "", "X", None, 5)]
+    names = ["npi", "drug_name", "nppes_provider_city", "nppes_provider_state", "total_claim_count"]
+    empty = dict.fromkeys(RAW_FACT_NAMES) | {"year_exp": "30"}
+    raw = spark.createDataFrame([tuple((empty | dict(zip(names, row))).values()) for row in rows], RAW_FACT_SCHEMA)
+    texts = [(1, "A", "", "CA", 7), (2, "B", "X", "NV", 3), (2, "B", "X", "NV", 3), (4, "C", "", "", "")]
+    texts = [",".join(str((empty | dict(zip(names, row)))[name] or "") for name in RAW_FACT_NAMES) for row in texts]
+    lines = spark.createDataFrame([("f.csv", n, text) for n, text in enumerate(texts, 1)], CSV_LINES_SCHEMA)
+    city, root = clean_city(spark, data_dir("odd")), str(tmp_path / "tables")
+
+    deliveries.start_tables(raw, city, root)
+    assert same(deliveries.read_clean_fact(spark, root), cleaning.clean_fact(raw))
+    changes = deliveries.merge_delivery(lines, city, root)
+    expected = [("CA", None, 12, 1, 23, 1), ("", "X", None, 1, 3, 1), ("NV", "X", None, 0, 6, 1), (None, None, None, 0, None, 1)]
+    assert sorted(map(repr, map(tuple, changes.collect()))) == sorted(map(repr, expected))
+    delivered = csv_lines.accepted_rows(csv_lines.parse_fact_lines(lines)).select(*RAW_FACT_NAMES)
+    clean = cleaning.clean_fact(raw.unionByName(delivered))
+    assert same(deliveries.read_clean_fact(spark, root), clean)
+    assert same(sinks.read_output(spark, root, "top_prescribers"), reports.top_prescribers(clean))
+
+
 def test_drift_of_small_files(spark):
     def fact(rows):
         empty = dict.fromkeys(RAW_FACT_NAMES)
