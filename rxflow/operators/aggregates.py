@@ -62,10 +62,14 @@ def profile_rows(wide: DataFrame, fields: list) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
-def missing_profile_long(df: DataFrame) -> DataFrame:
+def missing_profile_long(df: DataFrame, counted: dict[str, int] | None = None) -> DataFrame:
     """One row per column of ``df``: column_name, data_type, missing_count, row_count.
 
     All counts come from one aggregation pass; the wide result row is then turned into one row
-    per column with ``inline``, so the table is read once whatever its width.
+    per column with ``inline``, so the table is read once whatever its width. It is not read if
+    ``counted`` gives the values of ``missing_profile_aggregates``, observed while it was written.
     """
-    return profile_rows(df.agg(*missing_profile_aggregates(df)), df.schema.fields)
+    if counted is None:
+        return profile_rows(df.agg(*missing_profile_aggregates(df)), df.schema.fields)
+    values = [F.lit(value).alias(name) for name, value in counted.items()]
+    return profile_rows(df.sparkSession.range(0, 1, 1, 1).select(*values), df.schema.fields)

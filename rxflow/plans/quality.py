@@ -81,13 +81,14 @@ def raw_missing_profile(raw: DataFrame) -> DataFrame:
     return missing_profile_long(raw).select("column_name", "missing_count", "row_count")
 
 
-def stage_audit(stages: list[tuple[str, DataFrame]]) -> DataFrame:
+def stage_audit(stages: list[tuple[str, DataFrame]], counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Per stage and column: Spark type name, the stage's row count and missing values.
 
     Each stage is profiled in a single aggregation pass; the per-stage tables are then unioned.
+    ``counted`` has the counts of stages that were profiled before (see ``missing_profile_long``).
     """
     parts = [
-        missing_profile_long(df).select(
+        missing_profile_long(df, (counted or {}).get(stage)).select(
             F.lit(stage).alias("stage"), "column_name", "data_type", "row_count", "missing_count"
         )
         for stage, df in stages

@@ -10,9 +10,10 @@ Steps and why they are shaped this way:
 3. Stack the Parquet deliveries and the stored accepted CSV rows into the raw fact. Both parts
    are stored data, so recomputation after a lost executor never re-parses text, and the
    Parquet deliveries are not copied (at full scale that copy would rewrite the whole fact).
-4. Clean the dimension and the fact and write both; the reports and the audit read the written
-   copies, so nothing upstream is computed twice.
-5. Write the city report, the top-prescribers report, the stage audit and the quarantine.
+4. Clean the dimension and the fact and write both; the reports read the written copies, so nothing
+   upstream is computed twice.
+5. Write the city report, the top-prescribers report, the stage audit and the quarantine. The audit's
+   counts of the written tables are taken as their rows are written; only the raw tables are read for it.
 6. Release all outputs in one step (see ``rxflow.sinks``): readers see those of one whole run, and a
    stopped run changes nothing for them.
 
@@ -21,11 +22,12 @@ Work tables written by the run are removed when it ends, also if it fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rxflow import sinks
 from rxflow.operators import cleaning
+from rxflow.operators.aggregates import missing_profile_aggregates
 from rxflow.plans import quality, reports
 from rxflow.schemas import CITY_DIM_COLUMNS, CITY_DIM_NAMES, CITY_DIM_SCHEMA, RAW_FACT_NAMES, RAW_FACT_SCHEMA
 from rxflow.sources import csv_lines as lines_parser
@@ -109,8 +111,13 @@ def _run_in(
     accepted = parsed.where(F.col("status") == lines_parser.STATUS_ACCEPTED).select(*RAW_FACT_NAMES)
     raw_fact = parquet_fact.select(*RAW_FACT_NAMES).unionByName(accepted)
 
+    counted: dict[str, dict[str, int]] = {}
+
     def written(table: DataFrame, output: str) -> DataFrame:
-        return spark.read.parquet(sinks.stage(table, root, output, run_id))
+        counts = Observation()
+        folder = sinks.stage(table.observe(counts, *missing_profile_aggregates(table)), root, output, run_id)
+        counted[output] = counts.get
+        return spark.read.parquet(folder)
 
     clean_city = written(cleaning.clean_city(city), "clean_city")
     clean_fact = written(cleaning.clean_fact(raw_fact), "clean_fact")
@@ -122,7 +129,7 @@ def _run_in(
         ("city_report", written(reports.city_report(clean_city, clean_fact), "city_report")),
         ("top_prescribers", written(reports.top_prescribers(clean_fact), "top_prescribers")),
     ]
-    written(quality.stage_audit(stages), "stage_audit")
+    written(quality.stage_audit(stages, counted), "stage_audit")
     written(lines_parser.quarantined_lines(parsed), "quarantine")
     released = sinks.release(spark, root, run_id)
     return output_counts(spark, {name: released[name] for name in OUTPUTS}, "output")

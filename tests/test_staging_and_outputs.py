@@ -6,12 +6,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxflow import sinks
 from rxflow.jobs import ingest, outputs
 from rxflow.operators import cleaning
-from rxflow.plans import report_job
-from rxflow.schemas import STAGING_FILES_SCHEMA
+from rxflow.plans import quality, report_job
+from rxflow.schemas import CITY_DIM_NAMES, CITY_DIM_SCHEMA, CSV_LINES_SCHEMA, RAW_FACT_NAMES, RAW_FACT_SCHEMA, STAGING_FILES_SCHEMA
 from rxflow.sources import read_table, staging
 from tests.conftest import data_dir, duck_over
 
@@ -238,3 +239,29 @@ def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
     assert len(rows) == 4700
     assert all(row["line"] == f"{row['file_name'][0]} line {row['line_no']}" for row in rows)
     assert {row["file_name"] for row in rows} == {"a/d.csv", "b/d.csv"}
+
+
+def test_the_audit_has_the_counts_of_written_tables_without_reading_them(spark, tmp_path, monkeypatch):
+    read, stage = {}, sinks.stage
+
+    def noting_files(table, root, output, *rest):
+        read[output] = table.inputFiles()
+        return stage(table, root, output, *rest)
+
+    monkeypatch.setattr(sinks, "stage", noting_files)
+    empty, no_city = dict.fromkeys(RAW_FACT_NAMES), dict.fromkeys(CITY_DIM_NAMES)
+    place = {"nppes_provider_city": "X", "nppes_provider_state": "CA", "year_exp": "30"}
+    rows = [{"npi": 1, "total_drug_cost": float("nan")}, place | {"npi": 1}, place | {"npi": 1}, {"npi": 2, "total_claim_count": 3}, {}]
+    facts = [tuple((empty | {"drug_name": ""} | row).values()) for row in rows]
+    cities = [tuple((no_city | row).values()) for row in ({"city": "x", "state_id": "CA"}, {"id": 2}, {"id": 2})]
+    for name, fact, city in (("some", facts, cities), ("none", [], [])):
+        root = str(tmp_path / name)
+        lines = spark.createDataFrame([], CSV_LINES_SCHEMA)
+        tables = spark.createDataFrame(fact, RAW_FACT_SCHEMA).coalesce(1), lines, spark.createDataFrame(city, CITY_DIM_SCHEMA).coalesce(1)
+        counts = dict(report_job.run_on_tables(spark, *tables, root).collect())
+        assert counts["clean_fact"] == (4 if fact else 0) and counts["city_report"] == (1 if fact else 0)
+        assert not any(f"/{sinks.STAGED}/" in file for file in read["stage_audit"])
+        written = ["clean_city", "clean_fact", "city_report", "top_prescribers"]
+        expected = quality.stage_audit([(output, sinks.read_output(spark, root, output)) for output in written]).collect()
+        found = sinks.read_output(spark, root, "stage_audit").where(F.col("stage").isin(written)).collect()
+        assert sorted(found) == sorted(expected)
