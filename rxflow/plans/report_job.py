@@ -38,8 +38,15 @@ from rxflow.sources import staging
 OUTPUTS = ["clean_city", "clean_fact", "city_report", "top_prescribers", "stage_audit", "quarantine"]
 
 
-def output_counts(spark: SparkSession, written: dict[str, str], label: str) -> DataFrame:
-    """One row per written output: its name under ``label`` and the rows read back from it."""
+def output_counts(
+    spark: SparkSession, written: dict[str, str], label: str, counted: dict[str, int] | None = None
+) -> DataFrame:
+    """One row per written output: its name under ``label`` and its number of rows.
+
+    The rows are read back and counted, unless ``counted`` has their numbers from when they were written.
+    """
+    if counted is not None:
+        return spark.createDataFrame([(name, counted[name]) for name in written], f"{label} string, row_count bigint")
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
         for name, path in written.items()
@@ -132,7 +139,8 @@ def _run_in(
     written(quality.stage_audit(stages, counted), "stage_audit")
     written(lines_parser.quarantined_lines(parsed), "quarantine")
     released = sinks.release(spark, root, run_id)
-    return output_counts(spark, {name: released[name] for name in OUTPUTS}, "output")
+    rows = {output: counts["__rows"] for output, counts in counted.items()}
+    return output_counts(spark, {name: released[name] for name in OUTPUTS}, "output", rows)
 
 
 def run_from_folders(

@@ -258,7 +258,10 @@ def test_the_audit_has_the_counts_of_written_tables_without_reading_them(spark,
         root = str(tmp_path / name)
         lines = spark.createDataFrame([], CSV_LINES_SCHEMA)
         tables = spark.createDataFrame(fact, RAW_FACT_SCHEMA).coalesce(1), lines, spark.createDataFrame(city, CITY_DIM_SCHEMA).coalesce(1)
-        counts = dict(report_job.run_on_tables(spark, *tables, root).collect())
+        result = report_job.run_on_tables(spark, *tables, root)
+        assert not result.inputFiles()  # rows are counted as they are written
+        counts = dict(result.collect())
+        assert counts == {output: sinks.read_output(spark, root, output).count() for output in report_job.OUTPUTS}
         assert counts["clean_fact"] == (4 if fact else 0) and counts["city_report"] == (1 if fact else 0)
         assert not any(f"/{sinks.STAGED}/" in file for file in read["stage_audit"])
         written = ["clean_city", "clean_fact", "city_report", "top_prescribers"]
